@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trailscope.operators import activity_stats as acts
 from trailscope.operators import movement as mv
 from trailscope.operators import points as pts
+from trailscope.operators import proximity as px
 from trailscope.operators import quality as qa
 from trailscope.operators import segments as seg
 from trailscope.sources import store as st
@@ -185,3 +186,31 @@ def backward_time_steps(spark: SparkSession, root: str) -> DataFrame:
 def activity_bounds_mismatch(spark: SparkSession, root: str) -> DataFrame:
     s = _store(spark, root)
     return qa.activity_bounds_mismatch(s.activity, s.track_point)
+
+
+# ---------------------------------------------------------------- proximity
+
+
+def adjacent_proximity_user_count(spark: SparkSession, root: str, seconds: int = 30, km: float = 50.0) -> DataFrame:
+    s = _store(spark, root)
+    return px.adjacent_proximity_user_count(s.activity, s.track_point, seconds, km)
+
+
+def adjacent_proximity_points(spark: SparkSession, root: str, seconds: int = 30, km: float = 50.0) -> DataFrame:
+    s = _store(spark, root)
+    return px.adjacent_proximity_points(s.activity, s.track_point, seconds, km)
+
+
+def proximity_users(spark: SparkSession, root: str, seconds: int = 30, meters: float = 50.0) -> DataFrame:
+    s = _store(spark, root)
+    return px.proximity_users(s.activity, s.track_point, seconds, meters)
+
+
+def proximity_user_count(spark: SparkSession, root: str, seconds: int = 30, meters: float = 50.0) -> DataFrame:
+    s = _store(spark, root)
+    return px.proximity_user_count(s.activity, s.track_point, seconds, meters)
+
+
+def proximity_pairs(spark: SparkSession, root: str, seconds: int = 30, meters: float = 50.0) -> DataFrame:
+    s = _store(spark, root)
+    return px.proximity_pairs(s.activity, s.track_point, seconds, meters)
