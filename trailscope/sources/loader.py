@@ -43,6 +43,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("table_name", T.StringType()),
         T.StructField("paths", T.ArrayType(T.StringType())),
         T.StructField("n_rows", T.LongType()),
+        T.StructField("max_id", T.LongType()),
     ]
 )
 
@@ -75,6 +76,7 @@ class Commit:
     version: str
     paths: dict[str, list[str]]
     n_rows: dict[str, int]
+    max_id: dict[str, int | None]
 
 
 def _read_commits(spark: SparkSession, store_dir: str) -> DataFrame | None:
@@ -106,13 +108,15 @@ def latest_commit(spark: SparkSession, store_dir: str, run_id: str | None = None
         version=rows[0]["version"],
         paths={r["table_name"]: list(r["paths"]) for r in rows},
         n_rows={r["table_name"]: int(r["n_rows"]) for r in rows},
+        max_id={r["table_name"]: r["max_id"] for r in rows},
     )
 
 
-def _publish(spark: SparkSession, store_dir: str, commit: Commit) -> None:
+def publish(spark: SparkSession, store_dir: str, commit: Commit) -> None:
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     rows = [
-        (commit.run_id, commit.version, now, name, commit.paths[name], commit.n_rows[name]) for name in TABLE_ORDER
+        (commit.run_id, commit.version, now, name, commit.paths[name], commit.n_rows[name], commit.max_id.get(name))
+        for name in TABLE_ORDER
     ]
     spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{store_dir}/{COMMITS}")
 
@@ -138,16 +142,24 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def _check_before_publish(spark: SparkSession, paths: dict[str, list[str]]) -> dict[str, int]:
+def check_before_publish(
+    spark: SparkSession, paths: dict[str, list[str]]
+) -> tuple[dict[str, int], dict[str, int | None]]:
+    """Check written tables; return their row counts and largest numeric ids."""
     tables = {n: spark.read.schema(STORE_TABLES[n]).parquet(*paths[n]) for n in TABLE_ORDER}
     report = check_constraints(tables["gps_user"], tables["activity"], tables["track_point"]).collect()
     broken = [(r.table_name, r.rule, r.violations) for r in report if r.rule in BLOCKING_RULES and r.violations]
     if broken:
         raise LoadError(f"load rejected, constraint violations: {broken}")
-    counts = spark.createDataFrame([], RESULT_SCHEMA)
+    sizes = None
     for n in TABLE_ORDER:
-        counts = counts.unionByName(tables[n].agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(n).alias("table_name"), "n_rows"))
-    return {r.table_name: int(r.n_rows) for r in counts.collect()}
+        top = F.max("id") if n != "gps_user" else F.lit(None).cast("long")
+        part = tables[n].agg(F.count(F.lit(1)).alias("n_rows"), top.alias("max_id")).select(
+            F.lit(n).alias("table_name"), "n_rows", "max_id"
+        )
+        sizes = part if sizes is None else sizes.unionByName(part)
+    rows = sizes.collect()
+    return {r.table_name: int(r.n_rows) for r in rows}, {r.table_name: r.max_id for r in rows}
 
 
 def _store_columns(df: DataFrame, name: str) -> DataFrame:
@@ -195,9 +207,9 @@ def load_dataset(
     if done is not None:
         return commit_counts(spark, done)
     version, paths = _write_version(spark, store_dir, build_tables(tree, max_points))
-    counts = _check_before_publish(spark, paths)
-    commit = Commit(run_id, version, paths, counts)
-    _publish(spark, store_dir, commit)
+    counts, top = check_before_publish(spark, paths)
+    commit = Commit(run_id, version, paths, counts, top)
+    publish(spark, store_dir, commit)
     return commit_counts(spark, commit)
 
 
@@ -230,15 +242,17 @@ def load_into_store(
     p_base = (top_point if top_point is not None else 0) + 1
     new = build_tables(tree, max_points, a_base, p_base)
     version, new_paths = _write_version(spark, store_dir, new)
-    new_counts = _check_before_publish(spark, new_paths)
+    new_counts, new_top = check_before_publish(spark, new_paths)
     stored_counts = {n: store.table(n).count() for n in TABLE_ORDER}
+    stored_top = {"gps_user": None, "activity": top_activity, "track_point": top_point}
     commit = Commit(
         run_id,
         version,
         {n: list(stored_paths[n]) + new_paths[n] for n in TABLE_ORDER},
         {n: stored_counts[n] + new_counts[n] for n in TABLE_ORDER},
+        {n: larger_id(stored_top[n], new_top[n]) for n in TABLE_ORDER},
     )
-    _publish(spark, store_dir, commit)
+    publish(spark, store_dir, commit)
     return commit_counts(spark, commit)
 
 
@@ -264,12 +278,16 @@ def dedupe_store(
             "activity": [f"{base}/activity"],
             "track_point": [f"{base}/track_point"],
         }
-        counts = _check_before_publish(spark, paths)
-        done = Commit(run_id, version, paths, counts)
-        _publish(spark, store_dir, done)
+        counts, top = check_before_publish(spark, paths)
+        done = Commit(run_id, version, paths, counts, top)
+        publish(spark, store_dir, done)
     return spark.read.schema(STORE_TABLES["activity"]).parquet(*done.paths["activity"])
 
 
+def larger_id(a: int | None, b: int | None) -> int | None:
+    return b if a is None else a if b is None else max(a, b)
+
+
 def store_paths(root: str) -> dict[str, list[str]]:
     """Paths of the three store tables kept as ``<root>/<table>.parquet``."""
     return {n: [table_path(root, n)] for n in TABLE_ORDER}

@@ -1,0 +1,92 @@
+"""Per-activity state for streamed track points.
+
+Points may arrive in any order, but a point's successor is the next larger id
+of its activity, so an arriving point can split an earlier segment. The state
+of an activity therefore keeps its points (id, time and, for distances,
+coordinates); each update re-derives the activity's segments and emits the
+activity's current figures with a version (its number of points seen). A
+reader keeps the highest version per key. State lives in Spark's state store
+and checkpoint, so a restart neither loses nor repeats points.
+
+These are small NumPy helpers run by ``applyInPandasWithState``; Spark does
+the grouping, shuffling and checkpointing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+from trailscope.functions.geo import SPHERE_RADIUS_KM
+
+GAP_STATE = "ids array<bigint>, ts array<bigint>, user_id string"
+GAP_OUTPUT = "activity_id bigint, user_id string, n_long_gaps bigint, version bigint"
+
+DIST_STATE = "ids array<bigint>, ts array<bigint>, lat array<double>, lon array<double>"
+DIST_OUTPUT = "activity_id bigint, travel_day bigint, km double, n_segments bigint, version bigint"
+
+
+def _merged(state, batches: Iterator[pd.DataFrame], columns: list[str]) -> dict[str, np.ndarray]:
+    parts = {c: [] for c in columns}
+    if state.exists:
+        old = state.get
+        for i, c in enumerate(columns):
+            parts[c].append(np.asarray(old[i], dtype=float if c in ("lat", "lon") else np.int64))
+    for pdf in batches:
+        for c in columns:
+            dtype = float if c in ("lat", "lon") else np.int64
+            parts[c].append(pdf[c].to_numpy(dtype=dtype, na_value=np.nan if dtype is float else 0))
+    merged = {c: np.concatenate(parts[c]) if parts[c] else np.array([]) for c in columns}
+    order = np.argsort(merged["ids"], kind="stable")
+    return {c: v[order] for c, v in merged.items()}
+
+
+def long_gaps(key, batches: Iterator[pd.DataFrame], state, long_gap_seconds: int) -> Iterator[pd.DataFrame]:
+    """Count an activity's long gaps between id-consecutive points."""
+    batches = list(batches)
+    user = batches[0]["user_id"].iloc[0] if batches else None
+    if state.exists and user is None:
+        user = state.get[2]
+    pts = _merged(state, iter(batches), ["ids", "ts"])
+    state.update((pts["ids"].tolist(), pts["ts"].tolist(), user))
+    gaps = np.diff(pts["ts"])
+    yield pd.DataFrame(
+        {
+            "activity_id": [int(key[0])],
+            "user_id": [user],
+            "n_long_gaps": [int((gaps >= long_gap_seconds).sum())],
+            "version": [len(pts["ids"])],
+        }
+    )
+
+
+def haversine_np(lat1, lon1, lat2, lon2, radius_km: float = SPHERE_RADIUS_KM) -> np.ndarray:
+    """The segment distance formula on arrays (same clamp, NaN for a null coordinate)."""
+    dlat = np.sin(np.radians(lat2 - lat1) / 2)
+    dlon = np.sin(np.radians(lon2 - lon1) / 2)
+    a = dlat * dlat + np.cos(np.radians(lat1)) * np.cos(np.radians(lat2)) * dlon * dlon
+    a = np.where(a > 1, 1.0, a)
+    return 2.0 * radius_km * np.arcsin(np.sqrt(a))
+
+
+def daily_distance(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Kilometres of an activity per day of each segment's first point."""
+    pts = _merged(state, batches, ["ids", "ts", "lat", "lon"])
+    state.update((pts["ids"].tolist(), pts["ts"].tolist(), pts["lat"].tolist(), pts["lon"].tolist()))
+    if len(pts["ids"]) < 2:
+        return
+    km = haversine_np(pts["lat"][:-1], pts["lon"][:-1], pts["lat"][1:], pts["lon"][1:])
+    day = np.floor_divide(pts["ts"][:-1], 86400)
+    seg = pd.DataFrame({"day": day, "km": km})
+    per_day = seg.groupby("day").agg(km=("km", lambda s: s.sum(min_count=1)), n=("km", "size")).reset_index()
+    yield pd.DataFrame(
+        {
+            "activity_id": np.full(len(per_day), int(key[0]), dtype=np.int64),
+            "travel_day": per_day["day"].astype(np.int64),
+            "km": per_day["km"].astype(float),
+            "n_segments": per_day["n"].astype(np.int64),
+            "version": np.full(len(per_day), len(pts["ids"]), dtype=np.int64),
+        }
+    )
