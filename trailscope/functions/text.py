@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 # Outer white space removed from raw lines: space, tab, LF, CR, vertical tab
 # and form feed (the ASCII white space of a plain string strip).
-WS_CLASS = "[ \\t\\n\\r\\x0B\\f]"
+WS_CHARS = " \t\n\r\x0b\x0c"
 # White space removed from lines of the labelled-id list: space, tab, CR, LF.
-ID_WS_CLASS = "[ \\t\\r\\n]"
+ID_WS_CHARS = " \t\r\n"
 
 
-def strip_ws(c, ws_class: str = WS_CLASS) -> Column:
-    """Remove leading and trailing characters of ``ws_class`` from a string."""
+def strip_ws(c, chars: str = WS_CHARS) -> Column:
+    """Remove leading and trailing ``chars`` from a string."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(col, f"^{ws_class}+|{ws_class}+$", "")
+    return F.trim(col, F.lit(chars))
 
 
 def split_lines(c) -> Column:

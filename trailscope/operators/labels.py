@@ -45,10 +45,14 @@ def label_flag_mismatch(user_dir: DataFrame, labeled_id_line: DataFrame, label_f
 
 
 def unmatched_labels(
-    user_dir: DataFrame, label_file: DataFrame, trajectory_file: DataFrame, max_points: int = raw.MAX_POINTS
+    user_dir: DataFrame,
+    label_file: DataFrame,
+    trajectory_file: DataFrame,
+    max_points: int = raw.MAX_POINTS,
+    spread: int | None = None,
 ) -> DataFrame:
     """Labels (after last-line-wins) that give no loaded activity its mode."""
-    spans = raw.activity_bounds(raw.kept_files(trajectory_file, user_dir, max_points)).select(*SPAN)
+    spans = raw.activity_bounds(raw.kept_file_lines(trajectory_file, user_dir, max_points, spread)).select(*SPAN)
     return raw.parse_labels(label_file).join(spans, SPAN, "left_anti")
 
 
@@ -58,33 +62,31 @@ def label_coverage_per_user(
     label_file: DataFrame,
     trajectory_file: DataFrame,
     max_points: int = raw.MAX_POINTS,
+    spread: int | None = None,
 ) -> DataFrame:
-    """Per loaded user: activities, labelled activities, labels and unused labels."""
+    """Per loaded user: activities, labelled activities, labels and unused labels.
+
+    Activities are derived once; the labelled count comes from their matched
+    modes and the unused labels from an anti-join on their spans.
+    """
     users = raw.load_users(user_dir, labeled_id_line).withColumnRenamed("id", "user_id")
-    acts = (
-        raw.load_activities(user_dir, trajectory_file, label_file, max_points)
-        .groupBy("user_id")
-        .agg(
-            F.count(F.lit(1)).alias("n_activities"),
-            F.count("transportation_mode").alias("n_labelled"),
-        )
+    activities = raw.load_activities(user_dir, trajectory_file, label_file, max_points, 0, spread)
+    acts = activities.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_activities"),
+        F.count("transportation_mode").alias("n_labelled"),
     )
-    labels = raw.parse_labels(label_file)
-    spans = raw.activity_bounds(raw.kept_files(trajectory_file, user_dir, max_points)).select(*SPAN).distinct()
-    per_label = labels.join(spans.withColumn("matched", F.lit(True)), SPAN, "left")
+    spans = activities.select(*SPAN).distinct().withColumn("matched", F.lit(True))
+    per_label = raw.parse_labels(label_file).join(spans, SPAN, "left")
     label_counts = per_label.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_labels"),
         F.count_if(F.col("matched").isNull()).alias("n_unmatched"),
     )
     zero = F.lit(0).cast("long")
+    counts = ("n_activities", "n_labelled", "n_labels", "n_unmatched")
     return (
         users.join(acts, "user_id", "left")
         .join(label_counts, "user_id", "left")
-        .select(
-            "user_id",
-            "has_labels",
-            *[F.coalesce(F.col(c), zero).cast("long").alias(c) for c in ("n_activities", "n_labelled", "n_labels", "n_unmatched")],
-        )
+        .select("user_id", "has_labels", *[F.coalesce(F.col(c), zero).cast("long").alias(c) for c in counts])
     )
 
 

@@ -171,8 +171,13 @@ def build_tables(
 ) -> dict[str, DataFrame]:
     """The three store tables of a raw tree, as DataFrames (nothing written)."""
     users = raw.load_users(tree.user_dir, tree.labeled_id_line)
-    acts = raw.load_activities(tree.user_dir, tree.trajectory_file, tree.label_file, max_points, activity_id_base)
-    pts = raw.load_track_points(tree.user_dir, tree.trajectory_file, max_points, activity_id_base, point_id_base)
+    spread = raw.spread_for(tree.trajectory_file)
+    acts = raw.load_activities(
+        tree.user_dir, tree.trajectory_file, tree.label_file, max_points, activity_id_base, spread
+    )
+    pts = raw.load_track_points(
+        tree.user_dir, tree.trajectory_file, max_points, activity_id_base, point_id_base, spread
+    )
     return {
         "gps_user": _store_columns(users, "gps_user"),
         "activity": _store_columns(acts, "activity"),

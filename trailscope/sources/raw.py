@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailscope.functions.text import ID_WS_CLASS, split_lines, strip_ws
+from trailscope.functions.text import ID_WS_CHARS, split_lines, strip_ws
 
 # Default largest number of data rows a trajectory file may have to be loaded.
 MAX_POINTS = 2500
@@ -52,7 +52,7 @@ def load_users(user_dir: DataFrame, labeled_id_line: DataFrame) -> DataFrame:
     """One row per folder name; ``has_labels`` when a stripped list line equals it."""
     names = user_dir.where(F.col("name").isNotNull()).select(F.col("name").alias("id")).distinct()
     listed = (
-        labeled_id_line.select(strip_ws("text", ID_WS_CLASS).alias("id"))
+        labeled_id_line.select(strip_ws("text", ID_WS_CHARS).alias("id"))
         .where(F.col("id") != "")
         .distinct()
         .withColumn("listed", F.lit(True))
@@ -120,35 +120,69 @@ def file_key() -> Column:
     )
 
 
-def trajectory_files(trajectory_file: DataFrame) -> DataFrame:
-    """One row per trajectory file: key, user, file name, data rows and their count.
+def keyed_files(trajectory_file: DataFrame, spread: int | None = None) -> DataFrame:
+    """File rows with their key, user and file name; optionally spread over tasks.
 
-    Data rows are the lines after the preamble that are not blank once outer
-    white space is removed, in file order.
+    Keys are assigned on the scan itself. When the input has fewer splits
+    than the cluster has cores (a file of one large row group, say), pass
+    ``spread`` to hash-distribute the keyed rows before the CPU-heavy parsing;
+    on large inputs the scan splits already give every core work.
     """
-    keyed = trajectory_file.select("path", "text", file_key().alias("file_key"))
-    lines = split_lines("text")
-    after_preamble = F.slice(lines, PREAMBLE_LINES + 1, F.greatest(F.size(lines), F.lit(1)))
-    data = F.filter(after_preamble, lambda ln: strip_ws(ln) != "")
-    return keyed.select(
-        "file_key",
+    keyed = trajectory_file.select(
+        file_key().alias("file_key"),
         F.regexp_extract("path", TRAJECTORY_PATH, 1).alias("user_id"),
         F.regexp_extract("path", TRAJECTORY_PATH, 2).alias("file_name"),
-        data.alias("data"),
-    ).withColumn("n_points", F.size("data").cast("long"))
+        "text",
+    )
+    return keyed.repartition(int(spread), "file_key") if spread else keyed
+
+
+def spread_for(trajectory_file: DataFrame) -> int | None:
+    """Cores to spread file rows over when the scan has fewer splits than cores."""
+    cores = trajectory_file.sparkSession.sparkContext.defaultParallelism
+    splits = trajectory_file.rdd.getNumPartitions()
+    return cores if splits < cores else None
 
 
-def skipped_trajectory_files(trajectory_file: DataFrame, max_points: int = MAX_POINTS) -> DataFrame:
+def data_rows(text: Column) -> Column:
+    """The data rows of a trajectory file, in file order: the lines after the
+    preamble that are not blank once outer white space is removed."""
+    lines = split_lines(text)
+    after_preamble = F.slice(lines, PREAMBLE_LINES + 1, F.greatest(F.size(lines), F.lit(1)))
+    return F.filter(after_preamble, lambda ln: strip_ws(ln) != "")
+
+
+def trajectory_files(trajectory_file: DataFrame, spread: int | None = None) -> DataFrame:
+    """One row per trajectory file: key, user, file name, data rows and their count."""
+    return (
+        keyed_files(trajectory_file, spread)
+        .select("file_key", "user_id", "file_name", data_rows(F.col("text")).alias("data"))
+        .withColumn("n_points", F.size("data").cast("long"))
+    )
+
+
+def only_when(condition: Column) -> Column:
+    """A generator that keeps a row when ``condition`` holds.
+
+    Used in place of ``where`` right after an expensive projection: a filter
+    would be pushed below that projection and evaluate its expressions twice,
+    while a generator stays where it is.
+    """
+    return F.explode(F.when(condition, F.array(F.lit(True))))
+
+
+def skipped_trajectory_files(
+    trajectory_file: DataFrame, max_points: int = MAX_POINTS, spread: int | None = None
+) -> DataFrame:
     """Files the load leaves out: more than ``max_points`` data rows, or none."""
-    files = trajectory_files(trajectory_file)
+    files = trajectory_files(trajectory_file, spread)
     reason = (
         F.when(F.col("n_points") > F.lit(max_points), F.lit("too_many_points"))
         .when(F.col("n_points") == 0, F.lit("no_points"))
     )
-    return (
-        files.select("user_id", "file_name", reason.alias("reason"), "n_points")
-        .where(F.col("reason").isNotNull())
-    )
+    return files.select("user_id", "file_name", reason.alias("reason"), "n_points").select(
+        "user_id", "file_name", "reason", "n_points", only_when(F.col("reason").isNotNull())
+    ).drop("col")
 
 
 def _fields(line: Column) -> Column:
@@ -162,11 +196,24 @@ def _number(field: Column) -> Column:
 
 
 def _row_is_valid(line: Column) -> Column:
+    """Seven fields and numeric lat, lon, altitude and date_days (empty allowed).
+
+    The parsed numbers are combined into a value the optimizer cannot drop, so
+    every ANSI cast runs and a non-numeric field fails the job; a plain
+    ``isNotNull`` over a cast would be simplified away.
+    """
     f = _fields(line)
-    numbers_ok = F.lit(True)
+    total = F.lit(0.0)
     for i in (0, 1, 3, 4):
-        numbers_ok = numbers_ok & (_number(f[i]).isNotNull() | (F.trim(f[i]) == ""))
-    return (F.size(f) == 7) & numbers_ok
+        total = total + F.coalesce(_number(f[i]), F.lit(0.0))
+    return (F.size(f) == 7) & (F.abs(total) >= 0)
+
+
+def checked(line: Column) -> Column:
+    """The line itself when it is a valid data row; otherwise the job fails."""
+    return F.when(_row_is_valid(line), line).otherwise(
+        F.raise_error(F.concat(F.lit("malformed trajectory row: "), line))
+    )
 
 
 def _row_time(line: Column) -> Column:
@@ -174,37 +221,69 @@ def _row_time(line: Column) -> Column:
     return F.to_timestamp_ntz(F.concat_ws(" ", f[5], f[6]), F.lit(TIMESTAMP_FORMAT))
 
 
-def kept_files(trajectory_file: DataFrame, user_dir: DataFrame, max_points: int = MAX_POINTS) -> DataFrame:
-    """Files of ``user_dir`` users with 1 to ``max_points`` data rows.
+def user_file_keys(trajectory_file: DataFrame, user_dir: DataFrame) -> DataFrame:
+    """Keys of the files that lie in a ``user_dir`` folder.
 
-    Every data row of a kept file is checked here: a wrong field count or a
-    non-numeric lat, lon, altitude or date_days fails the job.
+    Only the path column is read: the scan has the same splits and row order
+    as the full scan, so the keys match. The semi-join runs on these slim rows.
     """
-    files = trajectory_files(trajectory_file).where(
-        (F.col("n_points") >= 1) & (F.col("n_points") <= F.lit(max_points))
+    paths = trajectory_file.select(
+        file_key().alias("file_key"), F.regexp_extract("path", TRAJECTORY_PATH, 1).alias("user_id")
     )
     users = user_dir.select(F.col("name").alias("user_id"))
-    kept = files.join(users, "user_id", "left_semi")
-    valid = F.forall("data", _row_is_valid)
-    return kept.withColumn(
-        "n_points",
-        F.when(valid, F.col("n_points")).otherwise(
-            F.raise_error(F.concat(F.lit("malformed trajectory row in "), F.col("user_id"), F.lit("/"), F.col("file_name")))
-        ),
+    return paths.join(users, "user_id", "left_semi").select("file_key")
+
+
+def kept_file_lines(
+    trajectory_file: DataFrame, user_dir: DataFrame, max_points: int = MAX_POINTS, spread: int | None = None
+) -> DataFrame:
+    """Data rows of the kept files, in file order.
+
+    Columns: file_key, user_id, file_name, first_line, last_line (the file's
+    first and last data rows), seq and line. Kept files lie in a ``user_dir``
+    folder and have 1 to ``max_points`` data rows. Files are matched to
+    folders by key, which is uniform, unlike user ids, one of which may own a
+    large share of the files. The cap is applied inside the explode, so the
+    parsed array is built once per file.
+    """
+    files = trajectory_files(trajectory_file, spread).join(
+        user_file_keys(trajectory_file, user_dir), "file_key", "left_semi"
+    )
+    within_cap = (F.col("n_points") >= 1) & (F.col("n_points") <= F.lit(max_points))
+    return files.select(
+        "file_key",
+        "user_id",
+        "file_name",
+        F.element_at("data", 1).alias("first_line"),
+        F.element_at("data", -1).alias("last_line"),
+        F.posexplode(F.when(within_cap, F.col("data"))).alias("pos", "line"),
+    ).select(
+        "file_key", "user_id", "file_name", "first_line", "last_line",
+        (F.col("pos") + 1).cast("int").alias("seq"), "line",
     )
 
 
-def activity_bounds(files: DataFrame) -> DataFrame:
-    """Start and end of each kept file: the times of its first and last data rows.
+def activity_bounds(lines: DataFrame) -> DataFrame:
+    """Start, end and size of each kept file from its first and last data rows.
 
-    File order is kept, never sorted, so start may follow end.
+    Every row is validated on the way (a malformed row fails the job). A
+    file's rows sit together in one task, so the partial hash aggregate
+    leaves one row per file before any shuffle. File order is kept, never
+    sorted, so start may follow end.
     """
-    return files.select(
+    # Each row counts 1 once validated, so the point count depends on every check.
+    validated = F.when(_row_is_valid(F.col("line")), F.lit(1)).otherwise(
+        F.raise_error(F.concat(F.lit("malformed trajectory row: "), F.col("line")))
+    )
+    per_file = lines.groupBy("file_key", "user_id", "file_name", "first_line", "last_line").agg(
+        F.sum(validated).cast("long").alias("n_points")
+    )
+    return per_file.select(
         "file_key",
         "user_id",
         "file_name",
-        _row_time(F.element_at("data", 1)).alias("start_date_time"),
-        _row_time(F.element_at("data", -1)).alias("end_date_time"),
+        _row_time(F.col("first_line")).alias("start_date_time"),
+        _row_time(F.col("last_line")).alias("end_date_time"),
         "n_points",
     )
 
@@ -215,13 +294,14 @@ def load_activities(
     label_file: DataFrame,
     max_points: int = MAX_POINTS,
     id_base: int | Column = 0,
+    spread: int | None = None,
 ) -> DataFrame:
     """One activity per kept file, with bounds, point count and matched mode.
 
     The mode is that of the label with the same user and exactly the same
     start and end; otherwise null. Only slim per-file rows reach the label join.
     """
-    bounds = activity_bounds(kept_files(trajectory_file, user_dir, max_points))
+    bounds = activity_bounds(kept_file_lines(trajectory_file, user_dir, max_points, spread))
     labels = parse_labels(label_file)
     keys = ["user_id", "start_date_time", "end_date_time"]
     matched = bounds.join(labels, keys, "left")
@@ -243,26 +323,28 @@ def load_track_points(
     max_points: int = MAX_POINTS,
     activity_id_base: int | Column = 0,
     point_id_base: int | Column = 0,
+    spread: int | None = None,
 ) -> DataFrame:
     """One typed track point per data row of each kept file, linked to its activity.
 
     ``seq`` is the 1-based position among the file's data rows. Altitude is
     rounded half away from zero (492.5 gives 493, -776.5 gives -777); an empty
-    field gives null. Coordinates and the -777 marker are kept as recorded.
+    field gives null. Coordinates and the -777 marker are kept as recorded. A
+    malformed row fails the job.
     """
     stride = point_id_stride(max_points)
     a_base = activity_id_base if isinstance(activity_id_base, Column) else F.lit(int(activity_id_base))
     p_base = point_id_base if isinstance(point_id_base, Column) else F.lit(int(point_id_base))
-    rows = kept_files(trajectory_file, user_dir, max_points).select(
-        "file_key", "user_id", "file_name", F.posexplode("data").alias("pos", "line")
+    rows = kept_file_lines(trajectory_file, user_dir, max_points, spread).select(
+        "file_key", "user_id", "file_name", "seq", checked(F.col("line")).alias("line")
     )
     f = _fields(F.col("line"))
     return rows.select(
-        (p_base + F.col("file_key") * F.lit(stride) + F.col("pos") + F.lit(1)).alias("id"),
+        (p_base + F.col("file_key") * F.lit(stride) + F.col("seq")).alias("id"),
         (a_base + F.col("file_key")).alias("activity_id"),
         "user_id",
         "file_name",
-        (F.col("pos") + 1).cast("int").alias("seq"),
+        "seq",
         _number(f[0]).alias("lat"),
         _number(f[1]).alias("lon"),
         F.round(_number(f[3])).cast("int").alias("altitude"),

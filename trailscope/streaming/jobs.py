@@ -89,8 +89,9 @@ def start_trajectory_load(
         prev = loader.latest_commit(spark, store_dir)
         a_base = (prev.max_id.get("activity") or 0) + 1
         p_base = (prev.max_id.get("track_point") or 0) + 1
-        acts = raw.load_activities(user_dir, batch, label_file, max_points, a_base)
-        pts = raw.load_track_points(user_dir, batch, max_points, a_base, p_base)
+        spread = raw.spread_for(batch)
+        acts = raw.load_activities(user_dir, batch, label_file, max_points, a_base, spread)
+        pts = raw.load_track_points(user_dir, batch, max_points, a_base, p_base, spread)
         version = uuid.uuid4().hex
         base = f"{store_dir}/v-{version}"
         loader.write_table(acts.select(*LOAD_ACTIVITY_COLUMNS), f"{base}/activity")
