@@ -20,8 +20,9 @@ by a time bucket and a cubic cell over Earth-centred coordinates. The earlier
 point of a pair is copied to every cell its ``meters`` box touches and to every
 bucket its time window reaches; the later point stays in its own cell and
 bucket. The pair then meets on an equi-join key, where the exact test runs.
-Cells where only one user appears cannot hold a meeting and are dropped before
-the join, which removes the dense same-user tracks that dominate GPS data.
+Each side is shuffled once by that key. A key holds the points of one cell
+and time bucket, so its size is bounded by how many users are in one place at
+one moment; Spark's adaptive skew handling splits a crowded key if one occurs.
 """
 
 from __future__ import annotations
@@ -169,15 +170,7 @@ def meetings(
         )
     )
     key = ["cx", "cy", "cz", "tb"]
-    # Keys where at least two users appear; only they can hold a meeting.
-    both = probe.select(*key, "user_id").unionByName(home.select(*key, "user_id"))
-    shared = (
-        both.groupBy(*key)
-        .agg(F.min("user_id").alias("u_lo"), F.max("user_id").alias("u_hi"))
-        .where(F.col("u_lo") != F.col("u_hi"))
-        .select(*key)
-    )
-    a = probe.join(shared, key, "left_semi").select(
+    a = probe.select(
         *key,
         F.col("point_id").alias("point_a"),
         F.col("user_id").alias("user_a"),
@@ -186,7 +179,7 @@ def meetings(
         F.col("date_time").alias("time_a"),
         F.col("t").alias("t_a"),
     )
-    b = home.join(shared, key, "left_semi").select(
+    b = home.select(
         *key,
         F.col("point_id").alias("point_b"),
         F.col("user_id").alias("user_b"),
@@ -211,11 +204,7 @@ def meetings(
 def proximity_users(activity: DataFrame, track_point: DataFrame, seconds: int = 30, meters: float = 50.0) -> DataFrame:
     """Every user who met another user at some moment."""
     m = meetings(activity, track_point, seconds, meters)
-    return (
-        m.select(F.col("user_a").alias("user_id"))
-        .unionByName(m.select(F.col("user_b").alias("user_id")))
-        .distinct()
-    )
+    return m.select(F.explode(F.array("user_a", "user_b")).alias("user_id")).distinct()
 
 
 def proximity_user_count(
