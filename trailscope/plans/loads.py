@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailscope.sources import loader, raw
 from trailscope.sources.store import read_raw_tree, read_store
+from trailscope.sources.tree import read_tree
 
 
 def load_dataset(
@@ -48,3 +49,10 @@ def dedupe_activities(spark: SparkSession, root: str, store_dir: str | None = No
     """Publish the store under ``root`` without repeated activities; return the kept activities."""
     target = store_dir or loader.new_store_dir(spark)
     return loader.dedupe_store(spark, read_store(spark, root), loader.store_paths(root), target, run_id)
+
+
+def load_dataset_folder(
+    spark: SparkSession, dataset_dir: str, store_dir: str, max_points: int = raw.MAX_POINTS, run_id: str | None = None
+) -> DataFrame:
+    """Load a dataset folder on disk (``labeled_ids.txt`` and ``Data/``) into a store."""
+    return loader.load_dataset(spark, read_tree(spark, dataset_dir), store_dir, max_points, run_id)
