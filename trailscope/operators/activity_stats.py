@@ -9,12 +9,30 @@ Rankings sort only the aggregated rows and add a user-id tie-break.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailscope.functions.time import seconds_between
 
 
+# Collation for comparing modes while ignoring case and accents ('Bus', 'bus', 'bús').
+CASE_INSENSITIVE = "UNICODE_CI_AI"
+
+
+def mode_column(ignore_case: bool = False, name: str = "transportation_mode") -> Column:
+    """The mode column, compared exactly or, with ``ignore_case``, case- and accent-insensitively.
+
+    Comparing under a collation costs Parquet filter pushdown on that column.
+    """
+    col = F.col(name)
+    return F.collate(col, CASE_INSENSITIVE).alias(name) if ignore_case else col
+
+
+def plain_string(name: str = "transportation_mode") -> Column:
+    """A collated string column back in the default (binary) collation."""
+    return F.collate(F.col(name), "UTF8_BINARY").alias(name)
+
+
 def ranked(df: DataFrame, n: int, *order) -> DataFrame:
     """First ``n`` rows of ``df`` by ``order``, with ``rank`` 1..n as an int.
 
@@ -37,38 +55,36 @@ def top_users_by_activities(activity: DataFrame, n: int = 15) -> DataFrame:
     return ranked(activities_per_user(activity), n, F.desc("n_activities"), F.asc("user_id"))
 
 
-def users_by_mode(activity: DataFrame, mode: str = "bus") -> DataFrame:
-    """Distinct users having an activity whose mode equals ``mode`` exactly."""
-    return activity.where(F.col("transportation_mode") == F.lit(mode)).select("user_id").distinct()
+def users_by_mode(activity: DataFrame, mode: str = "bus", ignore_case: bool = False) -> DataFrame:
+    """Distinct users having an activity whose mode equals ``mode`` (exactly by default)."""
+    return activity.where(mode_column(ignore_case) == F.lit(mode)).select("user_id").distinct()
 
 
-def mode_variety(activity: DataFrame) -> DataFrame:
+def mode_variety(activity: DataFrame, ignore_case: bool = False) -> DataFrame:
     """Number of distinct non-null modes per user."""
     return (
         activity.where(F.col("transportation_mode").isNotNull())
         .groupBy("user_id")
-        .agg(F.count_distinct("transportation_mode").alias("n_modes"))
+        .agg(F.count_distinct(mode_column(ignore_case)).alias("n_modes"))
     )
 
 
-def top_users_by_mode_variety(activity: DataFrame, n: int = 10) -> DataFrame:
+def top_users_by_mode_variety(activity: DataFrame, n: int = 10, ignore_case: bool = False) -> DataFrame:
     """The ``n`` users with the most distinct modes, ties by user id."""
-    return ranked(mode_variety(activity), n, F.desc("n_modes"), F.asc("user_id"))
+    return ranked(mode_variety(activity, ignore_case), n, F.desc("n_modes"), F.asc("user_id"))
 
 
 DESCRIPTION = ["user_id", "transportation_mode", "start_date_time", "end_date_time"]
 
 
-def duplicate_activities(activity: DataFrame) -> DataFrame:
+def duplicate_activities(activity: DataFrame, ignore_case: bool = False) -> DataFrame:
     """Activity descriptions (user, mode, start, end) stated more than once.
 
     Grouping treats two nulls as equal, so unlabelled repeats are found too.
     """
-    return (
-        activity.groupBy(*DESCRIPTION)
-        .agg(F.count(F.lit(1)).alias("n_copies"))
-        .where(F.col("n_copies") > 1)
-    )
+    keys = ["user_id", mode_column(ignore_case), "start_date_time", "end_date_time"]
+    out = activity.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_copies")).where(F.col("n_copies") > 1)
+    return out.select("user_id", plain_string(), "start_date_time", "end_date_time", "n_copies") if ignore_case else out
 
 
 def _overnight(activity: DataFrame) -> DataFrame:
@@ -90,7 +106,7 @@ def overnight_activities(activity: DataFrame) -> DataFrame:
     )
 
 
-def most_used_mode_per_user(activity: DataFrame) -> DataFrame:
+def most_used_mode_per_user(activity: DataFrame, ignore_case: bool = False) -> DataFrame:
     """Each user's most frequent non-null mode; ties go to the smallest mode.
 
     The choice is a plain aggregate: the minimum of (-count, mode) per user,
@@ -98,7 +114,7 @@ def most_used_mode_per_user(activity: DataFrame) -> DataFrame:
     """
     counts = (
         activity.where(F.col("transportation_mode").isNotNull())
-        .groupBy("user_id", "transportation_mode")
+        .groupBy("user_id", mode_column(ignore_case))
         .agg(F.count(F.lit(1)).alias("n"))
     )
     best = counts.groupBy("user_id").agg(
@@ -106,7 +122,8 @@ def most_used_mode_per_user(activity: DataFrame) -> DataFrame:
     )
     return best.select(
         "user_id",
-        F.col("best.mode").alias("transportation_mode"),
+        F.collate(F.col("best.mode"), "UTF8_BINARY").alias("transportation_mode") if ignore_case
+        else F.col("best.mode").alias("transportation_mode"),
         (-F.col("best.neg_n")).alias("n_activities"),
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trailscope.functions.geo import SPHERE_RADIUS_KM, haversine_km, haversine_sql
 from trailscope.functions.time import seconds_between
-from trailscope.operators.activity_stats import ranked
+from trailscope.operators.activity_stats import mode_column, plain_string, ranked
 from trailscope.operators.segments import by_activity, segments_of, track_segments
 
 
@@ -31,12 +31,13 @@ def _labelled(activity: DataFrame) -> DataFrame:
 
 
 def daily_distance_by_user_mode(
-    activity: DataFrame, track_point: DataFrame, radius_km: float = SPHERE_RADIUS_KM
+    activity: DataFrame, track_point: DataFrame, radius_km: float = SPHERE_RADIUS_KM, ignore_case: bool = False
 ) -> DataFrame:
     """Kilometres per (user, mode, day) over labelled activities.
 
     A segment counts for the calendar date of its first point, even when it
-    crosses midnight.
+    crosses midnight. With ``ignore_case``, modes differing only in case or
+    accents are one mode.
     """
     labelled = _labelled(activity)
     per_activity_day = (
@@ -44,27 +45,31 @@ def daily_distance_by_user_mode(
         .groupBy("activity_id", F.to_date("date_time").alias("travel_date"))
         .agg(F.sum("distance_km").alias("km"))
     )
-    return (
-        per_activity_day.join(_owners(labelled), "activity_id")
+    owners = labelled.select(F.col("id").alias("activity_id"), "user_id", mode_column(ignore_case))
+    daily = (
+        per_activity_day.join(owners, "activity_id")
         .groupBy("user_id", "transportation_mode", "travel_date")
         .agg(F.sum("km").alias("total_km"))
     )
+    return daily.select("user_id", plain_string(), "travel_date", "total_km") if ignore_case else daily
 
 
 def longest_daily_distance_by_mode(
-    activity: DataFrame, track_point: DataFrame, radius_km: float = SPHERE_RADIUS_KM
+    activity: DataFrame, track_point: DataFrame, radius_km: float = SPHERE_RADIUS_KM, ignore_case: bool = False
 ) -> DataFrame:
     """Per mode, the user with the longest single-day distance, and that distance.
 
     Ties go to the smallest user id: the minimum of (-km, user_id) per mode is
     a plain aggregate, so no window or sort over the daily rows is needed.
     """
-    daily = daily_distance_by_user_mode(activity, track_point, radius_km).where(F.col("total_km").isNotNull())
-    best = daily.groupBy("transportation_mode").agg(
+    daily = daily_distance_by_user_mode(activity, track_point, radius_km, ignore_case).where(
+        F.col("total_km").isNotNull()
+    )
+    best = daily.groupBy(mode_column(ignore_case)).agg(
         F.min(F.struct((-F.col("total_km")).alias("neg_km"), F.col("user_id").alias("user_id"))).alias("best")
     )
     return best.select(
-        "transportation_mode",
+        plain_string() if ignore_case else "transportation_mode",
         F.col("best.user_id").alias("user_id"),
         (-F.col("best.neg_km")).alias("max_distance"),
     )

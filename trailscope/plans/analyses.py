@@ -44,16 +44,16 @@ def top_users_by_activities(spark: SparkSession, root: str, n: int = 15) -> Data
     return acts.top_users_by_activities(_store(spark, root).activity, n)
 
 
-def users_by_mode(spark: SparkSession, root: str, mode: str = "bus") -> DataFrame:
-    return acts.users_by_mode(_store(spark, root).activity, mode)
+def users_by_mode(spark: SparkSession, root: str, mode: str = "bus", ignore_case: bool = False) -> DataFrame:
+    return acts.users_by_mode(_store(spark, root).activity, mode, ignore_case)
 
 
-def top_users_by_mode_variety(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    return acts.top_users_by_mode_variety(_store(spark, root).activity, n)
+def top_users_by_mode_variety(spark: SparkSession, root: str, n: int = 10, ignore_case: bool = False) -> DataFrame:
+    return acts.top_users_by_mode_variety(_store(spark, root).activity, n, ignore_case)
 
 
-def duplicate_activities(spark: SparkSession, root: str) -> DataFrame:
-    return acts.duplicate_activities(_store(spark, root).activity)
+def duplicate_activities(spark: SparkSession, root: str, ignore_case: bool = False) -> DataFrame:
+    return acts.duplicate_activities(_store(spark, root).activity, ignore_case)
 
 
 def overnight_user_count(spark: SparkSession, root: str) -> DataFrame:
@@ -64,8 +64,8 @@ def overnight_activities(spark: SparkSession, root: str) -> DataFrame:
     return acts.overnight_activities(_store(spark, root).activity)
 
 
-def most_used_mode_per_user(spark: SparkSession, root: str) -> DataFrame:
-    return acts.most_used_mode_per_user(_store(spark, root).activity)
+def most_used_mode_per_user(spark: SparkSession, root: str, ignore_case: bool = False) -> DataFrame:
+    return acts.most_used_mode_per_user(_store(spark, root).activity, ignore_case)
 
 
 def mode_usage_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -107,14 +107,14 @@ def track_segments(spark: SparkSession, root: str, radius_km: float = seg.SPHERE
     return seg.track_segments(_store(spark, root).track_point, radius_km)
 
 
-def daily_distance_by_user_mode(spark: SparkSession, root: str) -> DataFrame:
+def daily_distance_by_user_mode(spark: SparkSession, root: str, ignore_case: bool = False) -> DataFrame:
     s = _store(spark, root)
-    return mv.daily_distance_by_user_mode(s.activity, s.track_point)
+    return mv.daily_distance_by_user_mode(s.activity, s.track_point, ignore_case=ignore_case)
 
 
-def longest_daily_distance_by_mode(spark: SparkSession, root: str) -> DataFrame:
+def longest_daily_distance_by_mode(spark: SparkSession, root: str, ignore_case: bool = False) -> DataFrame:
     s = _store(spark, root)
-    return mv.longest_daily_distance_by_mode(s.activity, s.track_point)
+    return mv.longest_daily_distance_by_mode(s.activity, s.track_point, ignore_case=ignore_case)
 
 
 def user_distance_totals(spark: SparkSession, root: str) -> DataFrame:
