@@ -91,7 +91,7 @@ def _tree(plan: str) -> list[tuple[int, str, int]]:
 
 
 def _single_partition_exchanges(plan: str) -> list[int]:
-    return [int(i) for i in re.findall(r"\((\d+)\) Exchange\nInput \[[^\]]*\]\nArguments: SinglePartition", plan)]
+    return [int(i) for i in re.findall(r"\((\d+)\) Exchange\nInput \[\d+\]: \[[^\]]*\]\nArguments: SinglePartition", plan)]
 
 
 def _child_of(plan: str, node_id: int) -> str:
