@@ -10,13 +10,13 @@ matter, a semi-join drops the other points before the window sorts them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailscope.functions.geo import SPHERE_RADIUS_KM, haversine_km, haversine_sql
+from trailscope.functions.geo import SPHERE_RADIUS_KM, haversine_sql
 from trailscope.functions.time import seconds_between
 from trailscope.operators.activity_stats import mode_column, plain_string, ranked
-from trailscope.operators.segments import by_activity, segments_of, track_segments
+from trailscope.operators.segments import segments_of, successor_pairs, track_segments
 
 
 def _owners(activity: DataFrame) -> DataFrame:
@@ -140,11 +140,19 @@ def altitude_gain_by_activity(track_point: DataFrame, invalid: int = -777) -> Da
 
     Points whose altitude equals ``invalid`` are dropped first, so a step
     bridges them; a null altitude stays and makes both of its steps add 0.
+    Each remaining point also contributes a 0, so an activity whose only
+    remaining point has no step still gets a row.
     """
     kept = track_point.where(F.col("activity_id").isNotNull() & ~F.col("altitude").eqNullSafe(F.lit(invalid)))
-    step = F.col("altitude") - F.lag("altitude").over(by_activity())
-    gains = kept.select("activity_id", F.greatest(step, F.lit(0)).alias("gain"))
-    return gains.groupBy("activity_id").agg(F.coalesce(F.sum("gain"), F.lit(0)).cast("long").alias("altitude_gain"))
+    steps = successor_pairs(kept, ["altitude"]).select(
+        "activity_id", F.greatest(F.col("next_altitude") - F.col("altitude"), F.lit(0)).alias("gain")
+    )
+    present = kept.select("activity_id", F.lit(0).alias("gain"))
+    return (
+        steps.unionByName(present)
+        .groupBy("activity_id")
+        .agg(F.coalesce(F.sum("gain"), F.lit(0)).cast("long").alias("altitude_gain"))
+    )
 
 
 def altitude_gain_per_user(activity: DataFrame, track_point: DataFrame, invalid: int = -777) -> DataFrame:
@@ -208,40 +216,33 @@ def activity_summary(
 ) -> DataFrame:
     """One profile row per activity with points: size, length, distance, climb, longest pause.
 
-    One sort of the points by (activity, id) feeds both the successor
-    (``lead``) and the previous valid altitude (a running ``last`` that skips
-    dropped points), so the profile costs one shuffle of the points.
+    Three per-activity aggregates (point count and end times, segment totals,
+    climb) are computed separately and joined on activity, so only one row
+    per activity meets in each join.
     """
-    w = by_activity()
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    kept = ~F.col("altitude").eqNullSafe(F.lit(invalid))
-    # A struct keeps a null altitude distinguishable from "no earlier valid point".
-    prev_kept = F.last(F.when(kept, F.struct(F.col("altitude").alias("alt"))), ignorenulls=True).over(before)
-    rows = track_point.where(F.col("activity_id").isNotNull()).select(
-        "activity_id",
-        "id",
-        "date_time",
-        F.when(kept, F.greatest(F.col("altitude") - prev_kept["alt"], F.lit(0))).alias("gain"),
-        F.when(kept, F.lit(1)).alias("is_kept"),
-        haversine_km("lat", "lon", F.lead("lat").over(w), F.lead("lon").over(w), radius_km).alias("distance_km"),
-        seconds_between(F.col("date_time"), F.lead("date_time").over(w)).alias("gap_seconds"),
-    )
-    per_activity = rows.groupBy("activity_id").agg(
+    pts = track_point.where(F.col("activity_id").isNotNull())
+    size = pts.groupBy("activity_id").agg(
         F.count(F.lit(1)).alias("n_points"),
         seconds_between(F.min_by("date_time", "id"), F.max_by("date_time", "id")).alias("duration_seconds"),
-        F.coalesce(F.sum("distance_km"), F.lit(0.0)).alias("distance_km"),
-        F.coalesce(F.sum("gain"), F.lit(0)).cast("long").alias("altitude_gain"),
-        F.max("gap_seconds").alias("max_gap_seconds"),
     )
-    return per_activity.join(_owners(activity), "activity_id").select(
-        "activity_id",
-        "user_id",
-        "transportation_mode",
-        "n_points",
-        "duration_seconds",
-        "distance_km",
-        "altitude_gain",
-        "max_gap_seconds",
+    moves = track_segments(pts, radius_km).groupBy("activity_id").agg(
+        F.sum("distance_km").alias("km"), F.max("gap_seconds").alias("max_gap_seconds")
+    )
+    climb = altitude_gain_by_activity(pts, invalid)
+    return (
+        size.join(moves, "activity_id", "left")
+        .join(climb, "activity_id", "left")
+        .join(_owners(activity), "activity_id")
+        .select(
+            "activity_id",
+            "user_id",
+            "transportation_mode",
+            "n_points",
+            "duration_seconds",
+            F.coalesce(F.col("km"), F.lit(0.0)).alias("distance_km"),
+            F.coalesce(F.col("altitude_gain"), F.lit(0)).cast("long").alias("altitude_gain"),
+            "max_gap_seconds",
+        )
     )
 
 

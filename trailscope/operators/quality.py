@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from trailscope.functions.time import seconds_between
 from trailscope.operators.activity_stats import DESCRIPTION
-from trailscope.operators.segments import by_activity
+from trailscope.operators.segments import successor_pairs
 
 # Required columns of each store table.
 REQUIRED = {
@@ -85,18 +85,11 @@ def out_of_range_points(track_point: DataFrame) -> DataFrame:
 
 def backward_time_steps(track_point: DataFrame) -> DataFrame:
     """Steps where the successor (next id in the activity) is recorded earlier."""
-    w = by_activity()
-    steps = track_point.where(F.col("activity_id").isNotNull()).select(
-        "activity_id",
-        F.col("id").alias("point_id"),
-        "date_time",
-        F.lead("id").over(w).alias("next_point_id"),
-        F.lead("date_time").over(w).alias("next_date_time"),
-    )
+    steps = successor_pairs(track_point, ["date_time"])
     return steps.where(F.col("next_date_time") < F.col("date_time")).select(
         "activity_id",
-        "point_id",
-        "next_point_id",
+        F.col("id").alias("point_id"),
+        F.col("next_id").alias("next_point_id"),
         seconds_between("next_date_time", "date_time").alias("seconds_back"),
     )
 

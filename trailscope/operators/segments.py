@@ -1,10 +1,16 @@
 """Track segments: each point paired with its successor in the same activity.
 
 The successor is the point with the next larger id among the points of the
-same activity, which is file order, not time order. One window, partitioned by
-``activity_id`` and ordered by ``id``, replaces the reference's id self-join:
-Spark shuffles the points once by activity and computes ``lead`` while sorting.
-Downstream aggregations keyed by ``activity_id`` reuse that partitioning.
+same activity, which is file order, not time order.
+
+A window partitioned by activity would put one very large activity in a
+single task, and adaptive execution cannot split a window partition. So ids
+are cut into blocks of ``block_size``: ``lead`` runs per (activity, block), and
+the last point of each block takes the first point of the activity's next
+non-empty block. Those block heads are one row per block (a partial
+aggregate), their order per activity is a window over block rows only, and
+the stitching join touches one row per block. Every task then holds at most
+one block of points, whatever the size of an activity.
 """
 
 from __future__ import annotations
@@ -15,6 +21,9 @@ from pyspark.sql import functions as F
 from trailscope.functions.geo import SPHERE_RADIUS_KM, haversine_km, haversine_sql
 from trailscope.functions.time import seconds_between
 
+# Points per id block of the successor search.
+BLOCK_SIZE = 4096
+
 SEGMENT_COLUMNS = [
     "activity_id",
     "point_id",
@@ -27,36 +36,65 @@ SEGMENT_COLUMNS = [
 
 
 def by_activity() -> Window:
-    """Points of one activity in file order."""
+    """Points of one activity in file order (for windows over bounded activities)."""
     return Window.partitionBy("activity_id").orderBy("id")
 
 
-def track_segments(track_point: DataFrame, radius_km: float = SPHERE_RADIUS_KM) -> DataFrame:
-    """One row per point that has a successor: distance (km) and gap (s) to it.
+def successor_pairs(points: DataFrame, columns: list[str], block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Each point that has a successor, with the successor's id and ``columns``.
 
-    Points with a null ``activity_id`` are ignored; a null coordinate gives a
-    null distance; the gap may be negative when time steps backwards.
+    Output: activity_id, id, next_id, and for each column ``c`` both ``c`` and
+    ``next_c``. Points with a null ``activity_id`` or ``id`` are ignored.
     """
-    w = by_activity()
-    nxt = (
-        track_point.where(F.col("activity_id").isNotNull())
+    pts = points.where(F.col("activity_id").isNotNull() & F.col("id").isNotNull()).select(
+        "activity_id", "id", *columns, F.floor(F.col("id") / F.lit(block_size)).alias("block")
+    )
+    w = Window.partitionBy("activity_id", "block").orderBy("id")
+    with_next = pts.select(
+        "activity_id",
+        "block",
+        "id",
+        *columns,
+        F.lead("id").over(w).alias("next_id"),
+        *[F.lead(c).over(w).alias(f"next_{c}") for c in columns],
+        F.lag("id").over(w).isNull().alias("is_head"),
+    )
+    inner = with_next.where(F.col("next_id").isNotNull()).drop("block", "is_head")
+
+    head = F.struct(F.col("id").alias("id"), *[F.col(c).alias(c) for c in columns])
+    heads = with_next.where("is_head").select("activity_id", "block", head.alias("head"))
+    next_head = heads.select(
+        "activity_id",
+        "block",
+        F.lead("head").over(Window.partitionBy("activity_id").orderBy("block")).alias("next_head"),
+    ).where(F.col("next_head").isNotNull())
+    tails = (
+        with_next.where(F.col("next_id").isNull())
+        .join(next_head, ["activity_id", "block"])
         .select(
             "activity_id",
-            F.col("id").alias("point_id"),
-            "date_time",
-            "lat",
-            "lon",
-            F.lead("id").over(w).alias("next_point_id"),
-            F.lead("date_time").over(w).alias("next_date_time"),
-            F.lead("lat").over(w).alias("next_lat"),
-            F.lead("lon").over(w).alias("next_lon"),
+            "id",
+            *columns,
+            F.col("next_head.id").alias("next_id"),
+            *[F.col(f"next_head.{c}").alias(f"next_{c}") for c in columns],
         )
-        .where(F.col("next_point_id").isNotNull())
     )
-    return nxt.select(
+    return inner.unionByName(tails)
+
+
+def track_segments(
+    track_point: DataFrame, radius_km: float = SPHERE_RADIUS_KM, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """One row per point that has a successor: distance (km) and gap (s) to it.
+
+    Points with a null ``activity_id`` are ignored; a null coordinate gives a
+    null distance; the gap may be negative when time steps backwards.
+    """
+    pairs = successor_pairs(track_point, ["date_time", "lat", "lon"], block_size)
+    return pairs.select(
         "activity_id",
-        "point_id",
-        "next_point_id",
+        F.col("id").alias("point_id"),
+        F.col("next_id").alias("next_point_id"),
         "date_time",
         "next_date_time",
         haversine_km("lat", "lon", "next_lat", "next_lon", radius_km).alias("distance_km"),
@@ -65,12 +103,7 @@ def track_segments(track_point: DataFrame, radius_km: float = SPHERE_RADIUS_KM)
 
 
 def segments_of(track_point: DataFrame, activities: DataFrame, radius_km: float = SPHERE_RADIUS_KM) -> DataFrame:
-    """Segments of the given activities only.
-
-    The semi-join drops the points of other activities before the window
-    sorts them, and it hash-partitions the points by ``activity_id``, which is
-    the partitioning the window needs, so no second shuffle follows.
-    """
+    """Segments of the given activities only; the semi-join drops other points before any sort."""
     keep = activities.select(F.col("id").alias("activity_id"))
     return track_segments(track_point.join(keep, "activity_id", "left_semi"), radius_km)
 
