@@ -9,8 +9,9 @@ are cut into blocks of ``block_size``: ``lead`` runs per (activity, block), and
 the last point of each block takes the first point of the activity's next
 non-empty block. Those block heads are one row per block (a partial
 aggregate), their order per activity is a window over block rows only, and
-the stitching join touches one row per block. Every task then holds at most
-one block of points, whatever the size of an activity.
+the stitching join brings one row per block to the points. Every window
+partition then holds at most one block of points, whatever the size of an
+activity.
 """
 
 from __future__ import annotations
@@ -45,6 +46,12 @@ def successor_pairs(points: DataFrame, columns: list[str], block_size: int = BLO
 
     Output: activity_id, id, next_id, and for each column ``c`` both ``c`` and
     ``next_c``. Points with a null ``activity_id`` or ``id`` are ignored.
+
+    Plan: one shuffle of the points by (activity, block); the window sorts it
+    once; the block heads are a hash aggregate over the same shuffle output;
+    a window over the head rows finds each block's next non-empty block; a
+    left join on (activity, block), which keeps the window's partitioning,
+    gives each block's last point its successor.
     """
     pts = points.where(F.col("activity_id").isNotNull() & F.col("id").isNotNull()).select(
         "activity_id", "id", *columns, F.floor(F.col("id") / F.lit(block_size)).alias("block")
@@ -55,31 +62,31 @@ def successor_pairs(points: DataFrame, columns: list[str], block_size: int = BLO
         "block",
         "id",
         *columns,
-        F.lead("id").over(w).alias("next_id"),
-        *[F.lead(c).over(w).alias(f"next_{c}") for c in columns],
-        F.lag("id").over(w).isNull().alias("is_head"),
+        F.lead("id").over(w).alias("in_block_next_id"),
+        *[F.lead(c).over(w).alias(f"in_block_next_{c}") for c in columns],
     )
-    inner = with_next.where(F.col("next_id").isNotNull()).drop("block", "is_head")
-
-    head = F.struct(F.col("id").alias("id"), *[F.col(c).alias(c) for c in columns])
-    heads = with_next.where("is_head").select("activity_id", "block", head.alias("head"))
+    heads = pts.groupBy("activity_id", "block").agg(
+        F.min("id").alias("head_id"), *[F.min_by(c, "id").alias(f"head_{c}") for c in columns]
+    )
+    following = Window.partitionBy("activity_id").orderBy("block")
     next_head = heads.select(
         "activity_id",
         "block",
-        F.lead("head").over(Window.partitionBy("activity_id").orderBy("block")).alias("next_head"),
-    ).where(F.col("next_head").isNotNull())
-    tails = (
-        with_next.where(F.col("next_id").isNull())
-        .join(next_head, ["activity_id", "block"])
-        .select(
-            "activity_id",
-            "id",
-            *columns,
-            F.col("next_head.id").alias("next_id"),
-            *[F.col(f"next_head.{c}").alias(f"next_{c}") for c in columns],
-        )
-    )
-    return inner.unionByName(tails)
+        F.lead("head_id").over(following).alias("head_id"),
+        *[F.lead(f"head_{c}").over(following).alias(f"head_{c}") for c in columns],
+    ).where(F.col("head_id").isNotNull())
+    joined = with_next.join(next_head, ["activity_id", "block"], "left")
+    in_block = F.col("in_block_next_id").isNotNull()
+    return joined.select(
+        "activity_id",
+        "id",
+        *columns,
+        F.when(in_block, F.col("in_block_next_id")).otherwise(F.col("head_id")).alias("next_id"),
+        *[
+            F.when(in_block, F.col(f"in_block_next_{c}")).otherwise(F.col(f"head_{c}")).alias(f"next_{c}")
+            for c in columns
+        ],
+    ).where(F.col("next_id").isNotNull())
 
 
 def track_segments(
