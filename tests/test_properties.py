@@ -74,10 +74,10 @@ def test_plans_have_no_python_udf_nested_loop_or_single_partition(spark, name):
     for bad in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"):
         assert bad not in plan, bad
     if name not in RANKINGS:
-        # Rankings number at most n rows after a top-k. Elsewhere only partial aggregates
-        # (one row per partition) may be gathered into one partition.
+        # Rankings number at most n rows after a top-k. Elsewhere only aggregated rows
+        # (one per partition, or one per range of the adjacent rule) may be gathered.
         for exchange_id in _single_partition_exchanges(plan):
-            assert _child_of(plan, exchange_id).endswith("HashAggregate"), (name, exchange_id)
+            assert _child_of(plan, exchange_id).endswith("Aggregate"), (name, exchange_id)
 
 
 def _tree(plan: str) -> list[tuple[int, str, int]]:
@@ -105,7 +105,7 @@ def _child_of(plan: str, node_id: int) -> str:
 def test_single_partition_check_sees_global_aggregates(spark):
     plan = _plan(an.points_per_user_stats(spark, data_dir("sf0.001")))
     found = _single_partition_exchanges(plan)
-    assert found and all(_child_of(plan, i).endswith("HashAggregate") for i in found)
+    assert found and all(_child_of(plan, i).endswith("Aggregate") for i in found)
 
 
 def test_ignore_case_modes(spark):

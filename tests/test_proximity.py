@@ -66,3 +66,23 @@ def test_adjacent_rule_misses_a_real_encounter_and_counts_a_coded_one(spark):
     acts, pts = _tables(spark, [(1, 1, 40.0, 116.0, 0), (2, 1, 40.0, 116.0, 20), (3, 2, 40.1, 116.0, 10)])
     assert px.adjacent_proximity_user_count(acts, pts).collect()[0].user_count == 1
     assert px.proximity_users(acts, pts).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("partitions", [1, 7, 64])
+def test_adjacent_rule_is_exact_for_any_range_count(spark, scale, partitions):
+    root = data_dir(scale)
+    store_activity = an._store(spark, root).activity
+    store_points = an._store(spark, root).track_point
+    got = px.adjacent_proximity_points(store_activity, store_points, partitions=partitions)
+    assert_same_rows(got, duckdb_frame(root, px.ADJACENT_PROXIMITY_POINTS_SQL))
+
+
+def test_adjacent_rule_with_a_crowded_second(spark):
+    # Forty points of three users within the same two seconds, split over many ranges.
+    pts = [(i + 1, i % 3 + 1, 40.0 + 0.0001 * i, 116.0, i // 20) for i in range(40)]
+    acts, points = _tables(spark, pts)
+    got = px.adjacent_proximity_points(acts, points, partitions=16).collect()
+    # Every point after the first of its user follows another user's point, 0-1 s after its own last point.
+    assert len(got) == 37
+    assert {r.user_id for r in got} == {"000", "001", "002"}

@@ -6,12 +6,9 @@ Two rules are offered.
 time (ties by point id). A point qualifies when its user's previous point is at
 most ``seconds`` earlier, the point just before it in the global order belongs
 to another user, and that point is at most ``km`` away. A global sort would
-put all points in one partition, so the time line is cut into buckets and
-each bucket also receives a copy of the previous bucket's last ``seconds``.
-If a point qualifies, both of its predecessors lie within ``seconds`` before
-it, so they are inside its bucket or in the copied tail; when a predecessor is
-further back, the lag inside the bucket finds nothing and the point correctly
-fails. Both lags run in one shuffle by bucket.
+put all points in one window partition, so the order is cut into ranges by
+Spark's range partitioner, and each range receives marker rows that carry in
+the predecessors lying before it (see ``adjacent_proximity_points``).
 
 *Meeting rule* (``proximity_*``): two points of different users meet when
 their times differ by at most ``seconds`` and their great-circle distance is at
@@ -57,40 +54,68 @@ def adjacent_proximity_points(
     track_point: DataFrame,
     seconds: int = 30,
     km: float = 50.0,
-    bucket_seconds: int = 300,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Qualifying points of the adjacent rule with their global predecessor."""
-    width = max(int(bucket_seconds), int(seconds) + 1)
-    pts = located_points(activity, track_point).withColumn("t", _epoch_seconds())
-    own_bucket = F.floor(F.col("t") / F.lit(width)).cast("long")
-    in_tail = F.col("t") - own_bucket * F.lit(width) >= F.lit(width - int(seconds))
-    spread = pts.select(
-        "*",
-        own_bucket.alias("home"),
-        F.explode(F.when(in_tail, F.array(own_bucket, own_bucket + 1)).otherwise(F.array(own_bucket))).alias("bucket"),
+    """Qualifying points of the adjacent rule with their global predecessor.
+
+    The global order (time, point id) is cut into ``partitions`` ranges by
+    Spark's range partitioner, whose sampling splits a crowded time range
+    over many partitions. Each range gets marker rows for what lies before
+    it: the last point of the previous non-empty range (a table of one row
+    per range) and, per user present, that user's last earlier point (one row
+    per range and user, found by a window over those rows per user). Two
+    windows over the range, one per user, then see every predecessor.
+    """
+    spark = track_point.sparkSession
+    n = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col("date_time"), F.col("point_id")]
+    ranged = (
+        located_points(activity, track_point)
+        .repartitionByRange(n, "date_time", "point_id")
+        .withColumn("pid", F.spark_partition_id())
     )
-    order = ["date_time", "point_id"]
-    wg = Window.partitionBy("bucket").orderBy(*order)
-    wu = Window.partitionBy("bucket", "user_id").orderBy(*order)
-    lagged = spread.select(
+    row = F.struct("date_time", "point_id", "user_id", "lat", "lon")
+
+    # The last row of each range, moved to the next non-empty range (n rows).
+    last_per_range = ranged.groupBy("pid").agg(F.max_by(row, F.struct(*order)).alias("r"))
+    ranges = Window.orderBy("pid")
+    global_marks = last_per_range.select(
+        F.lead("pid").over(ranges).alias("pid"), "r"
+    ).where(F.col("pid").isNotNull())
+
+    # Each user's last row in earlier ranges, for every range the user appears in.
+    last_per_user = ranged.groupBy("pid", "user_id").agg(F.max_by(row, F.struct(*order)).alias("r"))
+    user_marks = last_per_user.select(
+        "pid", F.lag("r").over(Window.partitionBy("user_id").orderBy("pid")).alias("r")
+    ).where(F.col("r").isNotNull())
+
+    def marks(df: DataFrame, kind: str) -> DataFrame:
+        return df.select("pid", "r.*", F.lit(kind).alias("kind"))
+
+    rows = (
+        ranged.select("pid", "date_time", "point_id", "user_id", "lat", "lon", F.lit("point").alias("kind"))
+        .unionByName(marks(global_marks, "global"))
+        .unionByName(marks(user_marks, "user"))
+    )
+    before = Window.partitionBy("pid").orderBy(*order, F.col("kind")).rowsBetween(Window.unboundedPreceding, -1)
+    own = Window.partitionBy("pid", "user_id").orderBy(*order, F.col("kind"))
+    seen = F.when(F.col("kind") != "user", F.struct("point_id", "user_id", "lat", "lon"))
+    lagged = rows.select(
+        "kind",
         "point_id",
         "user_id",
         "date_time",
         "lat",
         "lon",
-        (F.col("bucket") == F.col("home")).alias("is_home"),
-        F.lag("point_id").over(wg).alias("prev_point_id"),
-        F.lag("user_id").over(wg).alias("prev_user_id"),
-        F.lag("lat").over(wg).alias("prev_lat"),
-        F.lag("lon").over(wg).alias("prev_lon"),
-        F.lag("date_time").over(wu).alias("own_prev_time"),
-    )
-    scored = lagged.where("is_home").select(
+        F.last(seen, ignorenulls=True).over(before).alias("prev"),
+        F.lag("date_time").over(own).alias("own_prev_time"),
+    ).where(F.col("kind") == "point")
+    scored = lagged.select(
         "point_id",
         "user_id",
-        "prev_point_id",
-        "prev_user_id",
-        haversine_km("prev_lat", "prev_lon", "lat", "lon", EARTH_RADIUS_KM).alias("distance_km"),
+        F.col("prev.point_id").alias("prev_point_id"),
+        F.col("prev.user_id").alias("prev_user_id"),
+        haversine_km("prev.lat", "prev.lon", "lat", "lon", EARTH_RADIUS_KM).alias("distance_km"),
         seconds_between("own_prev_time", "date_time").alias("own_gap_seconds"),
     )
     return scored.where(
