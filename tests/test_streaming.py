@@ -94,3 +94,22 @@ def test_stream_load_trajectory_files_equals_batch_load(spark, scratch):
     assert store.track_point.count() == rj.load_track_points(spark, src).count()
     assert store.track_point.join(store.activity.withColumnRenamed("id", "activity_id"), "activity_id", "left_anti").count() == 0
     assert st.table_counts(store).count() == 3
+
+
+def test_stream_load_restarts_without_loss_or_repeats(spark, scratch):
+    src = data_dir("sf0.01")
+    root = os.path.join(scratch, "in")
+    os.makedirs(root)
+    later = _split_copy(src, root, "trajectory_file", parts=4, write=1)
+    _link_static(src, root, ["user_dir", "labeled_id_line", "label_file"])
+    store_dir = os.path.join(scratch, "store")
+    first = sj.stream_load_trajectory_files(spark, root, store_dir=store_dir, max_files_per_trigger=1).count()
+    for add in later:
+        add()
+    got = sj.stream_load_trajectory_files(spark, root, store_dir=store_dir, max_files_per_trigger=1)
+    want = rj.load_activities(spark, src)
+    assert 0 < first < got.count()
+    assert_same_rows(got.drop("id"), want.drop("id").toPandas())
+    store = loader.read_published(spark, store_dir)
+    assert store.track_point.count() == rj.load_track_points(spark, src).count()
+    assert store.track_point.select("id").distinct().count() == store.track_point.count()
