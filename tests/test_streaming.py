@@ -11,7 +11,6 @@ from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 from trailscope.plans import analyses as an
 from trailscope.plans import raw_jobs as rj
-from trailscope.sources import loader
 from trailscope.sources import store as st
 from trailscope.streaming import jobs as sj
 
@@ -90,7 +89,7 @@ def test_stream_load_trajectory_files_equals_batch_load(spark, scratch):
     assert got.select("id").distinct().count() == got.count()
     assert_same_rows(got.drop("id"), want.drop("id").toPandas())
     # The appended store is consistent: every point's activity exists.
-    store = loader.read_published(spark, os.path.join(scratch, "store"))
+    store = sj.read_stream_store(spark, os.path.join(scratch, "store"))
     assert store.track_point.count() == rj.load_track_points(spark, src).count()
     assert store.track_point.join(store.activity.withColumnRenamed("id", "activity_id"), "activity_id", "left_anti").count() == 0
     assert st.table_counts(store).count() == 3
@@ -110,6 +109,6 @@ def test_stream_load_restarts_without_loss_or_repeats(spark, scratch):
     want = rj.load_activities(spark, src)
     assert 0 < first < got.count()
     assert_same_rows(got.drop("id"), want.drop("id").toPandas())
-    store = loader.read_published(spark, store_dir)
+    store = sj.read_stream_store(spark, store_dir)
     assert store.track_point.count() == rj.load_track_points(spark, src).count()
     assert store.track_point.select("id").distinct().count() == store.track_point.count()

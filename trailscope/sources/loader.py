@@ -146,7 +146,11 @@ def check_before_publish(
     spark: SparkSession, paths: dict[str, list[str]]
 ) -> tuple[dict[str, int], dict[str, int | None]]:
     """Check written tables; return their row counts and largest numeric ids."""
-    tables = {n: spark.read.schema(STORE_TABLES[n]).parquet(*paths[n]) for n in TABLE_ORDER}
+    return check_tables({n: spark.read.schema(STORE_TABLES[n]).parquet(*paths[n]) for n in TABLE_ORDER})
+
+
+def check_tables(tables: dict[str, DataFrame]) -> tuple[dict[str, int], dict[str, int | None]]:
+    """Reject tables that break a key, reference or required-column rule; return sizes and largest ids."""
     report = check_constraints(tables["gps_user"], tables["activity"], tables["track_point"]).collect()
     broken = [(r.table_name, r.rule, r.violations) for r in report if r.rule in BLOCKING_RULES and r.violations]
     if broken:

@@ -14,8 +14,6 @@ The ``(spark, root)`` functions read the tables under ``root`` as streams
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,7 +22,7 @@ from trailscope.functions.time import seconds_between
 from trailscope.operators.movement import long_gap_seconds
 from trailscope.schema import RAW_FILE, STORE_TABLES, TRACK_POINT
 from trailscope.sources import loader, raw
-from trailscope.sources.store import read_raw_tree, read_table, table_path
+from trailscope.sources.store import Store, read_raw_tree, read_table, table_path
 from trailscope.streaming import batches, state
 
 EPOCH = "1970-01-01 00:00:00"
@@ -50,9 +48,10 @@ def _run(query_builder, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 # ---------------------------------------------------------------- loading files
 
-
-def _empty_table(spark: SparkSession, name: str, path: str) -> None:
-    spark.createDataFrame([], STORE_TABLES[name]).write.mode("errorifexists").parquet(path)
+LOADED_ACTIVITY = (
+    "id bigint, user_id string, file_name string, transportation_mode string, "
+    "start_date_time timestamp_ntz, end_date_time timestamp_ntz, n_points bigint"
+)
 
 
 def start_trajectory_load(
@@ -64,61 +63,59 @@ def start_trajectory_load(
     max_points: int = raw.MAX_POINTS,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Append each micro-batch of (path, text) trajectory files to the store.
+    """Append each micro-batch of (path, text) trajectory files to a streamed store.
 
-    The users are published first (once). Each batch becomes one commit of
-    the store: its activities and points are written, checked and published
-    together, with ids placed above the store's largest ids. A replayed batch
-    finds its commit and is skipped.
+    The users are written once. Each batch writes its activities and points
+    into folders of its own, checks them against the users, and becomes
+    visible through one row of the store's batch log, which also records the
+    batch's largest ids so the next batch places its ids above them. A
+    replayed batch finds its log row and is skipped.
     """
     spark = files.sparkSession
-    if loader.latest_commit(spark, store_dir) is None:
-        version = uuid.uuid4().hex
-        base = f"{store_dir}/v-{version}"
-        loader.write_table(raw.load_users(user_dir, labeled_id_line), f"{base}/gps_user")
-        _empty_table(spark, "activity", f"{base}/activity")
-        _empty_table(spark, "track_point", f"{base}/track_point")
-        paths = {n: [f"{base}/{n}"] for n in loader.TABLE_ORDER}
-        counts, top = loader.check_before_publish(spark, paths)
-        loader.publish(spark, store_dir, loader.Commit("users", version, paths, counts, top))
+    users_dir = f"{store_dir}/gps_user"
+    if not batches.is_logged(spark, users_dir, 0):
+        attempt = batches.new_attempt()
+        loader.write_table(raw.load_users(user_dir, labeled_id_line), batches.batch_path(users_dir, 0, attempt))
+        batches.log_batch(spark, users_dir, 0, attempt)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        run = f"batch:{batch_id}"
-        if loader.latest_commit(spark, store_dir, run) is not None:
+        if batches.is_logged(spark, store_dir, batch_id):
             return
-        prev = loader.latest_commit(spark, store_dir)
-        a_base = (prev.max_id.get("activity") or 0) + 1
-        p_base = (prev.max_id.get("track_point") or 0) + 1
+        a_base = (batches.largest_figure(spark, store_dir, "activity") or 0) + 1
+        p_base = (batches.largest_figure(spark, store_dir, "track_point") or 0) + 1
         spread = raw.spread_for(batch)
         acts = raw.load_activities(user_dir, batch, label_file, max_points, a_base, spread)
         pts = raw.load_track_points(user_dir, batch, max_points, a_base, p_base, spread)
-        version = uuid.uuid4().hex
-        base = f"{store_dir}/v-{version}"
-        loader.write_table(acts.select(*LOAD_ACTIVITY_COLUMNS), f"{base}/activity")
-        loader.write_table(pts.select(*[f.name for f in TRACK_POINT.fields]), f"{base}/track_point")
-        new_paths = {"gps_user": prev.paths["gps_user"], "activity": [f"{base}/activity"], "track_point": [f"{base}/track_point"]}
-        counts, top = loader.check_before_publish(spark, new_paths)
-        commit = loader.Commit(
-            run,
-            version,
-            {n: prev.paths[n] + ([] if n == "gps_user" else new_paths[n]) for n in loader.TABLE_ORDER},
-            {n: counts[n] if n == "gps_user" else prev.n_rows[n] + counts[n] for n in loader.TABLE_ORDER},
-            {n: loader.larger_id(prev.max_id.get(n), top.get(n)) for n in loader.TABLE_ORDER},
+        attempt = batches.new_attempt()
+        act_path = batches.batch_path(f"{store_dir}/activity", batch_id, attempt)
+        pt_path = batches.batch_path(f"{store_dir}/track_point", batch_id, attempt)
+        loader.write_table(acts.select(*LOAD_ACTIVITY_COLUMNS), act_path)
+        loader.write_table(pts.select(*[f.name for f in TRACK_POINT.fields]), pt_path)
+        _, top = loader.check_tables(
+            {
+                "gps_user": batches.read_batches(spark, users_dir, STORE_TABLES["gps_user"]),
+                "activity": spark.read.schema(STORE_TABLES["activity"]).parquet(act_path),
+                "track_point": spark.read.schema(STORE_TABLES["track_point"]).parquet(pt_path),
+            }
         )
-        loader.publish(spark, store_dir, commit)
+        batches.log_batch(spark, store_dir, batch_id, attempt, {"activity": top["activity"], "track_point": top["track_point"]})
 
     builder = files.writeStream.foreachBatch(load_batch)
     return _run(builder, f"{store_dir}/_checkpoints/trajectory_load", available_now)
 
 
+def read_stream_store(spark: SparkSession, store_dir: str) -> Store:
+    """The store a streamed load has committed so far."""
+    return Store(
+        batches.read_batches(spark, f"{store_dir}/gps_user", STORE_TABLES["gps_user"]),
+        batches.read_batches(spark, f"{store_dir}/activity", STORE_TABLES["activity"], log_dir=store_dir),
+        batches.read_batches(spark, f"{store_dir}/track_point", STORE_TABLES["track_point"], log_dir=store_dir),
+    )
+
+
 def loaded_activities(spark: SparkSession, store_dir: str) -> DataFrame:
     """Activities appended by the stream so far, with file name and point count."""
-    commit = loader.latest_commit(spark, store_dir)
-    schema = "id bigint, user_id string, file_name string, transportation_mode string, " \
-        "start_date_time timestamp_ntz, end_date_time timestamp_ntz, n_points bigint"
-    if commit is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*commit.paths["activity"]).where(F.col("file_name").isNotNull())
+    return batches.read_batches(spark, f"{store_dir}/activity", LOADED_ACTIVITY, log_dir=store_dir)
 
 
 def stream_load_trajectory_files(
