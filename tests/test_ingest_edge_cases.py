@@ -12,7 +12,7 @@ from trailscope.operators import labels as lb
 from trailscope.schema import LABELED_ID_LINE, RAW_FILE, USER_DIR
 from trailscope.sources import raw
 
-PREAMBLE = ["Geolife trajectory", "WGS 84", "Altitude is in Feet", "Reserved 3", "0,2,255,My Track,0,0,2,8421504", "0"]
+PREAMBLE = ["Track export", "Datum WGS-84", "Altitude in feet", "Reserved", "0,2,255,Track,0,0,2,8421504", "0"]
 T0 = dt.datetime(2008, 10, 23, 23, 58, 0)
 
 

@@ -148,7 +148,7 @@ def test_rendered_tracks_load_back_exactly(spark, files, crlf, blank_every):
     newline = "\r\n" if crlf else "\n"
     rendered, expected = [], []
     for f, points in enumerate(files):
-        lines = ["Geolife trajectory", "WGS 84", "Altitude is in Feet", "Reserved 3", "0,2,255,My Track,0,0,2,8421504", "0"]
+        lines = ["Track export", "Datum WGS-84", "Altitude in feet", "Reserved", "0,2,255,Track,0,0,2,8421504", "0"]
         for seq, (lat, lon, alt, sec) in enumerate(points, start=1):
             t = t0 + dt.timedelta(seconds=sec)
             lines.append(f"{lat},{lon},0,{alt},40000.5,{t:%Y-%m-%d},{t:%H:%M:%S}")

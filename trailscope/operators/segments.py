@@ -25,21 +25,6 @@ from trailscope.functions.time import seconds_between
 # Points per id block of the successor search.
 BLOCK_SIZE = 4096
 
-SEGMENT_COLUMNS = [
-    "activity_id",
-    "point_id",
-    "next_point_id",
-    "date_time",
-    "next_date_time",
-    "distance_km",
-    "gap_seconds",
-]
-
-
-def by_activity() -> Window:
-    """Points of one activity in file order (for windows over bounded activities)."""
-    return Window.partitionBy("activity_id").orderBy("id")
-
 
 def successor_pairs(points: DataFrame, columns: list[str], block_size: int = BLOCK_SIZE) -> DataFrame:
     """Each point that has a successor, with the successor's id and ``columns``.
