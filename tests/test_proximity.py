@@ -86,3 +86,12 @@ def test_adjacent_rule_with_a_crowded_second(spark):
     # Every point after the first of its user follows another user's point, 0-1 s after its own last point.
     assert len(got) == 37
     assert {r.user_id for r in got} == {"000", "001", "002"}
+
+
+@pytest.mark.parametrize("cell_meters,bucket_seconds", [(50.0, 30), (100.0, 30), (500.0, 300)])
+def test_meetings_do_not_depend_on_grid_size(spark, cell_meters, bucket_seconds):
+    root = data_dir("sf0.01")
+    s = an._store(spark, root)
+    got = px.meetings(s.activity, s.track_point, cell_meters=cell_meters, bucket_seconds=bucket_seconds)
+    want = px.meetings(s.activity, s.track_point)
+    assert_same_rows(got, want.toPandas())

@@ -17,6 +17,7 @@ by a time bucket and a cubic cell over Earth-centred coordinates. The earlier
 point of a pair is copied to every cell its ``meters`` box touches and to every
 bucket its time window reaches; the later point stays in its own cell and
 bucket. The pair then meets on an equi-join key, where the exact test runs.
+Cells and buckets are larger than the limits, so most points need few copies.
 Each side is shuffled once by that key. A key holds the points of one cell
 and time bucket, so its size is bounded by how many users are in one place at
 one moment; Spark's adaptive skew handling splits a crowded key if one occurs.
@@ -144,16 +145,27 @@ def _cell_range(coord: Column, reach: float, edge: float) -> Column:
 
 
 def meetings(
-    activity: DataFrame, track_point: DataFrame, seconds: int = 30, meters: float = 50.0
+    activity: DataFrame,
+    track_point: DataFrame,
+    seconds: int = 30,
+    meters: float = 50.0,
+    cell_meters: float | None = None,
+    bucket_seconds: int | None = None,
 ) -> DataFrame:
     """Every meeting point pair once: earlier point (a) and later point (b).
 
     Columns: user_a, point_a, time_a, user_b, point_b, time_b, distance_m.
     Points with a null coordinate or time never meet.
+
+    Cells default to 4 x ``meters`` and buckets to 2 x ``seconds``: an earlier
+    point then lands in about 1.5 cells per axis and 1.5 buckets (about 5 keys)
+    instead of 16 with the tightest grid, while a key still holds only the
+    points of a small place and moment. Any sizes at or above ``meters`` and
+    ``seconds`` give the same pairs.
     """
     s = int(seconds)
-    edge = max(2.0 * float(meters), 1.0)
-    width = max(s, 1)
+    edge = max(float(cell_meters) if cell_meters else 4.0 * float(meters), float(meters), 1.0)
+    width = max(int(bucket_seconds) if bucket_seconds else 2 * s, s, 1)
     pts = located_points(activity, track_point).where(
         F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("date_time").isNotNull()
     )
