@@ -100,3 +100,10 @@ def test_dedupe_keeps_lowest_id_and_only_its_points(spark, scratch):
     published = loader.read_published(spark, f"{scratch}/store")
     orphans = published.track_point.join(kept.select(F.col("id").alias("activity_id")), "activity_id", "left_anti")
     assert orphans.count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_load_sizes_match_reference_sql(spark, scratch, scale):
+    root = data_dir(scale)
+    assert_same_rows(loads.load_dataset(spark, root, f"{scratch}/a"), duckdb_frame(root, loader.LOAD_DATASET_SQL))
+    assert_same_rows(loads.load_into_store(spark, root, f"{scratch}/b"), duckdb_frame(root, loader.LOAD_INTO_STORE_SQL))

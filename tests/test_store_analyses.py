@@ -12,6 +12,7 @@ from trailscope.operators import points as pts
 from trailscope.operators import quality as qa
 from trailscope.operators import segments as seg
 from trailscope.plans import analyses as an
+from trailscope.plans.named import run_named_analysis
 from trailscope.sources import store as st
 
 CASES = [
@@ -56,3 +57,13 @@ CASES = [
 def test_matches_reference_sql(spark, scale, job, sql):
     root = data_dir(scale)
     assert_same_rows(job(spark, root), duckdb_frame(root, sql), rel=1e-9, abs_tol=1e-7)
+
+
+def test_named_dispatch_equals_direct_call(spark):
+    root = data_dir("sf0.01")
+    assert_same_rows(run_named_analysis(spark, root, "top_users_by_activities", n=5),
+                     an.top_users_by_activities(spark, root, n=5).toPandas())
+    assert_same_rows(run_named_analysis(spark, root, "recording_gaps", minutes=10),
+                     an.recording_gaps(spark, root, minutes=10).toPandas())
+    with pytest.raises(ValueError):
+        run_named_analysis(spark, root, "no_such_analysis")

@@ -300,3 +300,23 @@ def larger_id(a: int | None, b: int | None) -> int | None:
 def store_paths(root: str) -> dict[str, list[str]]:
     """Paths of the three store tables kept as ``<root>/<table>.parquet``."""
     return {n: [table_path(root, n)] for n in TABLE_ORDER}
+
+
+# Reference queries (DuckDB) for the sizes a load returns, from the raw tables.
+LOAD_DATASET_SQL = f"""
+WITH {raw.TRAJECTORY_FILES_CTE},
+kept AS (SELECT * FROM traj WHERE len(data) BETWEEN 1 AND 2500 AND user_id IN (SELECT name FROM user_dir))
+SELECT 'gps_user' AS table_name, (SELECT count(DISTINCT name) FROM user_dir) AS n_rows
+UNION ALL SELECT 'activity', (SELECT count(*) FROM kept)
+UNION ALL SELECT 'track_point', (SELECT CAST(coalesce(sum(len(data)), 0) AS BIGINT) FROM kept)
+"""
+
+LOAD_INTO_STORE_SQL = f"""
+WITH new AS ({LOAD_DATASET_SQL}),
+stored AS (
+  SELECT 'gps_user' AS table_name, count(*) AS n_rows FROM gps_user
+  UNION ALL SELECT 'activity', count(*) FROM activity
+  UNION ALL SELECT 'track_point', count(*) FROM track_point)
+SELECT s.table_name, CAST(s.n_rows + n.n_rows AS BIGINT) AS n_rows
+FROM stored s JOIN new n ON n.table_name = s.table_name
+"""
