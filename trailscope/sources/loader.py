@@ -150,20 +150,26 @@ def check_before_publish(
 
 
 def check_tables(tables: dict[str, DataFrame]) -> tuple[dict[str, int], dict[str, int | None]]:
-    """Reject tables that break a key, reference or required-column rule; return sizes and largest ids."""
-    report = check_constraints(tables["gps_user"], tables["activity"], tables["track_point"]).collect()
-    broken = [(r.table_name, r.rule, r.violations) for r in report if r.rule in BLOCKING_RULES and r.violations]
-    if broken:
-        raise LoadError(f"load rejected, constraint violations: {broken}")
-    sizes = None
+    """Reject tables that break a key, reference or required-column rule; return sizes and largest ids.
+
+    The nine rule counts and the three sizes come back from one Spark job.
+    """
+    report = check_constraints(tables["gps_user"], tables["activity"], tables["track_point"]).select(
+        "table_name", "rule", "violations", F.lit(None).cast("long").alias("max_id")
+    )
     for n in TABLE_ORDER:
         top = F.max("id") if n != "gps_user" else F.lit(None).cast("long")
-        part = tables[n].agg(F.count(F.lit(1)).alias("n_rows"), top.alias("max_id")).select(
-            F.lit(n).alias("table_name"), "n_rows", "max_id"
+        report = report.unionByName(
+            tables[n].agg(F.count(F.lit(1)).alias("violations"), top.alias("max_id")).select(
+                F.lit(n).alias("table_name"), F.lit("n_rows").alias("rule"), "violations", "max_id"
+            )
         )
-        sizes = part if sizes is None else sizes.unionByName(part)
-    rows = sizes.collect()
-    return {r.table_name: int(r.n_rows) for r in rows}, {r.table_name: r.max_id for r in rows}
+    rows = report.collect()
+    broken = [(r.table_name, r.rule, r.violations) for r in rows if r.rule in BLOCKING_RULES and r.violations]
+    if broken:
+        raise LoadError(f"load rejected, constraint violations: {broken}")
+    sizes = [r for r in rows if r.rule == "n_rows"]
+    return {r.table_name: int(r.violations) for r in sizes}, {r.table_name: r.max_id for r in sizes}
 
 
 def _store_columns(df: DataFrame, name: str) -> DataFrame:

@@ -226,6 +226,8 @@ def user_file_keys(trajectory_file: DataFrame, user_dir: DataFrame) -> DataFrame
 
     Only the path column is read: the scan has the same splits and row order
     as the full scan, so the keys match. The semi-join runs on these slim rows.
+    This is why ``trajectory_file`` must be a table scan, possibly with narrow
+    steps (filters, projections) on top, but no shuffle before the keys.
     """
     paths = trajectory_file.select(
         file_key().alias("file_key"), F.regexp_extract("path", TRAJECTORY_PATH, 1).alias("user_id")
