@@ -170,33 +170,28 @@ def _store_columns(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in STORE_TABLES[name].fields])
 
 
-def build_tables(
-    tree: RawTree, max_points: int = raw.MAX_POINTS, activity_id_base=0, point_id_base=0
-) -> dict[str, DataFrame]:
-    """The three store tables of a raw tree, as DataFrames (nothing written)."""
-    users = raw.load_users(tree.user_dir, tree.labeled_id_line)
+def write_load(
+    spark: SparkSession, tree: RawTree, version_dir: str, max_points: int = raw.MAX_POINTS,
+    activity_id_base: int = 0, point_id_base: int = 0,
+) -> dict[str, list[str]]:
+    """Write the three tables of a raw tree into ``version_dir``; return their paths.
+
+    Points are parsed from the trajectory text and written first; activities
+    are then derived from the written points and a path-only file index, so
+    the text is parsed once.
+    """
     spread = raw.spread_for(tree.trajectory_file)
-    acts = raw.load_activities(
-        tree.user_dir, tree.trajectory_file, tree.label_file, max_points, activity_id_base, spread
-    )
-    pts = raw.load_track_points(
+    paths = {n: [f"{version_dir}/{n}"] for n in TABLE_ORDER}
+    points = raw.load_track_points(
         tree.user_dir, tree.trajectory_file, max_points, activity_id_base, point_id_base, spread
     )
-    return {
-        "gps_user": _store_columns(users, "gps_user"),
-        "activity": _store_columns(acts, "activity"),
-        "track_point": _store_columns(pts, "track_point"),
-    }
-
-
-def _write_version(spark: SparkSession, store_dir: str, tables: dict[str, DataFrame]) -> tuple[str, dict[str, list[str]]]:
-    version = uuid.uuid4().hex
-    paths = {}
-    for name in TABLE_ORDER:
-        path = f"{store_dir}/v-{version}/{name}"
-        write_table(tables[name], path)
-        paths[name] = [path]
-    return version, paths
+    write_table(_store_columns(points, "track_point"), paths["track_point"][0])
+    written = spark.read.schema(STORE_TABLES["track_point"]).parquet(*paths["track_point"])
+    files = raw.file_index(tree.trajectory_file, activity_id_base)
+    activities = raw.activities_from_points(written, files, tree.label_file)
+    write_table(_store_columns(activities, "activity"), paths["activity"][0])
+    write_table(_store_columns(raw.load_users(tree.user_dir, tree.labeled_id_line), "gps_user"), paths["gps_user"][0])
+    return paths
 
 
 def load_dataset(
@@ -215,7 +210,8 @@ def load_dataset(
     done = latest_commit(spark, store_dir, run_id)
     if done is not None:
         return commit_counts(spark, done)
-    version, paths = _write_version(spark, store_dir, build_tables(tree, max_points))
+    version = uuid.uuid4().hex
+    paths = write_load(spark, tree, f"{store_dir}/v-{version}", max_points)
     counts, top = check_before_publish(spark, paths)
     commit = Commit(run_id, version, paths, counts, top)
     publish(spark, store_dir, commit)
@@ -249,8 +245,8 @@ def load_into_store(
     top_point = store.track_point.agg(F.max("id")).collect()[0][0]
     a_base = (top_activity if top_activity is not None else 0) + 1
     p_base = (top_point if top_point is not None else 0) + 1
-    new = build_tables(tree, max_points, a_base, p_base)
-    version, new_paths = _write_version(spark, store_dir, new)
+    version = uuid.uuid4().hex
+    new_paths = write_load(spark, tree, f"{store_dir}/v-{version}", max_points, a_base, p_base)
     new_counts, new_top = check_before_publish(spark, new_paths)
     stored_counts = {n: store.table(n).count() for n in TABLE_ORDER}
     stored_top = {"gps_user": None, "activity": top_activity, "track_point": top_point}

@@ -355,6 +355,42 @@ def load_track_points(
     )
 
 
+def file_index(trajectory_file: DataFrame, activity_id_base: int | Column = 0) -> DataFrame:
+    """(activity_id, user_id, file_name) of every trajectory file, from a path-only scan."""
+    base = activity_id_base if isinstance(activity_id_base, Column) else F.lit(int(activity_id_base))
+    return trajectory_file.select(
+        (base + file_key()).alias("activity_id"),
+        F.regexp_extract("path", TRAJECTORY_PATH, 1).alias("user_id"),
+        F.regexp_extract("path", TRAJECTORY_PATH, 2).alias("file_name"),
+    )
+
+
+def activities_from_points(track_point: DataFrame, files: DataFrame, label_file: DataFrame) -> DataFrame:
+    """Activities of loaded track points: bounds and size per activity, owner and mode.
+
+    For a load that has written its points already: the bounds are the times
+    of the lowest and highest point id (first and last data rows), found by a
+    partial aggregate over three columns, so the trajectory text is parsed
+    only once per load. ``files`` is :func:`file_index` of the same scan.
+    """
+    bounds = track_point.groupBy("activity_id").agg(
+        F.count(F.lit(1)).alias("n_points"),
+        F.min_by("date_time", "id").alias("start_date_time"),
+        F.max_by("date_time", "id").alias("end_date_time"),
+    )
+    owned = bounds.join(files, "activity_id")
+    keys = ["user_id", "start_date_time", "end_date_time"]
+    return owned.join(parse_labels(label_file), keys, "left").select(
+        F.col("activity_id").alias("id"),
+        "user_id",
+        "file_name",
+        "transportation_mode",
+        "start_date_time",
+        "end_date_time",
+        "n_points",
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 # Outer white space of a plain string strip, as a DuckDB character list.
