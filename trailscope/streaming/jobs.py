@@ -65,8 +65,9 @@ def start_trajectory_load(
 ) -> StreamingQuery:
     """Append each micro-batch of (path, text) trajectory files to a streamed store.
 
-    The users are written once. Each batch writes its activities and points
-    into folders of its own, checks them against the users, and becomes
+    The users are written once. Each batch writes its points, then the
+    activities derived from them (the text is parsed once), into folders of
+    its own, checks them against the users, and becomes
     visible through one row of the store's batch log, which also records the
     batch's largest ids so the next batch places its ids above them. A
     replayed batch finds its log row and is skipped.
@@ -83,14 +84,14 @@ def start_trajectory_load(
             return
         a_base = (batches.largest_figure(spark, store_dir, "activity") or 0) + 1
         p_base = (batches.largest_figure(spark, store_dir, "track_point") or 0) + 1
-        spread = raw.spread_for(batch)
-        acts = raw.load_activities(user_dir, batch, label_file, max_points, a_base, spread)
-        pts = raw.load_track_points(user_dir, batch, max_points, a_base, p_base, spread)
+        pts = raw.load_track_points(user_dir, batch, max_points, a_base, p_base, raw.spread_for(batch))
         attempt = batches.new_attempt()
         act_path = batches.batch_path(f"{store_dir}/activity", batch_id, attempt)
         pt_path = batches.batch_path(f"{store_dir}/track_point", batch_id, attempt)
-        loader.write_table(acts.select(*LOAD_ACTIVITY_COLUMNS), act_path)
         loader.write_table(pts.select(*[f.name for f in TRACK_POINT.fields]), pt_path)
+        written = spark.read.schema(TRACK_POINT).parquet(pt_path)
+        acts = raw.activities_from_points(written, raw.file_index(batch, a_base), label_file)
+        loader.write_table(acts.select(*LOAD_ACTIVITY_COLUMNS), act_path)
         _, top = loader.check_tables(
             {
                 "gps_user": batches.read_batches(spark, users_dir, STORE_TABLES["gps_user"]),
