@@ -7,10 +7,14 @@ The raw tree is a folder per user under ``Data/``. A user folder may hold a
 ``user_dir(name)``, ``labeled_id_line(line_no, text)`` and whole files as
 ``label_file(path, text)`` and ``trajectory_file(path, text)``.
 
-Each trajectory file is parsed inside its own row: split into lines, drop the
-preamble and blank lines, validate and take the first and last rows with array
-functions. No shuffle is needed to find an activity's bounds or size, and the
-point rows are produced by one ``posexplode`` that keeps file order as ``seq``.
+Each trajectory file is split into its data rows inside its own row (array
+functions: split, drop the preamble, drop blank lines); the point cap is
+applied inside the ``posexplode`` that turns data rows into point rows and
+keeps file order as ``seq``. Rows are validated and parsed by code-generated
+expressions. An activity's bounds and size come from its first and last data
+rows and a hash aggregate over its point rows, which all sit in one task, so
+only one row per file leaves the task. A writing load derives activities from
+its written points instead, so the text is parsed once.
 
 Ids. A file's key comes from its position in the scan of ``trajectory_file``
 (``monotonically_increasing_id`` packed to partition x 2^24 + row), assigned
