@@ -1,11 +1,12 @@
 """Distance, speed, climb and recording-gap analyses over track segments.
 
-Plan shape shared by these jobs: points are shuffled once by ``activity_id``
-for the successor window; the segments are then aggregated per activity (or
-per activity and day) on that same partitioning, without another shuffle; only
-these per-activity rows are joined to the activity table for ``user_id`` and
-mode, and the final grouping runs over them. Where only labelled activities
-matter, a semi-join drops the other points before the window sorts them.
+Plan shape shared by these jobs: points are shuffled once by (activity, id
+block) for the successor search (:mod:`trailscope.operators.segments`); the
+segments are aggregated per activity (or per activity and day) with a partial
+aggregate, so only one row per activity and task moves on; those rows are
+joined to the activity table for ``user_id`` and mode, and the final grouping
+runs over them. Where only labelled activities matter, a semi-join drops the
+other points before the successor search sorts them.
 """
 
 from __future__ import annotations
