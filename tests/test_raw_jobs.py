@@ -57,3 +57,12 @@ def test_point_ids_link_to_activities_and_follow_file_order(spark):
     bad = per_file.where((F.col("hi") - F.col("lo") + 1 != F.col("n")) | (F.col("s0") != 1) | (F.col("s1") != F.col("n")))
     assert bad.count() == 0
     assert pts.select("id").distinct().count() == pts.count()
+
+
+@pytest.mark.parametrize("cap", [10, 100])
+def test_point_cap_is_a_parameter(spark, cap):
+    root = data_dir("sf0.01")
+    skipped_sql = raw.SKIPPED_TRAJECTORY_FILES_SQL.replace("2500", str(cap))
+    assert_same_rows(rj.skipped_trajectory_files(spark, root, max_points=cap), duckdb_frame(root, skipped_sql))
+    acts_sql = raw.LOAD_ACTIVITIES_WITHOUT_ID_SQL.replace("2500", str(cap))
+    assert_same_rows(rj.load_activities(spark, root, max_points=cap).drop("id"), duckdb_frame(root, acts_sql))
