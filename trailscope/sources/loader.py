@@ -21,6 +21,7 @@ import datetime as _dt
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,7 +84,7 @@ def _read_commits(spark: SparkSession, store_dir: str) -> DataFrame | None:
     path = f"{store_dir}/{COMMITS}"
     try:
         return spark.read.schema(COMMIT_SCHEMA).parquet(path)
-    except Exception as err:  # a store without commits yet
+    except AnalysisException as err:  # a store without commits yet
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
         raise

@@ -20,6 +20,7 @@ users are the folders that hold at least one file.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ def _whole_files(spark: SparkSession, pattern: str) -> DataFrame:
     """(path, text) rows of every file matching ``pattern``; empty when none match."""
     try:
         df = spark.read.text(pattern, wholetext=True)
-    except Exception as err:  # no file matches the pattern
+    except AnalysisException as err:  # no file matches the pattern
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], RAW_FILE)
         raise
@@ -50,7 +51,7 @@ def read_tree(spark: SparkSession, dataset_dir: str, user_names: DataFrame | Non
         id_lines = spark.read.text(f"{root}/labeled_ids.txt").select(
             F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("text")
         )
-    except Exception as err:  # no labelled-id list
+    except AnalysisException as err:  # no labelled-id list
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             id_lines = spark.createDataFrame([], LABELED_ID_LINE)
         else:

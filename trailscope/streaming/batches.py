@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,7 +40,7 @@ def read_log(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """The batch log of a sink, or ``None`` before its first batch."""
     try:
         return spark.read.schema(LOG_SCHEMA).parquet(f"{out_dir}/{LOG}")
-    except Exception as err:  # no batch logged yet
+    except AnalysisException as err:  # no batch logged yet
         if _missing(err):
             return None
         raise
@@ -106,7 +107,7 @@ def read_batches(
         return empty
     try:
         data = spark.read.schema(empty.schema).option("basePath", f"{out_dir}/{DATA}").parquet(f"{out_dir}/{DATA}")
-    except Exception as err:  # logged batches exist only after their data
+    except AnalysisException as err:  # logged batches exist only after their data
         if _missing(err):
             return empty
         raise
