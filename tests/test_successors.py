@@ -22,11 +22,11 @@ def _plain(points, columns):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("block_size", [1, 3, 64])
-def test_stitched_successors_equal_plain_window(spark, scale, block_size):
+@pytest.mark.parametrize("block_size,levels", [(1, 2), (3, 2), (64, 2), (2, 3), (4, 4), (4096, 3)])
+def test_stitched_successors_equal_plain_window(spark, scale, block_size, levels):
     pts = read_store(spark, data_dir(scale)).track_point
     cols = ["date_time", "lat", "altitude"]
-    got = successor_pairs(pts, cols, block_size).select("activity_id", "id", *cols, "next_id", *[f"next_{c}" for c in cols])
+    got = successor_pairs(pts, cols, block_size, levels).select("activity_id", "id", *cols, "next_id", *[f"next_{c}" for c in cols])
     assert_same_rows(got, _plain(pts, cols).toPandas())
 
 
@@ -34,6 +34,6 @@ def test_sparse_ids_skip_empty_blocks(spark):
     # Ids with wide holes: successors jump over many empty blocks.
     rows = [(i, 7 if i % 2 else 8, float(i), 0.0, 0, 0.0, None) for i in (1, 2, 50, 51, 900, 12000, 12001, 40000)]
     pts = spark.createDataFrame(rows, "id bigint, activity_id bigint, lat double, lon double, altitude int, date_days double, date_time timestamp_ntz")
-    got = successor_pairs(pts, ["lat"], block_size=4)
+    got = successor_pairs(pts, ["lat"], block_size=4, levels=3)
     assert_same_rows(got.select("activity_id", "id", "lat", "next_id", "next_lat"), _plain(pts, ["lat"]).toPandas())
     assert track_segments(pts, block_size=4).count() == 6

@@ -8,10 +8,10 @@ single task, and adaptive execution cannot split a window partition. So ids
 are cut into blocks of ``block_size``: ``lead`` runs per (activity, block), and
 the last point of each block takes the first point of the activity's next
 non-empty block. Those block heads are one row per block (a partial
-aggregate), their order per activity is a window over block rows only, and
-the stitching join brings one row per block to the points. Every window
-partition then holds at most one block of points, whatever the size of an
-activity.
+aggregate); the next non-empty block is found by the same search over the
+head rows (blocks of blocks), and the stitching join brings one row per block
+to the points. Every window partition then holds at most one block of rows,
+whatever the size of an activity.
 """
 
 from __future__ import annotations
@@ -26,21 +26,36 @@ from trailscope.functions.time import seconds_between
 BLOCK_SIZE = 4096
 
 
-def successor_pairs(points: DataFrame, columns: list[str], block_size: int = BLOCK_SIZE) -> DataFrame:
+def successor_pairs(
+    points: DataFrame, columns: list[str], block_size: int = BLOCK_SIZE, levels: int = 3
+) -> DataFrame:
     """Each point that has a successor, with the successor's id and ``columns``.
 
     Output: activity_id, id, next_id, and for each column ``c`` both ``c`` and
     ``next_c``. Points with a null ``activity_id`` or ``id`` are ignored.
 
     Plan: one shuffle of the points by (activity, block); the window sorts it
-    once; the block heads are a hash aggregate over the same shuffle output;
-    a window over the head rows finds each block's next non-empty block; a
-    left join on (activity, block), which keeps the window's partitioning,
-    gives each block's last point its successor.
+    once; the block heads are a hash aggregate over the same points; the next
+    non-empty block of each block is found by the same search one level up,
+    over the head rows (blocks of blocks); a left join on (activity, block)
+    gives each block's last point its successor. With ``levels`` levels the
+    last window holds at most points / block_size^(levels - 1) rows of one
+    activity.
     """
     pts = points.where(F.col("activity_id").isNotNull() & F.col("id").isNotNull()).select(
-        "activity_id", "id", *columns, F.floor(F.col("id") / F.lit(block_size)).alias("block")
+        "activity_id", "id", *columns
     )
+    if levels <= 1:
+        w = Window.partitionBy("activity_id").orderBy("id")
+        return pts.select(
+            "activity_id",
+            "id",
+            *columns,
+            F.lead("id").over(w).alias("next_id"),
+            *[F.lead(c).over(w).alias(f"next_{c}") for c in columns],
+        ).where(F.col("next_id").isNotNull())
+
+    pts = pts.withColumn("block", F.floor(F.col("id") / F.lit(block_size)))
     w = Window.partitionBy("activity_id", "block").orderBy("id")
     with_next = pts.select(
         "activity_id",
@@ -53,13 +68,21 @@ def successor_pairs(points: DataFrame, columns: list[str], block_size: int = BLO
     heads = pts.groupBy("activity_id", "block").agg(
         F.min("id").alias("head_id"), *[F.min_by(c, "id").alias(f"head_{c}") for c in columns]
     )
-    following = Window.partitionBy("activity_id").orderBy("block")
-    next_head = heads.select(
-        "activity_id",
-        "block",
-        F.lead("head_id").over(following).alias("head_id"),
-        *[F.lead(f"head_{c}").over(following).alias(f"head_{c}") for c in columns],
-    ).where(F.col("head_id").isNotNull())
+    # Blocks are the points of the level above: their id is the block number and
+    # their values (under neutral names) are the head's id and columns.
+    head_cols = ["head_id", *[f"head_{c}" for c in columns]]
+    values = [f"v{i}" for i in range(len(head_cols))]
+    upper = successor_pairs(
+        heads.select(
+            "activity_id", F.col("block").alias("id"), *[F.col(h).alias(v) for h, v in zip(head_cols, values)]
+        ),
+        values,
+        block_size,
+        levels - 1,
+    )
+    next_head = upper.select(
+        "activity_id", F.col("id").alias("block"), *[F.col(f"next_{v}").alias(h) for h, v in zip(head_cols, values)]
+    )
     joined = with_next.join(next_head, ["activity_id", "block"], "left")
     in_block = F.col("in_block_next_id").isNotNull()
     return joined.select(
