@@ -59,12 +59,13 @@ def is_logged(spark: SparkSession, out_dir: str, batch_id: int) -> bool:
     return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
 
-def largest_figure(spark: SparkSession, out_dir: str, name: str) -> int | None:
-    """The largest value of one logged figure over all batches (one row reaches the driver)."""
+def largest_figures(spark: SparkSession, out_dir: str, names: list[str]) -> dict[str, int | None]:
+    """The largest value of each named figure over all logged batches (one row reaches the driver)."""
     log = read_log(spark, out_dir)
     if log is None:
-        return None
-    return log.agg(F.max(F.col("figures")[name])).first()[0]
+        return {n: None for n in names}
+    row = log.agg(*[F.max(F.col("figures")[n]).alias(n) for n in names]).first()
+    return {n: row[n] for n in names}
 
 
 def new_attempt() -> str:

@@ -82,8 +82,9 @@ def start_trajectory_load(
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         if batches.is_logged(spark, store_dir, batch_id):
             return
-        a_base = (batches.largest_figure(spark, store_dir, "activity") or 0) + 1
-        p_base = (batches.largest_figure(spark, store_dir, "track_point") or 0) + 1
+        largest = batches.largest_figures(spark, store_dir, ["activity", "track_point"])
+        a_base = (largest["activity"] or 0) + 1
+        p_base = (largest["track_point"] or 0) + 1
         pts = raw.load_track_points(user_dir, batch, max_points, a_base, p_base, raw.spread_for(batch))
         attempt = batches.new_attempt()
         act_path = batches.batch_path(f"{store_dir}/activity", batch_id, attempt)
