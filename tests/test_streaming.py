@@ -42,25 +42,25 @@ def _link_static(src_root: str, dst_root: str, names: list[str]) -> None:
         os.symlink(os.path.join(src_root, f"{n}.parquet"), os.path.join(dst_root, f"{n}.parquet"))
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_stream_gap_counts_equal_batch(spark, scratch, scale):
+@pytest.mark.parametrize("scale,block_size", [("sf0.01", 4096), ("odd", 4096), ("sf0.01", 8)])
+def test_stream_gap_counts_equal_batch(spark, scratch, scale, block_size):
     src = data_dir(scale)
     root = os.path.join(scratch, "in")
     os.makedirs(root)
     _split_copy(src, root, "track_point", parts=5)
     _link_static(src, root, ["activity"])
-    got = sj.stream_invalid_activities_per_user(spark, root, out_dir=os.path.join(scratch, "out"))
+    got = sj.stream_invalid_activities_per_user(spark, root, out_dir=os.path.join(scratch, "out"), block_size=block_size)
     assert_same_rows(got, an.invalid_activities_per_user(spark, src).toPandas())
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_stream_daily_distance_equals_batch(spark, scratch, scale):
+@pytest.mark.parametrize("scale,block_size", [("sf0.01", 4096), ("odd", 4096), ("sf0.01", 8)])
+def test_stream_daily_distance_equals_batch(spark, scratch, scale, block_size):
     src = data_dir(scale)
     root = os.path.join(scratch, "in")
     os.makedirs(root)
     _split_copy(src, root, "track_point", parts=4)
     _link_static(src, root, ["activity"])
-    got = sj.stream_daily_distance_by_user_mode(spark, root, out_dir=os.path.join(scratch, "out"))
+    got = sj.stream_daily_distance_by_user_mode(spark, root, out_dir=os.path.join(scratch, "out"), block_size=block_size)
     assert_same_rows(got, an.daily_distance_by_user_mode(spark, src).toPandas(), rel=1e-9, abs_tol=1e-9)
 
 

@@ -14,10 +14,11 @@ The ``(spark, root)`` functions read the tables under ``root`` as streams
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trailscope.functions.geo import haversine_km
 from trailscope.functions.time import seconds_between
 from trailscope.operators.movement import long_gap_seconds
 from trailscope.schema import RAW_FILE, STORE_TABLES, TRACK_POINT
@@ -143,18 +144,23 @@ def stream_load_trajectory_files(
 # ---------------------------------------------------------------- gap counts
 
 
+def _block(block_size: int) -> F.Column:
+    return F.floor(F.col("id") / F.lit(int(block_size))).alias("block")
+
+
 def start_gap_counts(points: DataFrame, activity: DataFrame, out_dir: str, minutes: int = 5,
-                     available_now: bool = True) -> StreamingQuery:
-    """Keep each activity's long-gap count current while its points stream in."""
+                     available_now: bool = True, block_size: int = state.BLOCK_SIZE) -> StreamingQuery:
+    """Keep each (activity, id block)'s long-gap count and edges current while points stream in."""
     owners = activity.select(F.col("id").alias("activity_id"), "user_id")
-    keyed = points.join(owners, "activity_id").select("activity_id", "user_id", F.col("id").alias("ids"),
-                                                      _wall_seconds("date_time").alias("ts"))
+    keyed = points.join(owners, "activity_id").select(
+        "activity_id", _block(block_size), "user_id", F.col("id").alias("ids"), _wall_seconds("date_time").alias("ts")
+    )
     threshold = long_gap_seconds(minutes)
 
     def update(key, pdfs, st):
         return state.long_gaps(key, pdfs, st, threshold)
 
-    counted = keyed.groupBy("activity_id").applyInPandasWithState(
+    counted = keyed.groupBy("activity_id", "block").applyInPandasWithState(
         update, state.GAP_OUTPUT, state.GAP_STATE, "update", "NoTimeout"
     )
     builder = counted.writeStream.outputMode("update").foreachBatch(
@@ -163,21 +169,35 @@ def start_gap_counts(points: DataFrame, activity: DataFrame, out_dir: str, minut
     return _run(builder, f"{out_dir}/_checkpoints/gaps", available_now)
 
 
-def current_invalid_activities_per_user(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per user, activities whose latest state has a long gap."""
+def _latest(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """The highest-version row of each key."""
+    picked = F.max_by(F.struct(*values), "version").alias("v")
+    return rows.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def current_invalid_activities_per_user(spark: SparkSession, out_dir: str, minutes: int = 5) -> DataFrame:
+    """Per user, activities whose latest state has a long gap, inside a block or across block edges."""
     rows = batches.read_batches(spark, out_dir + "/gaps", state.GAP_OUTPUT)
-    latest = rows.groupBy("activity_id").agg(
-        F.max_by("n_long_gaps", "version").alias("n"), F.max_by("user_id", "version").alias("user_id")
+    blocks = _latest(rows, ["activity_id", "block"], ["user_id", "n_long_gaps", "head_ts", "tail_ts"])
+    following = Window.partitionBy("activity_id").orderBy("block")
+    edge_gap = F.lead("head_ts").over(following) - F.col("tail_ts")
+    per_block = blocks.select(
+        "activity_id",
+        "user_id",
+        (F.col("n_long_gaps") + F.when(edge_gap >= long_gap_seconds(minutes), 1).otherwise(0)).alias("n"),
     )
     return (
-        latest.where(F.col("n") > 0)
+        per_block.groupBy("activity_id", "user_id")
+        .agg(F.sum("n").alias("n"))
+        .where(F.col("n") > 0)
         .groupBy("user_id")
         .agg(F.count_distinct("activity_id").alias("invalid_activities"))
     )
 
 
 def stream_invalid_activities_per_user(
-    spark: SparkSession, root: str, out_dir: str | None = None, minutes: int = 5, max_files_per_trigger: int = 1
+    spark: SparkSession, root: str, out_dir: str | None = None, minutes: int = 5, max_files_per_trigger: int = 1,
+    block_size: int = state.BLOCK_SIZE,
 ) -> DataFrame:
     """Stream the track points under ``root``; return per-user invalid-activity counts."""
     target = out_dir or loader.new_store_dir(spark, "trailscope-stream-gaps")
@@ -186,21 +206,21 @@ def stream_invalid_activities_per_user(
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(stream_source(root, "track_point"))
     )
-    start_gap_counts(pts, read_table(spark, root, "activity"), target, minutes).awaitTermination()
-    return current_invalid_activities_per_user(spark, target)
+    start_gap_counts(pts, read_table(spark, root, "activity"), target, minutes, block_size=block_size).awaitTermination()
+    return current_invalid_activities_per_user(spark, target, minutes)
 
 
 # ---------------------------------------------------------------- daily distance
 
 
 def start_daily_distance(points: DataFrame, activity: DataFrame, out_dir: str,
-                         available_now: bool = True) -> StreamingQuery:
-    """Keep each labelled activity's kilometres per day current while its points stream in."""
+                         available_now: bool = True, block_size: int = state.BLOCK_SIZE) -> StreamingQuery:
+    """Keep each labelled (activity, id block)'s kilometres per day and edges current while points stream in."""
     labelled = activity.where(F.col("transportation_mode").isNotNull()).select(F.col("id").alias("activity_id"))
     keyed = points.join(labelled, "activity_id").select(
-        "activity_id", F.col("id").alias("ids"), _wall_seconds("date_time").alias("ts"), "lat", "lon"
+        "activity_id", _block(block_size), F.col("id").alias("ids"), _wall_seconds("date_time").alias("ts"), "lat", "lon"
     )
-    per_day = keyed.groupBy("activity_id").applyInPandasWithState(
+    per_day = keyed.groupBy("activity_id", "block").applyInPandasWithState(
         state.daily_distance, state.DIST_OUTPUT, state.DIST_STATE, "update", "NoTimeout"
     )
     builder = per_day.writeStream.outputMode("update").foreachBatch(
@@ -210,22 +230,37 @@ def start_daily_distance(points: DataFrame, activity: DataFrame, out_dir: str,
 
 
 def current_daily_distance(spark: SparkSession, out_dir: str, activity: DataFrame) -> DataFrame:
-    """Kilometres per (user, mode, day) from the latest state of each activity and day."""
+    """Kilometres per (user, mode, day) from the latest state of each block, edges included."""
     rows = batches.read_batches(spark, out_dir + "/daily", state.DIST_OUTPUT)
-    latest = rows.groupBy("activity_id", "travel_day").agg(
-        F.max_by("km", "version").alias("km"), F.max_by("n_segments", "version").alias("n")
-    ).where(F.col("n") > 0)
+    inner = _latest(
+        rows.where(F.col("kind") == "day"), ["activity_id", "block", "travel_day"], ["km", "n_segments"]
+    ).select("activity_id", "travel_day", "km", "n_segments")
+    edge_cols = ["head_ts", "head_lat", "head_lon", "tail_ts", "tail_lat", "tail_lon"]
+    edges = _latest(rows.where(F.col("kind") == "edge"), ["activity_id", "block"], edge_cols)
+    following = Window.partitionBy("activity_id").orderBy("block")
+    crossing = edges.select(
+        "activity_id",
+        F.floor(F.col("tail_ts") / F.lit(86400)).alias("travel_day"),
+        haversine_km(
+            "tail_lat", "tail_lon", F.lead("head_lat").over(following), F.lead("head_lon").over(following)
+        ).alias("km"),
+        F.lead("head_ts").over(following).isNotNull().alias("has_next"),
+    ).where("has_next").select("activity_id", "travel_day", "km", F.lit(1).cast("long").alias("n_segments"))
     owners = activity.select(F.col("id").alias("activity_id"), "user_id", "transportation_mode")
     day = F.date_add(F.lit("1970-01-01").cast("date"), F.col("travel_day").cast("int"))
     return (
-        latest.join(owners, "activity_id")
+        inner.unionByName(crossing)
+        .join(owners, "activity_id")
         .groupBy("user_id", "transportation_mode", day.alias("travel_date"))
-        .agg(F.sum("km").alias("total_km"))
+        .agg(F.sum("km").alias("total_km"), F.sum("n_segments").alias("n"))
+        .where(F.col("n") > 0)
+        .drop("n")
     )
 
 
 def stream_daily_distance_by_user_mode(
-    spark: SparkSession, root: str, out_dir: str | None = None, max_files_per_trigger: int = 1
+    spark: SparkSession, root: str, out_dir: str | None = None, max_files_per_trigger: int = 1,
+    block_size: int = state.BLOCK_SIZE,
 ) -> DataFrame:
     """Stream the track points under ``root``; return kilometres per user, mode and day."""
     target = out_dir or loader.new_store_dir(spark, "trailscope-stream-daily")
@@ -235,5 +270,5 @@ def stream_daily_distance_by_user_mode(
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(stream_source(root, "track_point"))
     )
-    start_daily_distance(pts, activity, target).awaitTermination()
+    start_daily_distance(pts, activity, target, block_size=block_size).awaitTermination()
     return current_daily_distance(spark, target, activity)

@@ -1,12 +1,15 @@
-"""Per-activity state for streamed track points.
+"""State for streamed track points, kept per (activity, id block).
 
 Points may arrive in any order, but a point's successor is the next larger id
-of its activity, so an arriving point can split an earlier segment. The state
-of an activity therefore keeps its points (id, time and, for distances,
-coordinates); each update re-derives the activity's segments and emits the
-activity's current figures with a version (its number of points seen). A
-reader keeps the highest version per key. State lives in Spark's state store
-and checkpoint, so a restart neither loses nor repeats points.
+of its activity, so an arriving point can split an earlier segment. State is
+keyed by activity and id block (``floor(id / block_size)``), so one state
+holds at most a block of points whatever the size of an activity. Each update
+re-derives the block's inner segments and emits the block's current figures
+together with its head (first point) and tail (last point), with a version
+(its number of points seen). A reader keeps the highest version per key and
+joins each block's tail to the head of the activity's next non-empty block,
+which gives the segments across block edges. State lives in Spark's state
+store and checkpoint, so a restart neither loses nor repeats points.
 
 These are small NumPy helpers run by ``applyInPandasWithState``; Spark does
 the grouping, shuffling and checkpointing.
@@ -21,11 +24,21 @@ import pandas as pd
 
 from trailscope.functions.geo import SPHERE_RADIUS_KM
 
+# Points per id block of the streamed state.
+BLOCK_SIZE = 4096
+
 GAP_STATE = "ids array<bigint>, ts array<bigint>, user_id string"
-GAP_OUTPUT = "activity_id bigint, user_id string, n_long_gaps bigint, version bigint"
+GAP_OUTPUT = (
+    "activity_id bigint, block bigint, user_id string, n_long_gaps bigint, "
+    "head_ts bigint, tail_ts bigint, version bigint"
+)
 
 DIST_STATE = "ids array<bigint>, ts array<bigint>, lat array<double>, lon array<double>"
-DIST_OUTPUT = "activity_id bigint, travel_day bigint, km double, n_segments bigint, version bigint"
+DIST_OUTPUT = (
+    "activity_id bigint, block bigint, kind string, travel_day bigint, km double, n_segments bigint, "
+    "head_ts bigint, head_lat double, head_lon double, tail_ts bigint, tail_lat double, tail_lon double, "
+    "version bigint"
+)
 
 
 def _merged(state, batches: Iterator[pd.DataFrame], columns: list[str]) -> dict[str, np.ndarray]:
@@ -44,7 +57,7 @@ def _merged(state, batches: Iterator[pd.DataFrame], columns: list[str]) -> dict[
 
 
 def long_gaps(key, batches: Iterator[pd.DataFrame], state, long_gap_seconds: int) -> Iterator[pd.DataFrame]:
-    """Count an activity's long gaps between id-consecutive points."""
+    """Long gaps inside one block, with the block's first and last times."""
     batches = list(batches)
     user = batches[0]["user_id"].iloc[0] if batches else None
     if state.exists and user is None:
@@ -55,8 +68,11 @@ def long_gaps(key, batches: Iterator[pd.DataFrame], state, long_gap_seconds: int
     yield pd.DataFrame(
         {
             "activity_id": [int(key[0])],
+            "block": [int(key[1])],
             "user_id": [user],
             "n_long_gaps": [int((gaps >= long_gap_seconds).sum())],
+            "head_ts": [int(pts["ts"][0])],
+            "tail_ts": [int(pts["ts"][-1])],
             "version": [len(pts["ids"])],
         }
     )
@@ -72,21 +88,25 @@ def haversine_np(lat1, lon1, lat2, lon2, radius_km: float = SPHERE_RADIUS_KM) ->
 
 
 def daily_distance(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Kilometres of an activity per day of each segment's first point."""
+    """Kilometres inside one block per day of each segment's first point, plus the block's edges."""
     pts = _merged(state, batches, ["ids", "ts", "lat", "lon"])
     state.update((pts["ids"].tolist(), pts["ts"].tolist(), pts["lat"].tolist(), pts["lon"].tolist()))
-    if len(pts["ids"]) < 2:
-        return
-    km = haversine_np(pts["lat"][:-1], pts["lon"][:-1], pts["lat"][1:], pts["lon"][1:])
-    day = np.floor_divide(pts["ts"][:-1], 86400)
-    seg = pd.DataFrame({"day": day, "km": km})
-    per_day = seg.groupby("day").agg(km=("km", lambda s: s.sum(min_count=1)), n=("km", "size")).reset_index()
-    yield pd.DataFrame(
-        {
-            "activity_id": np.full(len(per_day), int(key[0]), dtype=np.int64),
-            "travel_day": per_day["day"].astype(np.int64),
-            "km": per_day["km"].astype(float),
-            "n_segments": per_day["n"].astype(np.int64),
-            "version": np.full(len(per_day), len(pts["ids"]), dtype=np.int64),
-        }
-    )
+    version = len(pts["ids"])
+    edge = {
+        "head_ts": int(pts["ts"][0]), "head_lat": pts["lat"][0], "head_lon": pts["lon"][0],
+        "tail_ts": int(pts["ts"][-1]), "tail_lat": pts["lat"][-1], "tail_lon": pts["lon"][-1],
+    }
+    rows = [{"kind": "edge", "travel_day": None, "km": None, "n_segments": 0, **edge}]
+    if version >= 2:
+        km = haversine_np(pts["lat"][:-1], pts["lon"][:-1], pts["lat"][1:], pts["lon"][1:])
+        day = np.floor_divide(pts["ts"][:-1], 86400)
+        seg = pd.DataFrame({"day": day, "km": km})
+        per_day = seg.groupby("day").agg(km=("km", lambda s: s.sum(min_count=1)), n=("km", "size")).reset_index()
+        for d, k, n in per_day.itertuples(index=False):
+            rows.append({"kind": "day", "travel_day": int(d), "km": None if np.isnan(k) else float(k),
+                         "n_segments": int(n), **edge})
+    out = pd.DataFrame(rows)
+    out.insert(0, "block", int(key[1]))
+    out.insert(0, "activity_id", int(key[0]))
+    out["version"] = version
+    yield out
