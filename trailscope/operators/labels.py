@@ -49,10 +49,9 @@ def unmatched_labels(
     label_file: DataFrame,
     trajectory_file: DataFrame,
     max_points: int = raw.MAX_POINTS,
-    spread: int | None = None,
 ) -> DataFrame:
     """Labels (after last-line-wins) that give no loaded activity its mode."""
-    spans = raw.activity_bounds(raw.kept_file_lines(trajectory_file, user_dir, max_points, spread)).select(*SPAN)
+    spans = raw.activity_bounds(trajectory_file, user_dir, max_points).select(*SPAN)
     return raw.parse_labels(label_file).join(spans, SPAN, "left_anti")
 
 
@@ -62,7 +61,6 @@ def label_coverage_per_user(
     label_file: DataFrame,
     trajectory_file: DataFrame,
     max_points: int = raw.MAX_POINTS,
-    spread: int | None = None,
 ) -> DataFrame:
     """Per loaded user: activities, labelled activities, labels and unused labels.
 
@@ -70,7 +68,7 @@ def label_coverage_per_user(
     modes and the unused labels from an anti-join on their spans.
     """
     users = raw.load_users(user_dir, labeled_id_line).withColumnRenamed("id", "user_id")
-    activities = raw.load_activities(user_dir, trajectory_file, label_file, max_points, 0, spread)
+    activities = raw.load_activities(user_dir, trajectory_file, label_file, max_points)
     acts = activities.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_activities"),
         F.count("transportation_mode").alias("n_labelled"),

@@ -25,19 +25,19 @@ def parse_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def skipped_trajectory_files(spark: SparkSession, root: str, max_points: int = raw.MAX_POINTS) -> DataFrame:
     files = read_raw_tree(spark, root).trajectory_file
-    return raw.skipped_trajectory_files(files, max_points, raw.spread_for(files))
+    return raw.skipped_trajectory_files(files, max_points)
 
 
 def load_activities(spark: SparkSession, root: str, max_points: int = raw.MAX_POINTS) -> DataFrame:
     t = read_raw_tree(spark, root)
     return raw.load_activities(
-        t.user_dir, t.trajectory_file, t.label_file, max_points, spread=raw.spread_for(t.trajectory_file)
+        t.user_dir, t.trajectory_file, t.label_file, max_points
     )
 
 
 def load_track_points(spark: SparkSession, root: str, max_points: int = raw.MAX_POINTS) -> DataFrame:
     t = read_raw_tree(spark, root)
-    return raw.load_track_points(t.user_dir, t.trajectory_file, max_points, spread=raw.spread_for(t.trajectory_file))
+    return raw.load_track_points(t.user_dir, t.trajectory_file, max_points)
 
 
 def conflicting_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -51,11 +51,11 @@ def label_flag_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 def unmatched_labels(spark: SparkSession, root: str, max_points: int = raw.MAX_POINTS) -> DataFrame:
     t = read_raw_tree(spark, root)
-    return lb.unmatched_labels(t.user_dir, t.label_file, t.trajectory_file, max_points, raw.spread_for(t.trajectory_file))
+    return lb.unmatched_labels(t.user_dir, t.label_file, t.trajectory_file, max_points)
 
 
 def label_coverage_per_user(spark: SparkSession, root: str, max_points: int = raw.MAX_POINTS) -> DataFrame:
     t = read_raw_tree(spark, root)
     return lb.label_coverage_per_user(
-        t.user_dir, t.labeled_id_line, t.label_file, t.trajectory_file, max_points, raw.spread_for(t.trajectory_file)
+        t.user_dir, t.labeled_id_line, t.label_file, t.trajectory_file, max_points
     )

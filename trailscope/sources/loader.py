@@ -181,11 +181,8 @@ def write_load(
     are then derived from the written points and a path-only file index, so
     the text is parsed once.
     """
-    spread = raw.spread_for(tree.trajectory_file)
     paths = {n: [f"{version_dir}/{n}"] for n in TABLE_ORDER}
-    points = raw.load_track_points(
-        tree.user_dir, tree.trajectory_file, max_points, activity_id_base, point_id_base, spread
-    )
+    points = raw.load_track_points(tree.user_dir, tree.trajectory_file, max_points, activity_id_base, point_id_base)
     write_table(_store_columns(points, "track_point"), paths["track_point"][0])
     written = spark.read.schema(STORE_TABLES["track_point"]).parquet(*paths["track_point"])
     files = raw.file_index(tree.trajectory_file, activity_id_base)

@@ -16,18 +16,17 @@ rows and a hash aggregate over its point rows, which all sit in one task, so
 only one row per file leaves the task. A writing load derives activities from
 its written points instead, so the text is parsed once.
 
-Ids. A file's key comes from its position in the scan of ``trajectory_file``
-(``monotonically_increasing_id`` packed to partition x 2^24 + row), assigned
-before any shuffle. It is unique, needs no global sort and no driver-side
-counter, and it is the same in every branch of one load, because a Parquet
-scan yields the same partitions in the same order. Activity id = base + key;
-point id = point base + key x stride + seq, with the stride a power of two
-above the point cap, so a file's point ids are consecutive in file order.
+Ids. A file's key comes from the paths alone: files fall into a fixed number of
+buckets by a hash of their path and are numbered within the bucket in path
+order. The key is unique, close to dense, and the same in every job that reads
+the same files, however their scan is split. Activity id = base + key; point
+id = point base + key x stride + seq, with the stride a power of two above the
+point cap, so a file's point ids are consecutive in file order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailscope.functions.text import ID_WS_CHARS, split_lines, strip_ws
@@ -36,8 +35,8 @@ from trailscope.functions.text import ID_WS_CHARS, split_lines, strip_ws
 MAX_POINTS = 2500
 # Number of preamble lines at the top of a trajectory file.
 PREAMBLE_LINES = 6
-# Rows per scan partition that a file key can address (2^24).
-KEY_ROW_BITS = 24
+# Groups in which files are numbered; fixed, because keys depend on it.
+KEY_BUCKETS = 4096
 
 LABEL_PATH = "^Data/([^/]+)/labels\\.txt$"
 TRAJECTORY_PATH = "^Data/([^/]+)/Trajectory/(.+)$"
@@ -97,8 +96,14 @@ def label_lines(label_file: DataFrame) -> DataFrame:
     )
 
 
+def _time(text: Column) -> Column:
+    """A wall-clock time; anything else fails the job, whatever the session's ANSI setting."""
+    wrong = F.raise_error(F.concat(F.lit("not a time: "), F.coalesce(text, F.lit("null"))))
+    return F.coalesce(F.to_timestamp_ntz(text, F.lit(TIMESTAMP_FORMAT)), wrong.cast("timestamp_ntz"))
+
+
 def _label_time(c: Column) -> Column:
-    return F.to_timestamp_ntz(F.translate(c, "/", "-"), F.lit(TIMESTAMP_FORMAT))
+    return _time(F.translate(c, "/", "-"))
 
 
 def parse_labels(label_file: DataFrame) -> DataFrame:
@@ -113,39 +118,20 @@ def parse_labels(label_file: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- trajectories
 
 
-def file_key() -> Column:
-    """Unique key of a file row from its scan position: partition x 2^24 + row."""
-    mono = F.monotonically_increasing_id()
-    partition = F.shiftright(mono, 33)
-    row = mono.bitwiseAND(F.lit((1 << 33) - 1))
-    key = F.shiftleft(partition, KEY_ROW_BITS) + row
-    return F.when(row < F.lit(1 << KEY_ROW_BITS), key).otherwise(
-        F.raise_error(F.lit("too many trajectory files in one scan partition for the id layout"))
-    )
-
-
-def keyed_files(trajectory_file: DataFrame, spread: int | None = None) -> DataFrame:
-    """File rows with their key, user and file name; optionally spread over tasks.
+def file_keys(trajectory_file: DataFrame, user_dir: DataFrame | None = None) -> DataFrame:
+    """(path, file_key) of every trajectory file, or of those that lie in a ``user_dir`` folder.
 
-    Keys are assigned on the scan itself. When the input has fewer splits
-    than the cluster has cores (a file of one large row group, say), pass
-    ``spread`` to hash-distribute the keyed rows before the CPU-heavy parsing;
-    on large inputs the scan splits already give every core work.
+    Only the path column is read. Keys do not depend on ``user_dir``.
     """
-    keyed = trajectory_file.select(
-        file_key().alias("file_key"),
-        F.regexp_extract("path", TRAJECTORY_PATH, 1).alias("user_id"),
-        F.regexp_extract("path", TRAJECTORY_PATH, 2).alias("file_name"),
-        "text",
-    )
-    return keyed.repartition(int(spread), "file_key") if spread else keyed
-
-
-def spread_for(trajectory_file: DataFrame) -> int | None:
-    """Cores to spread file rows over when the scan has fewer splits than cores."""
-    cores = trajectory_file.sparkSession.sparkContext.defaultParallelism
-    splits = trajectory_file.rdd.getNumPartitions()
-    return cores if splits < cores else None
+    bucket = F.pmod(F.xxhash64("path"), F.lit(KEY_BUCKETS))
+    paths = trajectory_file.select("path").distinct().withColumn("bucket", bucket)
+    nth = F.row_number().over(Window.partitionBy("bucket").orderBy("path")).cast("long")
+    keys = paths.select("path", ((nth - 1) * KEY_BUCKETS + F.col("bucket")).alias("file_key"))
+    if user_dir is None:
+        return keys
+    users = user_dir.select(F.col("name").alias("user_id"))
+    owned = keys.withColumn("user_id", F.regexp_extract("path", TRAJECTORY_PATH, 1)).join(users, "user_id", "left_semi")
+    return owned.select("path", "file_key")
 
 
 def data_rows(text: Column) -> Column:
@@ -156,13 +142,8 @@ def data_rows(text: Column) -> Column:
     return F.filter(after_preamble, lambda ln: strip_ws(ln) != "")
 
 
-def trajectory_files(trajectory_file: DataFrame, spread: int | None = None) -> DataFrame:
-    """One row per trajectory file: key, user, file name, data rows and their count."""
-    return (
-        keyed_files(trajectory_file, spread)
-        .select("file_key", "user_id", "file_name", data_rows(F.col("text")).alias("data"))
-        .withColumn("n_points", F.size("data").cast("long"))
-    )
+def _owner(path: str = "path") -> list[Column]:
+    return [F.regexp_extract(path, TRAJECTORY_PATH, i).alias(n) for i, n in ((1, "user_id"), (2, "file_name"))]
 
 
 def only_when(condition: Column) -> Column:
@@ -175,11 +156,9 @@ def only_when(condition: Column) -> Column:
     return F.explode(F.when(condition, F.array(F.lit(True))))
 
 
-def skipped_trajectory_files(
-    trajectory_file: DataFrame, max_points: int = MAX_POINTS, spread: int | None = None
-) -> DataFrame:
+def skipped_trajectory_files(trajectory_file: DataFrame, max_points: int = MAX_POINTS) -> DataFrame:
     """Files the load leaves out: more than ``max_points`` data rows, or none."""
-    files = trajectory_files(trajectory_file, spread)
+    files = trajectory_file.select(*_owner(), data_rows(F.col("text")).alias("data")).withColumn("n_points", F.size("data").cast("long"))
     reason = (
         F.when(F.col("n_points") > F.lit(max_points), F.lit("too_many_points"))
         .when(F.col("n_points") == 0, F.lit("no_points"))
@@ -194,23 +173,17 @@ def _fields(line: Column) -> Column:
 
 
 def _number(field: Column) -> Column:
-    """A numeric field as double; empty gives null; anything else non-numeric fails (ANSI cast)."""
-    t = F.trim(field)
-    return F.when(t == "", F.lit(None).cast("double")).otherwise(t.cast("double"))
+    """A numeric field as double; null when it is empty or not a number (see ``_row_is_valid``)."""
+    return F.trim(field).try_cast("double")
 
 
 def _row_is_valid(line: Column) -> Column:
-    """Seven fields and numeric lat, lon, altitude and date_days (empty allowed).
-
-    The parsed numbers are combined into a value the optimizer cannot drop, so
-    every ANSI cast runs and a non-numeric field fails the job; a plain
-    ``isNotNull`` over a cast would be simplified away.
-    """
+    """Seven fields with numbers for lat, lon, altitude and date_days; the first three may be empty."""
     f = _fields(line)
-    total = F.lit(0.0)
-    for i in (0, 1, 3, 4):
-        total = total + F.coalesce(_number(f[i]), F.lit(0.0))
-    return (F.size(f) == 7) & (F.abs(total) >= 0)
+    valid = (F.size(f) == 7) & _number(f[4]).isNotNull()
+    for i in (0, 1, 3):
+        valid = valid & ((F.trim(f[i]) == "") | _number(f[i]).isNotNull())
+    return valid
 
 
 def checked(line: Column) -> Column:
@@ -222,75 +195,53 @@ def checked(line: Column) -> Column:
 
 def _row_time(line: Column) -> Column:
     f = _fields(line)
-    return F.to_timestamp_ntz(F.concat_ws(" ", f[5], f[6]), F.lit(TIMESTAMP_FORMAT))
+    return _time(F.concat_ws(" ", f[5], f[6]))
 
 
-def user_file_keys(trajectory_file: DataFrame, user_dir: DataFrame) -> DataFrame:
-    """Keys of the files that lie in a ``user_dir`` folder.
+def file_lines(files: DataFrame, max_points: int = MAX_POINTS) -> DataFrame:
+    """Data rows of the files with 1 to ``max_points`` of them, in file order.
 
-    Only the path column is read: the scan has the same splits and row order
-    as the full scan, so the keys match. The semi-join runs on these slim rows.
-    This is why ``trajectory_file`` must be a table scan, possibly with narrow
-    steps (filters, projections) on top, but no shuffle before the keys.
+    Columns: those of ``files`` but its text, first_line, last_line (the file's
+    first and last data rows), seq and line. The cap is applied inside the
+    explode, so the parsed array is built once per file.
     """
-    paths = trajectory_file.select(
-        file_key().alias("file_key"), F.regexp_extract("path", TRAJECTORY_PATH, 1).alias("user_id")
-    )
-    users = user_dir.select(F.col("name").alias("user_id"))
-    return paths.join(users, "user_id", "left_semi").select("file_key")
-
-
-def kept_file_lines(
-    trajectory_file: DataFrame, user_dir: DataFrame, max_points: int = MAX_POINTS, spread: int | None = None
-) -> DataFrame:
-    """Data rows of the kept files, in file order.
-
-    Columns: file_key, user_id, file_name, first_line, last_line (the file's
-    first and last data rows), seq and line. Kept files lie in a ``user_dir``
-    folder and have 1 to ``max_points`` data rows. Files are matched to
-    folders by key, which is uniform, unlike user ids, one of which may own a
-    large share of the files. The cap is applied inside the explode, so the
-    parsed array is built once per file.
-    """
-    files = trajectory_files(trajectory_file, spread).join(
-        user_file_keys(trajectory_file, user_dir), "file_key", "left_semi"
-    )
-    within_cap = (F.col("n_points") >= 1) & (F.col("n_points") <= F.lit(max_points))
-    return files.select(
-        "file_key",
-        "user_id",
-        "file_name",
+    own = [c for c in files.columns if c != "text"]
+    parsed = files.select(*own, data_rows(F.col("text")).alias("data"))
+    within_cap = F.size("data").between(1, max_points)
+    return parsed.select(
+        *own,
         F.element_at("data", 1).alias("first_line"),
         F.element_at("data", -1).alias("last_line"),
         F.posexplode(F.when(within_cap, F.col("data"))).alias("pos", "line"),
-    ).select(
-        "file_key", "user_id", "file_name", "first_line", "last_line",
-        (F.col("pos") + 1).cast("int").alias("seq"), "line",
-    )
+    ).select(*own, "first_line", "last_line", (F.col("pos") + 1).cast("int").alias("seq"), "line")
 
 
-def activity_bounds(lines: DataFrame) -> DataFrame:
-    """Start, end and size of each kept file from its first and last data rows.
+def activity_bounds(trajectory_file: DataFrame, user_dir: DataFrame, max_points: int = MAX_POINTS) -> DataFrame:
+    """Key, owner, start, end and size of each kept file from its first and last data rows.
 
-    Every row is validated on the way (a malformed row fails the job). A
-    file's rows sit together in one task, so the partial hash aggregate
-    leaves one row per file before any shuffle. File order is kept, never
-    sorted, so start may follow end.
+    A file's rows sit together in one task, so the partial hash aggregate
+    leaves one short row per file before any shuffle; keys and folders are
+    joined to those. Malformed rows are carried along and fail the job for kept
+    files only. File order is kept, never sorted, so start may follow end.
     """
-    # Each row counts 1 once validated, so the point count depends on every check.
-    validated = F.when(_row_is_valid(F.col("line")), F.lit(1)).otherwise(
-        F.raise_error(F.concat(F.lit("malformed trajectory row: "), F.col("line")))
+    malformed = F.when(~_row_is_valid(F.col("line")), F.col("line"))
+    lines = file_lines(trajectory_file.select("path", "text"), max_points)
+    # Times are read on every row, so an impossible one anywhere in a file counts as malformed too.
+    f = _fields(F.col("line"))
+    untimely = F.when(F.try_to_timestamp(F.concat_ws(" ", f[5], f[6]), F.lit(TIMESTAMP_FORMAT)).isNull(), F.col("line"))
+    per_file = lines.groupBy("path", "first_line", "last_line").agg(
+        F.count(F.lit(1)).alias("n_points"), F.min(F.coalesce(malformed, untimely)).alias("malformed")
     )
-    per_file = lines.groupBy("file_key", "user_id", "file_name", "first_line", "last_line").agg(
-        F.sum(validated).cast("long").alias("n_points")
+    kept = per_file.join(file_keys(trajectory_file, user_dir), "path")
+    fine = F.when(F.col("malformed").isNull(), F.col("n_points")).otherwise(
+        F.raise_error(F.concat(F.lit("malformed trajectory row: "), F.col("malformed")))
     )
-    return per_file.select(
+    return kept.select(
         "file_key",
-        "user_id",
-        "file_name",
+        *_owner(),
+        fine.cast("long").alias("n_points"),
         _row_time(F.col("first_line")).alias("start_date_time"),
         _row_time(F.col("last_line")).alias("end_date_time"),
-        "n_points",
     )
 
 
@@ -300,14 +251,13 @@ def load_activities(
     label_file: DataFrame,
     max_points: int = MAX_POINTS,
     id_base: int | Column = 0,
-    spread: int | None = None,
 ) -> DataFrame:
     """One activity per kept file, with bounds, point count and matched mode.
 
     The mode is that of the label with the same user and exactly the same
     start and end; otherwise null. Only slim per-file rows reach the label join.
     """
-    bounds = activity_bounds(kept_file_lines(trajectory_file, user_dir, max_points, spread))
+    bounds = activity_bounds(trajectory_file, user_dir, max_points)
     labels = parse_labels(label_file)
     keys = ["user_id", "start_date_time", "end_date_time"]
     matched = bounds.join(labels, keys, "left")
@@ -329,19 +279,20 @@ def load_track_points(
     max_points: int = MAX_POINTS,
     activity_id_base: int | Column = 0,
     point_id_base: int | Column = 0,
-    spread: int | None = None,
 ) -> DataFrame:
     """One typed track point per data row of each kept file, linked to its activity.
 
     ``seq`` is the 1-based position among the file's data rows. Altitude is
     rounded half away from zero (492.5 gives 493, -776.5 gives -777); an empty
     field gives null. Coordinates and the -777 marker are kept as recorded. A
-    malformed row fails the job.
+    malformed row fails the job. File texts meet their keys in a join on the
+    path, which is uniform and also spreads the parsing.
     """
     stride = point_id_stride(max_points)
     a_base = activity_id_base if isinstance(activity_id_base, Column) else F.lit(int(activity_id_base))
     p_base = point_id_base if isinstance(point_id_base, Column) else F.lit(int(point_id_base))
-    rows = kept_file_lines(trajectory_file, user_dir, max_points, spread).select(
+    files = trajectory_file.select("path", "text").join(file_keys(trajectory_file, user_dir), "path")
+    rows = file_lines(files.select("file_key", *_owner(), "text"), max_points).select(
         "file_key", "user_id", "file_name", "seq", checked(F.col("line")).alias("line")
     )
     f = _fields(F.col("line"))
@@ -360,13 +311,9 @@ def load_track_points(
 
 
 def file_index(trajectory_file: DataFrame, activity_id_base: int | Column = 0) -> DataFrame:
-    """(activity_id, user_id, file_name) of every trajectory file, from a path-only scan."""
+    """(activity_id, user_id, file_name) of every trajectory file, from its paths."""
     base = activity_id_base if isinstance(activity_id_base, Column) else F.lit(int(activity_id_base))
-    return trajectory_file.select(
-        (base + file_key()).alias("activity_id"),
-        F.regexp_extract("path", TRAJECTORY_PATH, 1).alias("user_id"),
-        F.regexp_extract("path", TRAJECTORY_PATH, 2).alias("file_name"),
-    )
+    return file_keys(trajectory_file).select((base + F.col("file_key")).alias("activity_id"), *_owner())
 
 
 def activities_from_points(track_point: DataFrame, files: DataFrame, label_file: DataFrame) -> DataFrame:
@@ -375,7 +322,7 @@ def activities_from_points(track_point: DataFrame, files: DataFrame, label_file:
     For a load that has written its points already: the bounds are the times
     of the lowest and highest point id (first and last data rows), found by a
     partial aggregate over three columns, so the trajectory text is parsed
-    only once per load. ``files`` is :func:`file_index` of the same scan.
+    only once per load. ``files`` is :func:`file_index` of the same files.
     """
     bounds = track_point.groupBy("activity_id").agg(
         F.count(F.lit(1)).alias("n_points"),
