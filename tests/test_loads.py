@@ -107,3 +107,80 @@ def test_load_sizes_match_reference_sql(spark, scratch, scale):
     root = data_dir(scale)
     assert_same_rows(loads.load_dataset(spark, root, f"{scratch}/a"), duckdb_frame(root, loader.LOAD_DATASET_SQL))
     assert_same_rows(loads.load_into_store(spark, root, f"{scratch}/b"), duckdb_frame(root, loader.LOAD_INTO_STORE_SQL))
+
+
+def _half(tree, which: int):
+    """The raw tree with only every second user, by name."""
+    users = tree.user_dir.where(F.crc32(F.col("name").cast("binary")) % 2 == which)
+    return tree.__class__(users, tree.labeled_id_line, tree.label_file, tree.trajectory_file)
+
+
+def test_two_appends_both_stay_and_a_stale_one_fails(spark, scratch):
+    root, store_dir = data_dir("sf0.001"), f"{scratch}/store"
+    stored, tree = read_store(spark, root), loads.read_raw_tree(spark, root)
+    paths = loader.store_paths(root)
+    for which in (0, 1):
+        loader.load_into_store(spark, stored, paths, _half(tree, which), store_dir)
+    merged = loader.read_published(spark, store_dir)
+    everyone = stored.gps_user.select("id").union(tree.user_dir.select("name"))
+    assert everyone.exceptAll(merged.gps_user.select("id")).count() == 0
+    assert merged.activity.count() == stored.activity.count() + rj.load_activities(spark, root).count()
+
+    # Two loads that read the same commit: only one of them may publish.
+    seen = loader.latest_commit(spark, store_dir)
+    first = loader.Commit("a", "0", seen.paths, seen.n_rows, seen.max_id, seen.number + 1)
+    second = loader.Commit("b", "1", seen.paths, seen.n_rows, seen.max_id, seen.number + 1)
+    loader.publish(spark, store_dir, first)
+    with pytest.raises(loader.LoadError):
+        loader.publish(spark, store_dir, second)
+    assert loader.latest_commit(spark, store_dir).run_id == "a"
+
+
+def test_ids_do_not_depend_on_how_files_are_split(spark, scratch, monkeypatch):
+    root = data_dir("sf0.001")
+    real_write = loader.write_table
+    before = rj.load_activities(spark, root).select("id", "file_name", "user_id").collect()
+
+    def write_then_change_splits(df, path):
+        real_write(df, path)
+        spark.conf.set("spark.sql.files.minPartitionNum", "13")
+
+    monkeypatch.setattr(loader, "write_table", write_then_change_splits)
+    try:
+        counts = _counts(loads.load_dataset(spark, root, f"{scratch}/store"))
+        after = rj.load_activities(spark, root).select("id", "file_name", "user_id").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert sorted(before) == sorted(after)
+    assert counts["activity"] == len(before)
+
+
+def test_restart_with_default_arguments_reuses_finished_tables(spark, monkeypatch):
+    root = data_dir("sf0.001")
+    real_write, written = loader.write_table, []
+
+    def stop_at_second(df, path):
+        if len(written) == 1:
+            raise RuntimeError("stopped")
+        written.append(path)
+        real_write(df, path)
+
+    def count_writes(df, path):
+        written.append(path)
+        real_write(df, path)
+
+    name = loader.uuid.uuid4().hex
+    monkeypatch.setattr(loads, "tree_fingerprint", lambda tree: name)  # a load of its own in the shared folder
+    monkeypatch.setattr(loader, "write_table", stop_at_second)
+    with pytest.raises(RuntimeError):
+        loads.load_dataset_restart(spark, root)
+    monkeypatch.setattr(loader, "write_table", count_writes)
+    first = _counts(loads.load_dataset_restart(spark, root))
+    assert [p.rsplit("/", 1)[1] for p in written] == ["track_point", "activity", "gps_user"]
+    assert first == _counts(loads.load_dataset_restart(spark, root)) and len(written) == 3
+
+
+def test_fingerprint_follows_the_files(spark):
+    trees = [loads.read_raw_tree(spark, data_dir(s)) for s in ("sf0.001", "sf0.001", "sf0.01")]
+    a, b, c = map(loads.tree_fingerprint, trees)
+    assert a == b != c

@@ -7,9 +7,10 @@ The store folder defaults to a fresh folder under the cluster's shared folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailscope.sources import loader, raw
-from trailscope.sources.store import read_raw_tree, read_store
+from trailscope.sources.store import RawTree, read_raw_tree, read_store
 from trailscope.sources.tree import read_tree
 
 
@@ -24,21 +25,36 @@ def load_dataset(
 def load_dataset_restart(
     spark: SparkSession, root: str, store_dir: str | None = None, max_points: int = raw.MAX_POINTS, run_id: str | None = None
 ) -> DataFrame:
-    """Finish a load that may have stopped part way, under a stable run id.
+    """Finish a load that may have stopped part way, or return it when it is complete.
 
-    The run id defaults to one derived from ``root``, so calling this again for
-    the same tree and store folder returns the committed load, or redoes an
-    unfinished one without duplicating rows.
+    Store folder and run id default to names derived from the tree's files
+    (their paths, sizes and times), so calling this again for an unchanged tree
+    continues the same load, and a changed tree starts a new one.
     """
-    target = store_dir or loader.new_store_dir(spark)
-    rid = run_id or f"load:{root.rstrip('/')}"
-    return loader.load_dataset(spark, read_raw_tree(spark, root), target, max_points, rid)
+    tree = read_raw_tree(spark, root)
+    rid = run_id or f"load-{tree_fingerprint(tree)}"
+    target = store_dir or f"{loader.shared_folder(spark)}/trailscope-{rid}"
+    return loader.load_dataset(spark, tree, target, max_points, f"{rid}-{max_points}")
+
+
+def tree_fingerprint(tree: RawTree) -> str:
+    """Hex digest of the files that hold the raw tree's tables."""
+    digest = 0
+    for table in (tree.user_dir, tree.labeled_id_line, tree.label_file, tree.trajectory_file):
+        file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        files = table.select(file.alias("file")).distinct()
+        digest = (digest * 31 + (files.agg(F.bit_xor(F.xxhash64("file"))).first()[0] or 0)) % (1 << 64)
+    return f"{digest:016x}"
 
 
 def load_into_store(
     spark: SparkSession, root: str, store_dir: str | None = None, max_points: int = raw.MAX_POINTS, run_id: str | None = None
 ) -> DataFrame:
-    """Append the raw tree under ``root`` to the store under ``root``; return table sizes after it."""
+    """Append the raw tree under ``root`` to a store; return table sizes after it.
+
+    A ``store_dir`` that holds a published store grows; otherwise the load adds
+    to the store tables under ``root``.
+    """
     target = store_dir or loader.new_store_dir(spark)
     return loader.load_into_store(
         spark, read_store(spark, root), loader.store_paths(root), read_raw_tree(spark, root), target, max_points, run_id

@@ -9,10 +9,14 @@ either all three tables of a load or none of them; folders of a load that
 stopped before its commit are never read.
 
 A load carries a ``run_id``. Running a load again with the same ``run_id``
-returns the published result when that run had committed, and otherwise
-redoes the load into a new folder, so a restart neither loses nor duplicates
-rows. An append (``load_into_store``) publishes the stored paths plus the new
-ones, so stored files are never rewritten.
+returns the published result when that run had committed; otherwise it takes
+over the tables that run had finished and writes the rest, so a restart neither
+loses nor duplicates rows. An append (``load_into_store``) publishes the paths
+of the newest commit plus its own, so stored files are never rewritten.
+
+Commits are numbered. A load publishes the number after the newest commit it
+started from; when two loads claim one number, the smaller version id wins and
+the other load fails without effect, so no append gets lost.
 """
 
 from __future__ import annotations
@@ -32,6 +36,7 @@ from trailscope.sources import raw
 from trailscope.sources.store import RawTree, Store, table_path
 
 COMMITS = "_commits"
+FINISHED = "_finished"
 TABLE_ORDER = ("gps_user", "activity", "track_point")
 # Rules that block publishing; the coordinate range is only reported.
 BLOCKING_RULES = ("primary_key", "foreign_key", "not_null")
@@ -45,8 +50,10 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("paths", T.ArrayType(T.StringType())),
         T.StructField("n_rows", T.LongType()),
         T.StructField("max_id", T.LongType()),
+        T.StructField("number", T.LongType()),
     ]
 )
+FINISHED_SCHEMA = "run_id string, table_name string, path string"
 
 RESULT_SCHEMA = "table_name string, n_rows bigint"
 
@@ -78,13 +85,13 @@ class Commit:
     paths: dict[str, list[str]]
     n_rows: dict[str, int]
     max_id: dict[str, int | None]
+    number: int = 1
 
 
-def _read_commits(spark: SparkSession, store_dir: str) -> DataFrame | None:
-    path = f"{store_dir}/{COMMITS}"
+def _read_log(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
     try:
-        return spark.read.schema(COMMIT_SCHEMA).parquet(path)
-    except AnalysisException as err:  # a store without commits yet
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:  # nothing logged yet
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
         raise
@@ -95,13 +102,15 @@ def latest_commit(spark: SparkSession, store_dir: str, run_id: str | None = None
 
     Only the three rows of one commit reach the driver.
     """
-    commits = _read_commits(spark, store_dir)
+    commits = _read_log(spark, f"{store_dir}/{COMMITS}", COMMIT_SCHEMA)
     if commits is None:
         return None
+    valid = commits.groupBy("number").agg(F.min("version").alias("version"))
+    commits = commits.join(valid, ["number", "version"])
     if run_id is not None:
         commits = commits.where(F.col("run_id") == run_id)
-    newest = commits.groupBy("version").agg(F.max("committed_at").alias("at")).orderBy(F.desc("at"), F.desc("version")).limit(1)
-    rows = commits.join(newest, "version").collect()
+    newest = commits.select("number").orderBy(F.desc("number")).limit(1)
+    rows = commits.join(newest, "number").collect()
     if not rows:
         return None
     return Commit(
@@ -110,16 +119,25 @@ def latest_commit(spark: SparkSession, store_dir: str, run_id: str | None = None
         paths={r["table_name"]: list(r["paths"]) for r in rows},
         n_rows={r["table_name"]: int(r["n_rows"]) for r in rows},
         max_id={r["table_name"]: r["max_id"] for r in rows},
+        number=int(rows[0]["number"]),
     )
 
 
+def next_number(commit: Commit | None) -> int:
+    return commit.number + 1 if commit else 1
+
+
 def publish(spark: SparkSession, store_dir: str, commit: Commit) -> None:
+    """Append a commit; fails when another load has published since this one read the store."""
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     rows = [
-        (commit.run_id, commit.version, now, name, commit.paths[name], commit.n_rows[name], commit.max_id.get(name))
+        (commit.run_id, commit.version, now, name, commit.paths[name], commit.n_rows[name], commit.max_id.get(name), commit.number)
         for name in TABLE_ORDER
     ]
     spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{store_dir}/{COMMITS}")
+    newest = latest_commit(spark, store_dir, commit.run_id)
+    if newest is None or newest.version != commit.version:
+        raise LoadError("another load was published meanwhile; run this one again")
 
 
 def read_published(spark: SparkSession, store_dir: str) -> Store:
@@ -172,24 +190,35 @@ def _store_columns(df: DataFrame, name: str) -> DataFrame:
 
 
 def write_load(
-    spark: SparkSession, tree: RawTree, version_dir: str, max_points: int = raw.MAX_POINTS,
+    spark: SparkSession, tree: RawTree, store_dir: str, run_id: str, max_points: int = raw.MAX_POINTS,
     activity_id_base: int = 0, point_id_base: int = 0,
 ) -> dict[str, list[str]]:
-    """Write the three tables of a raw tree into ``version_dir``; return their paths.
+    """Write the three tables of a raw tree into the store folder; return their paths.
+
+    Every finished table is logged under ``run_id`` and its id bases; a later
+    call with the same ones writes only what is missing.
 
     Points are parsed from the trajectory text and written first; activities
     are then derived from the written points and a path-only file index, so
     the text is parsed once.
     """
-    paths = {n: [f"{version_dir}/{n}"] for n in TABLE_ORDER}
+    run_key = f"{run_id}:{activity_id_base}:{point_id_base}:{max_points}"
+    log = _read_log(spark, f"{store_dir}/{FINISHED}", FINISHED_SCHEMA)
+    done = {} if log is None else {r.table_name: r.path for r in log.where(F.col("run_id") == run_key).collect()}
+
+    def written_once(name: str, rows: DataFrame) -> str:
+        if name not in done:
+            done[name] = f"{store_dir}/v-{uuid.uuid4().hex}/{name}"
+            write_table(_store_columns(rows, name), done[name])
+            spark.createDataFrame([(run_key, name, done[name])], FINISHED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{store_dir}/{FINISHED}")
+        return done[name]
+
     points = raw.load_track_points(tree.user_dir, tree.trajectory_file, max_points, activity_id_base, point_id_base)
-    write_table(_store_columns(points, "track_point"), paths["track_point"][0])
-    written = spark.read.schema(STORE_TABLES["track_point"]).parquet(*paths["track_point"])
+    written = spark.read.schema(STORE_TABLES["track_point"]).parquet(written_once("track_point", points))
     files = raw.file_index(tree.trajectory_file, activity_id_base)
-    activities = raw.activities_from_points(written, files, tree.label_file)
-    write_table(_store_columns(activities, "activity"), paths["activity"][0])
-    write_table(_store_columns(raw.load_users(tree.user_dir, tree.labeled_id_line), "gps_user"), paths["gps_user"][0])
-    return paths
+    written_once("activity", raw.activities_from_points(written, files, tree.label_file))
+    written_once("gps_user", raw.load_users(tree.user_dir, tree.labeled_id_line))
+    return {name: [done[name]] for name in TABLE_ORDER}
 
 
 def load_dataset(
@@ -202,16 +231,16 @@ def load_dataset(
     """Load a whole raw tree into the store folder and publish it; return table sizes.
 
     With the ``run_id`` of an earlier run, a committed run is returned as it
-    was published, and an unfinished one is redone.
+    was published, and an unfinished one is finished.
     """
     run_id = run_id or uuid.uuid4().hex
     done = latest_commit(spark, store_dir, run_id)
     if done is not None:
         return commit_counts(spark, done)
-    version = uuid.uuid4().hex
-    paths = write_load(spark, tree, f"{store_dir}/v-{version}", max_points)
+    number = next_number(latest_commit(spark, store_dir))
+    paths = write_load(spark, tree, store_dir, run_id, max_points)
     counts, top = check_before_publish(spark, paths)
-    commit = Commit(run_id, version, paths, counts, top)
+    commit = Commit(run_id, uuid.uuid4().hex, paths, counts, top, number)
     publish(spark, store_dir, commit)
     return commit_counts(spark, commit)
 
@@ -227,6 +256,8 @@ def load_into_store(
 ) -> DataFrame:
     """Append a raw tree to a store; stored rows and ids stay as they are.
 
+    The newest commit in ``store_dir`` is what the load adds to; ``store`` and
+    ``stored_paths`` count only for a folder without commits.
     New activity ids start above the largest stored activity id and new point
     ids above the largest stored point id. A folder name that already is a
     stored user rejects the whole batch before anything is written.
@@ -235,6 +266,9 @@ def load_into_store(
     done = latest_commit(spark, store_dir, run_id)
     if done is not None:
         return commit_counts(spark, done)
+    current = latest_commit(spark, store_dir)
+    if current is not None:
+        store, stored_paths = read_published(spark, store_dir), current.paths
     clash = tree.user_dir.select(F.col("name").alias("id")).join(store.gps_user.select("id"), "id", "left_semi")
     clashing = [r.id for r in clash.limit(5).collect()]
     if clashing:
@@ -243,17 +277,17 @@ def load_into_store(
     top_point = store.track_point.agg(F.max("id")).collect()[0][0]
     a_base = (top_activity if top_activity is not None else 0) + 1
     p_base = (top_point if top_point is not None else 0) + 1
-    version = uuid.uuid4().hex
-    new_paths = write_load(spark, tree, f"{store_dir}/v-{version}", max_points, a_base, p_base)
+    new_paths = write_load(spark, tree, store_dir, run_id, max_points, a_base, p_base)
     new_counts, new_top = check_before_publish(spark, new_paths)
     stored_counts = {n: store.table(n).count() for n in TABLE_ORDER}
     stored_top = {"gps_user": None, "activity": top_activity, "track_point": top_point}
     commit = Commit(
         run_id,
-        version,
+        uuid.uuid4().hex,
         {n: list(stored_paths[n]) + new_paths[n] for n in TABLE_ORDER},
         {n: stored_counts[n] + new_counts[n] for n in TABLE_ORDER},
         {n: larger_id(stored_top[n], new_top[n]) for n in TABLE_ORDER},
+        next_number(current),
     )
     publish(spark, store_dir, commit)
     return commit_counts(spark, commit)
@@ -270,6 +304,7 @@ def dedupe_store(
     run_id = run_id or uuid.uuid4().hex
     done = latest_commit(spark, store_dir, run_id)
     if done is None:
+        number = next_number(latest_commit(spark, store_dir))
         kept = dedupe_activities(store.activity)
         version = uuid.uuid4().hex
         base = f"{store_dir}/v-{version}"
@@ -282,7 +317,7 @@ def dedupe_store(
             "track_point": [f"{base}/track_point"],
         }
         counts, top = check_before_publish(spark, paths)
-        done = Commit(run_id, version, paths, counts, top)
+        done = Commit(run_id, version, paths, counts, top, number)
         publish(spark, store_dir, done)
     return spark.read.schema(STORE_TABLES["activity"]).parquet(*done.paths["activity"])
 
