@@ -103,12 +103,25 @@ def test_label_matching_rules(spark):
     assert mismatch == {("000", False, True), ("001", True, False)}
 
 
+@pytest.fixture(params=["true", "false"], ids=["ansi", "not_ansi"])
+def ansi(spark, request):
+    """Both settings of ANSI mode."""
+    spark.conf.set("spark.sql.ansi.enabled", request.param)
+    yield
+    spark.conf.unset("spark.sql.ansi.enabled")
+
+
 @pytest.mark.parametrize(
     "bad_line",
-    ["40.1,116.0,0,100,39744.99,2008-10-23", "40.1,abc,0,100,39744.99,2008-10-23,23:58:00"],
-    ids=["six_fields", "non_numeric_lon"],
+    [
+        "40.1,116.0,0,100,39744.99,2008-10-23",
+        "40.1,abc,0,100,39744.99,2008-10-23,23:58:00",
+        "40.1,116.0,0,100,,2008-10-23,23:58:00",
+        "40.1,116.0,0,100,39744.99,2008-13-23,23:58:00",
+    ],
+    ids=["six_fields", "non_numeric_lon", "no_date_days", "impossible_date"],
 )
-def test_malformed_trajectory_row_fails(spark, bad_line):
+def test_malformed_trajectory_row_fails(spark, ansi, bad_line):
     files = [("Data/000/Trajectory/a.plt", plt([point_line(0), bad_line]))]
     user_dir, _, labels, traj = tree(spark, ["000"], [], [], files)
     with pytest.raises(PySparkException):
@@ -117,8 +130,9 @@ def test_malformed_trajectory_row_fails(spark, bad_line):
         raw.load_track_points(user_dir, traj).collect()
 
 
-def test_label_line_with_two_fields_fails(spark):
-    labels = [("Data/000/labels.txt", label_text(["2008/10/23 23:58:00\tbus"]))]
+@pytest.mark.parametrize("line", ["2008/10/23 23:58:00\tbus", "2008/10/23 23:58:00\t2008/10/23 25:58:00\tbus"], ids=["two_fields", "bad_time"])
+def test_malformed_label_line_fails(spark, ansi, line):
+    labels = [("Data/000/labels.txt", label_text([line]))]
     _, _, lab, _ = tree(spark, ["000"], [], labels, [])
     with pytest.raises(PySparkException):
         raw.parse_labels(lab).collect()

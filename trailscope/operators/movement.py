@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailscope.functions.geo import SPHERE_RADIUS_KM, haversine_sql
+from trailscope.functions.geo import SPHERE_RADIUS_KM, haversine_km, haversine_sql
 from trailscope.functions.time import seconds_between
 from trailscope.operators.activity_stats import mode_column, plain_string, ranked
 from trailscope.operators.segments import segments_of, successor_pairs, track_segments
@@ -141,19 +141,12 @@ def altitude_gain_by_activity(track_point: DataFrame, invalid: int = -777) -> Da
 
     Points whose altitude equals ``invalid`` are dropped first, so a step
     bridges them; a null altitude stays and makes both of its steps add 0.
-    Each remaining point also contributes a 0, so an activity whose only
-    remaining point has no step still gets a row.
+    An activity's last point has no step and contributes 0, so an activity with
+    a single remaining point still gets a row.
     """
     kept = track_point.where(F.col("activity_id").isNotNull() & ~F.col("altitude").eqNullSafe(F.lit(invalid)))
-    steps = successor_pairs(kept, ["altitude"]).select(
-        "activity_id", F.greatest(F.col("next_altitude") - F.col("altitude"), F.lit(0)).alias("gain")
-    )
-    present = kept.select("activity_id", F.lit(0).alias("gain"))
-    return (
-        steps.unionByName(present)
-        .groupBy("activity_id")
-        .agg(F.coalesce(F.sum("gain"), F.lit(0)).cast("long").alias("altitude_gain"))
-    )
+    step = F.greatest(F.coalesce(F.col("next_altitude") - F.col("altitude"), F.lit(0)), F.lit(0))
+    return successor_pairs(kept, ["altitude"], keep_last=True).groupBy("activity_id").agg(F.sum(step).cast("long").alias("altitude_gain"))
 
 
 def altitude_gain_per_user(activity: DataFrame, track_point: DataFrame, invalid: int = -777) -> DataFrame:
@@ -217,22 +210,21 @@ def activity_summary(
 ) -> DataFrame:
     """One profile row per activity with points: size, length, distance, climb, longest pause.
 
-    Three per-activity aggregates (point count and end times, segment totals,
-    climb) are computed separately and joined on activity, so only one row
-    per activity meets in each join.
+    Size, length and pauses come from one pass over the points with their
+    successors, climb from another over those with a valid altitude; only one
+    row per activity meets in the joins.
     """
     pts = track_point.where(F.col("activity_id").isNotNull())
-    size = pts.groupBy("activity_id").agg(
+    steps = successor_pairs(pts, ["date_time", "lat", "lon"], keep_last=True)
+    moves = steps.groupBy("activity_id").agg(
         F.count(F.lit(1)).alias("n_points"),
         seconds_between(F.min_by("date_time", "id"), F.max_by("date_time", "id")).alias("duration_seconds"),
-    )
-    moves = track_segments(pts, radius_km).groupBy("activity_id").agg(
-        F.sum("distance_km").alias("km"), F.max("gap_seconds").alias("max_gap_seconds")
+        F.sum(haversine_km("lat", "lon", "next_lat", "next_lon", radius_km)).alias("km"),
+        F.max(seconds_between("date_time", "next_date_time")).alias("max_gap_seconds"),
     )
     climb = altitude_gain_by_activity(pts, invalid)
     return (
-        size.join(moves, "activity_id", "left")
-        .join(climb, "activity_id", "left")
+        moves.join(climb, "activity_id", "left")
         .join(_owners(activity), "activity_id")
         .select(
             "activity_id",
@@ -347,13 +339,13 @@ GROUP BY s.activity_id, a.user_id
 # The plain reading of "more than 5 minutes": an id self-join on consecutive
 # ids and a truncated minute difference, as the analysis was first stated.
 INVALID_ACTIVITIES_PER_USER_SQL = """
-SELECT a.user_id, count(DISTINCT a.id) AS invalid_activities
-FROM activity a
-JOIN track_point t1 ON a.id = t1.activity_id
-JOIN track_point t2 ON a.id = t2.activity_id
- AND t2.id = (SELECT min(x.id) FROM track_point x WHERE x.activity_id = a.id AND x.id > t1.id)
-WHERE trunc((epoch(t2.date_time) - epoch(t1.date_time)) / 60) > 5
-GROUP BY a.user_id
+WITH pauses AS (
+  SELECT activity_id,
+         lead(date_time) OVER (PARTITION BY activity_id ORDER BY id) - date_time >= INTERVAL 6 MINUTE AS long_pause
+  FROM track_point),
+paused AS (SELECT activity_id FROM pauses GROUP BY activity_id HAVING bool_or(long_pause))
+SELECT user_id, count(*) AS invalid_activities
+FROM activity WHERE id IN (SELECT activity_id FROM paused) GROUP BY user_id
 """
 
 ACTIVITY_SUMMARY_SQL = f"""

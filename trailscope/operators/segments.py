@@ -3,15 +3,11 @@
 The successor is the point with the next larger id among the points of the
 same activity, which is file order, not time order.
 
-A window partitioned by activity would put one very large activity in a
-single task, and adaptive execution cannot split a window partition. So ids
-are cut into blocks of ``block_size``: ``lead`` runs per (activity, block), and
-the last point of each block takes the first point of the activity's next
-non-empty block. Those block heads are one row per block (a partial
-aggregate); the next non-empty block is found by the same search over the
-head rows (blocks of blocks), and the stitching join brings one row per block
-to the points. Every window partition then holds at most one block of rows,
-whatever the size of an activity.
+A window partitioned by activity alone would put one very large activity in a
+single task. So ids are cut into blocks, and ``lead`` runs per (activity,
+block). Only the first and last point of each block are left without a
+neighbour on one side; a second window over these edge points pairs the last
+point of a block with the first of the next. The points are read once.
 """
 
 from __future__ import annotations
@@ -26,75 +22,27 @@ from trailscope.functions.time import seconds_between
 BLOCK_SIZE = 4096
 
 
-def successor_pairs(
-    points: DataFrame, columns: list[str], block_size: int = BLOCK_SIZE, levels: int = 3
-) -> DataFrame:
+def successor_pairs(points: DataFrame, columns: list[str], block_size: int = BLOCK_SIZE, keep_last: bool = False) -> DataFrame:
     """Each point that has a successor, with the successor's id and ``columns``.
 
     Output: activity_id, id, next_id, and for each column ``c`` both ``c`` and
-    ``next_c``. Points with a null ``activity_id`` or ``id`` are ignored.
-
-    Plan: one shuffle of the points by (activity, block); the window sorts it
-    once; the block heads are a hash aggregate over the same points; the next
-    non-empty block of each block is found by the same search one level up,
-    over the head rows (blocks of blocks); a left join on (activity, block)
-    gives each block's last point its successor. With ``levels`` levels the
-    last window holds at most points / block_size^(levels - 1) rows of one
-    activity.
+    ``next_c``. With ``keep_last``, an activity's last point stays too, with null
+    next values. Points with a null ``activity_id`` or ``id`` are ignored. A
+    window holds one block of ids, or the edge points of one activity: at most
+    two for every ``block_size`` ids.
     """
-    pts = points.where(F.col("activity_id").isNotNull() & F.col("id").isNotNull()).select(
-        "activity_id", "id", *columns
-    )
-    if levels <= 1:
-        w = Window.partitionBy("activity_id").orderBy("id")
-        return pts.select(
-            "activity_id",
-            "id",
-            *columns,
-            F.lead("id").over(w).alias("next_id"),
-            *[F.lead(c).over(w).alias(f"next_{c}") for c in columns],
-        ).where(F.col("next_id").isNotNull())
-
+    names = ["id", *columns]
+    pts = points.where(F.col("activity_id").isNotNull() & F.col("id").isNotNull()).select("activity_id", *names)
     pts = pts.withColumn("block", F.floor(F.col("id") / F.lit(block_size)))
-    w = Window.partitionBy("activity_id", "block").orderBy("id")
-    with_next = pts.select(
-        "activity_id",
-        "block",
-        "id",
-        *columns,
-        F.lead("id").over(w).alias("in_block_next_id"),
-        *[F.lead(c).over(w).alias(f"in_block_next_{c}") for c in columns],
-    )
-    heads = pts.groupBy("activity_id", "block").agg(
-        F.min("id").alias("head_id"), *[F.min_by(c, "id").alias(f"head_{c}") for c in columns]
-    )
-    # Blocks are the points of the level above: their id is the block number and
-    # their values (under neutral names) are the head's id and columns.
-    head_cols = ["head_id", *[f"head_{c}" for c in columns]]
-    values = [f"v{i}" for i in range(len(head_cols))]
-    upper = successor_pairs(
-        heads.select(
-            "activity_id", F.col("block").alias("id"), *[F.col(h).alias(v) for h, v in zip(head_cols, values)]
-        ),
-        values,
-        block_size,
-        levels - 1,
-    )
-    next_head = upper.select(
-        "activity_id", F.col("id").alias("block"), *[F.col(f"next_{v}").alias(h) for h, v in zip(head_cols, values)]
-    )
-    joined = with_next.join(next_head, ["activity_id", "block"], "left")
-    in_block = F.col("in_block_next_id").isNotNull()
-    return joined.select(
-        "activity_id",
-        "id",
-        *columns,
-        F.when(in_block, F.col("in_block_next_id")).otherwise(F.col("head_id")).alias("next_id"),
-        *[
-            F.when(in_block, F.col(f"in_block_next_{c}")).otherwise(F.col(f"head_{c}")).alias(f"next_{c}")
-            for c in columns
-        ],
-    ).where(F.col("next_id").isNotNull())
+    within = Window.partitionBy("activity_id", "block").orderBy("id")
+    pts = pts.select("*", F.lead(F.struct(*names)).over(within).alias("follower"), F.lag("id").over(within).isNull().alias("first"))
+    pts = pts.withColumn("edge", F.col("first") | F.col("follower").isNull())
+    pts = pts.withColumn("group", F.when(~F.col("edge"), F.col("block")))
+    across = F.lead(F.struct(*names)).over(Window.partitionBy("activity_id", "edge", "group").orderBy("id"))
+    paired = pts.select("activity_id", *names, F.coalesce("follower", across).alias("follower"))
+    if not keep_last:
+        paired = paired.where(F.col("follower").isNotNull())
+    return paired.select("activity_id", *names, *(F.col(f"follower.{n}").alias(f"next_{n}") for n in names))
 
 
 def track_segments(
