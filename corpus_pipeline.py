@@ -8,6 +8,7 @@ the last return documents with their columns unchanged.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailscope.llm.common import read_table, saved
 from trailscope.llm.mixing import sample_mixture
@@ -28,8 +29,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Mask personal data in the texts."""
-    return mask_personal_data(docs)
+    """Mask personal data in the texts; ``n_chars`` follows the new text."""
+    masked = mask_personal_data(docs)
+    return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
 def mixture(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
