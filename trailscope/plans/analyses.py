@@ -7,6 +7,8 @@ show, write or count the result.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trailscope.operators import activity_stats as acts
@@ -15,6 +17,7 @@ from trailscope.operators import points as pts
 from trailscope.operators import proximity as px
 from trailscope.operators import quality as qa
 from trailscope.operators import segments as seg
+from trailscope.operators import trips
 from trailscope.sources import store as st
 
 
@@ -214,3 +217,21 @@ def proximity_user_count(spark: SparkSession, root: str, seconds: int = 30, mete
 def proximity_pairs(spark: SparkSession, root: str, seconds: int = 30, meters: float = 50.0) -> DataFrame:
     s = _store(spark, root)
     return px.proximity_pairs(s.activity, s.track_point, seconds, meters)
+
+
+# ---------------------------------------------------------------- trips
+
+
+def user_daily_activity_calendar(spark: SparkSession, root: str) -> DataFrame:
+    s = _store(spark, root)
+    return trips.user_daily_activity_calendar(s.activity, s.track_point)
+
+
+def trip_speed_outliers(spark: SparkSession, root: str, limits_kmh: Mapping[str, float] = trips.SPEED_LIMITS_KMH) -> DataFrame:
+    s = _store(spark, root)
+    return trips.trip_speed_outliers(s.activity, s.track_point, limits_kmh)
+
+
+def origin_destination_flows(spark: SparkSession, root: str, cells_per_degree: int = 20) -> DataFrame:
+    s = _store(spark, root)
+    return trips.origin_destination_flows(s.activity, s.track_point, cells_per_degree)

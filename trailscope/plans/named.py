@@ -43,6 +43,9 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "invalid_activities": an.invalid_activities,
     "invalid_activities_per_user": an.invalid_activities_per_user,
     "activity_summary": an.activity_summary,
+    "user_daily_activity_calendar": an.user_daily_activity_calendar,
+    "trip_speed_outliers": an.trip_speed_outliers,
+    "origin_destination_flows": an.origin_destination_flows,
     "adjacent_proximity_user_count": an.adjacent_proximity_user_count,
     "adjacent_proximity_points": an.adjacent_proximity_points,
     "proximity_users": an.proximity_users,
