@@ -112,3 +112,25 @@ def test_stream_load_restarts_without_loss_or_repeats(spark, scratch):
     store = sj.read_stream_store(spark, store_dir)
     assert store.track_point.count() == rj.load_track_points(spark, src).count()
     assert store.track_point.select("id").distinct().count() == store.track_point.count()
+
+
+def test_users_who_join_later_are_loaded(spark, scratch):
+    src = data_dir("sf0.001")
+    root = os.path.join(scratch, "in")
+    os.makedirs(root)
+    later = _split_copy(src, root, "trajectory_file", parts=2, write=1)
+    first = pq.read_table(os.path.join(root, "trajectory_file.parquet")).column("path").to_pylist()
+    known = {p.split("/")[1] for p in first}
+    users = pq.read_table(os.path.join(src, "user_dir.parquet"))
+    table = os.path.join(root, "user_dir.parquet")
+    os.makedirs(table)
+    is_known = [u in known for u in users.column("name").to_pylist()]
+    pq.write_table(users.filter(is_known), os.path.join(table, "first.parquet"))
+    _link_static(src, root, ["labeled_id_line", "label_file"])
+    store_dir = os.path.join(scratch, "store")
+    sj.stream_load_trajectory_files(spark, root, store_dir=store_dir)
+    later[0]()
+    pq.write_table(users.filter([not k for k in is_known]), os.path.join(table, "second.parquet"))
+    got = sj.stream_load_trajectory_files(spark, root, store_dir=store_dir)
+    assert_same_rows(got.drop("id"), rj.load_activities(spark, src).drop("id").toPandas())
+    assert sj.read_stream_store(spark, store_dir).gps_user.count() == users.num_rows

@@ -33,6 +33,7 @@ from trailscope.functions.time import seconds_between
 
 # Wall-clock origin of the time buckets.
 BUCKET_ORIGIN = "2000-01-01 00:00:00"
+GRID_KEY = ("cx", "cy", "cz", "tb")
 
 
 def _epoch_seconds(ts: str = "date_time") -> Column:
@@ -74,6 +75,7 @@ def adjacent_proximity_points(
         located_points(activity, track_point)
         .repartitionByRange(n, "date_time", "point_id")
         .withColumn("pid", F.spark_partition_id())
+        .checkpoint()  # the branches below must see the same ranges
     )
     row = F.struct("date_time", "point_id", "user_id", "lat", "lon")
 
@@ -144,6 +146,35 @@ def _cell_range(coord: Column, reach: float, edge: float) -> Column:
     return F.sequence(lo, hi)
 
 
+def _keyed_points(activity: DataFrame, track_point: DataFrame) -> DataFrame:
+    """Located points with Earth-centred x, y, z in metres and the time t in seconds."""
+    pts = located_points(activity, track_point).where(
+        F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("date_time").isNotNull()
+    )
+    x, y, z = ecef_metres("lat", "lon", EARTH_RADIUS_KM)
+    return pts.select("point_id", "user_id", "lat", "lon", "date_time", x.alias("x"), y.alias("y"), z.alias("z"), _epoch_seconds().alias("t"))
+
+
+def _at_home(points: DataFrame, edge: float, width: int) -> DataFrame:
+    """Each point in its own cell and time bucket."""
+    cells = {f"c{axis}": F.floor(F.col(axis) / F.lit(edge)).cast("long") for axis in "xyz"}
+    return points.withColumns({**cells, "tb": F.floor(F.col("t") / F.lit(width)).cast("long")})
+
+
+def _in_reach(points: DataFrame, edge: float, width: int, meters: float, earlier: int, later: int) -> DataFrame:
+    """Each point in every cell within ``meters`` and every bucket from ``earlier`` seconds before to ``later`` seconds after it."""
+    for axis in "xyz":
+        points = points.select("*", F.explode(_cell_range(F.col(axis), meters, edge)).alias(f"c{axis}"))
+    first, last = (F.floor((F.col("t") + F.lit(s)) / F.lit(width)).cast("long") for s in (-earlier, later))
+    return points.select("*", F.explode(F.sequence(first, last)).alias("tb"))
+
+
+def _grid(seconds: int, meters: float, cell_meters: float | None = None, bucket_seconds: int | None = None) -> tuple[float, int]:
+    """Edge of the cells in metres and width of the time buckets in seconds."""
+    edge = max(float(cell_meters) if cell_meters else 4.0 * float(meters), float(meters), 1.0)
+    return edge, max(int(bucket_seconds) if bucket_seconds else 2 * seconds, seconds, 1)
+
+
 def meetings(
     activity: DataFrame,
     track_point: DataFrame,
@@ -164,49 +195,11 @@ def meetings(
     ``seconds`` give the same pairs.
     """
     s = int(seconds)
-    edge = max(float(cell_meters) if cell_meters else 4.0 * float(meters), float(meters), 1.0)
-    width = max(int(bucket_seconds) if bucket_seconds else 2 * s, s, 1)
-    pts = located_points(activity, track_point).where(
-        F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("date_time").isNotNull()
-    )
-    x, y, z = ecef_metres("lat", "lon", EARTH_RADIUS_KM)
-    t = _epoch_seconds()
-    keyed = pts.select(
-        "point_id", "user_id", "lat", "lon", "date_time", x.alias("x"), y.alias("y"), z.alias("z"), t.alias("t")
-    )
-    home = keyed.select(
-        "*",
-        F.floor(F.col("x") / F.lit(edge)).cast("long").alias("cx"),
-        F.floor(F.col("y") / F.lit(edge)).cast("long").alias("cy"),
-        F.floor(F.col("z") / F.lit(edge)).cast("long").alias("cz"),
-        F.floor(F.col("t") / F.lit(width)).cast("long").alias("tb"),
-    )
-    reach = float(meters)
-    probe = (
-        keyed.select(
-            "point_id",
-            "user_id",
-            "lat",
-            "lon",
-            "date_time",
-            "t",
-            F.explode(_cell_range(F.col("x"), reach, edge)).alias("cx"),
-            "y",
-            "z",
-        )
-        .select("*", F.explode(_cell_range(F.col("y"), reach, edge)).alias("cy"))
-        .select("*", F.explode(_cell_range(F.col("z"), reach, edge)).alias("cz"))
-        .select(
-            "*",
-            F.explode(
-                F.sequence(
-                    F.floor(F.col("t") / F.lit(width)).cast("long"),
-                    F.floor((F.col("t") + F.lit(s)) / F.lit(width)).cast("long"),
-                )
-            ).alias("tb"),
-        )
-    )
-    key = ["cx", "cy", "cz", "tb"]
+    edge, width = _grid(s, meters, cell_meters, bucket_seconds)
+    points = _keyed_points(activity, track_point)
+    home = _at_home(points, edge, width)
+    probe = _in_reach(points, edge, width, float(meters), 0, s)
+    key = list(GRID_KEY)
     a = probe.select(
         *key,
         F.col("point_id").alias("point_a"),
@@ -239,9 +232,22 @@ def meetings(
 
 
 def proximity_users(activity: DataFrame, track_point: DataFrame, seconds: int = 30, meters: float = 50.0) -> DataFrame:
-    """Every user who met another user at some moment."""
-    m = meetings(activity, track_point, seconds, meters)
-    return m.select(F.explode(F.array("user_a", "user_b")).alias("user_id")).distinct()
+    """Every user who met another user at some moment.
+
+    A semi-join only asks whether another user is near, so no pairs are built.
+    """
+    edge, width = _grid(int(seconds), meters)
+    points = _keyed_points(activity, track_point)
+    asking = _in_reach(points, edge, width, float(meters), int(seconds), int(seconds)).select("user_id", "lat", "lon", "t", *GRID_KEY)
+    others = _at_home(points, edge, width).select(*(F.col(c).alias(f"other_{c}") for c in ("user_id", "lat", "lon", "t", *GRID_KEY)))
+    near = (
+        (F.col("user_id") != F.col("other_user_id"))
+        & (F.abs(F.col("t") - F.col("other_t")) <= int(seconds))
+        & (haversine_km("lat", "lon", "other_lat", "other_lon", EARTH_RADIUS_KM) * 1000.0 <= float(meters))
+    )
+    for c in GRID_KEY:
+        near = near & (F.col(c) == F.col(f"other_{c}"))
+    return asking.join(others, near, "left_semi").select("user_id").distinct()
 
 
 def proximity_user_count(

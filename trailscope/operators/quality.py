@@ -1,17 +1,17 @@
 """Integrity checks and clean-up jobs over the store.
 
 Parquet tables in Spark enforce neither keys nor NOT NULL, so these rules are
-jobs: each one is a grouped aggregate or an anti-join. Per-table rules that
-need only a scan (required columns, coordinate range) share one aggregate pass.
-Reference checks against points aggregate the points by ``activity_id`` first,
-so the anti-join sees one row per activity, not one per point.
+jobs over grouped aggregates. Rules that need only a scan (required columns,
+coordinate range) are counted along with a key or reference rule. Reference
+checks group the rows by the reference first, so the join sees one row per
+activity, not one per point.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailscope.functions.time import seconds_between
@@ -26,31 +26,30 @@ REQUIRED = {
 }
 
 
-def _rule(table: str, rule: str, counts: DataFrame, column: str) -> DataFrame:
-    return counts.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col(column).alias("violations"))
+def _missing(table: str) -> Column:
+    """Number of rows with a null in a required column."""
+    return F.count_if(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in REQUIRED[table]]))
 
 
-def primary_key_violations(df: DataFrame, key: str = "id") -> DataFrame:
-    """Rows whose key is null or shared with another row; one row, column ``v``."""
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    bad = F.when(F.col(key).isNull() | (F.col("n") > 1), F.col("n")).otherwise(F.lit(0))
-    return per_key.agg(F.coalesce(F.sum(bad), F.lit(0)).cast("long").alias("v"))
+def key_counts(df: DataFrame, **counts: Column) -> DataFrame:
+    """One row: ``primary_key``, the rows whose id is null or shared with another row, and the further counts."""
+    per_key = df.groupBy("id").agg(F.count(F.lit(1)).alias("n"), *(c.alias(name) for name, c in counts.items()))
+    bad = F.when(F.col("id").isNull() | (F.col("n") > 1), F.col("n"))
+    return per_key.agg(F.sum(bad).alias("primary_key"), *(F.sum(name).alias(name) for name in counts))
 
 
-def _not_in(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """Rows of ``child`` with a non-null ``fk`` matching no ``parent.pk``; one row, column ``v``."""
-    per_key = child.where(F.col(fk).isNotNull()).groupBy(fk).agg(F.count(F.lit(1)).alias("n"))
-    parents = parent.where(F.col(pk).isNotNull()).select(F.col(pk).alias(fk)).distinct()
-    orphans = per_key.join(parents, fk, "left_anti")
-    return orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("v"))
+def reference_counts(child: DataFrame, reference: str, parent: DataFrame, **counts: Column) -> DataFrame:
+    """One row: ``foreign_key``, the rows whose reference matches no id of ``parent``, and the further counts."""
+    per_value = child.groupBy(reference).agg(F.count(F.lit(1)).alias("n"), *(c.alias(name) for name, c in counts.items()))
+    known = parent.select(F.col("id").alias(reference)).distinct().withColumn("known", F.lit(True))
+    orphan = F.when(F.col(reference).isNotNull() & F.col("known").isNull(), F.col("n"))
+    return per_value.join(known, reference, "left").agg(F.sum(orphan).alias("foreign_key"), *(F.sum(name).alias(name) for name in counts))
 
 
-def _scan_rules(df: DataFrame, table: str, coordinate_rule: bool) -> DataFrame:
-    null_row = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in REQUIRED[table]])
-    aggs = [F.count_if(null_row).alias("not_null")]
-    if coordinate_rule:
-        aggs.append(F.count_if(out_of_range()).alias("coordinate_range"))
-    return df.agg(*aggs)
+def _report(table: str, counts: DataFrame) -> DataFrame:
+    """One row per counted rule."""
+    rules = [F.struct(F.lit(c).alias("rule"), F.coalesce(F.col(c), F.lit(0)).cast("long").alias("violations")) for c in counts.columns]
+    return counts.select(F.lit(table).alias("table_name"), F.inline(F.array(*rules)))
 
 
 def out_of_range() -> F.Column:
@@ -60,20 +59,17 @@ def out_of_range() -> F.Column:
 
 
 def check_constraints(gps_user: DataFrame, activity: DataFrame, track_point: DataFrame) -> DataFrame:
-    """Violations of key, reference, required-column and coordinate rules; nine rows."""
-    user_scan = _scan_rules(gps_user, "gps_user", False)
-    act_scan = _scan_rules(activity, "activity", False)
-    pt_scan = _scan_rules(track_point, "track_point", True)
+    """Violations of key, reference, required-column and coordinate rules; nine rows.
+
+    The points are read twice: once by id, and once by activity for all other rules.
+    """
+    by_activity = {"not_null": _missing("track_point"), "coordinate_range": F.count_if(out_of_range())}
     parts = [
-        _rule("gps_user", "primary_key", primary_key_violations(gps_user), "v"),
-        _rule("gps_user", "not_null", user_scan, "not_null"),
-        _rule("activity", "primary_key", primary_key_violations(activity), "v"),
-        _rule("activity", "foreign_key", _not_in(activity, "user_id", gps_user, "id"), "v"),
-        _rule("activity", "not_null", act_scan, "not_null"),
-        _rule("track_point", "primary_key", primary_key_violations(track_point), "v"),
-        _rule("track_point", "foreign_key", _not_in(track_point, "activity_id", activity, "id"), "v"),
-        _rule("track_point", "not_null", pt_scan, "not_null"),
-        _rule("track_point", "coordinate_range", pt_scan, "coordinate_range"),
+        _report("gps_user", key_counts(gps_user, not_null=_missing("gps_user"))),
+        _report("activity", key_counts(activity, not_null=_missing("activity"))),
+        _report("activity", reference_counts(activity, "user_id", gps_user)),
+        _report("track_point", key_counts(track_point)),
+        _report("track_point", reference_counts(track_point, "activity_id", activity, **by_activity)),
     ]
     return reduce(DataFrame.unionByName, parts)
 

@@ -12,12 +12,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from trailscope.operators import activity_stats as acts
+from trailscope.operators import modes
 from trailscope.operators import movement as mv
 from trailscope.operators import points as pts
 from trailscope.operators import proximity as px
 from trailscope.operators import quality as qa
 from trailscope.operators import segments as seg
-from trailscope.operators import trips
+from trailscope.operators import stays, trips
 from trailscope.sources import store as st
 
 
@@ -235,3 +236,24 @@ def trip_speed_outliers(spark: SparkSession, root: str, limits_kmh: Mapping[str,
 def origin_destination_flows(spark: SparkSession, root: str, cells_per_degree: int = 20) -> DataFrame:
     s = _store(spark, root)
     return trips.origin_destination_flows(s.activity, s.track_point, cells_per_degree)
+
+
+# ---------------------------------------------------------------- stays, shapes and modes
+
+
+def stay_points(spark: SparkSession, root: str, radius_m: float = 200.0, min_minutes: int = 20) -> DataFrame:
+    s = _store(spark, root)
+    return stays.stay_points(s.activity, s.track_point, radius_m, min_minutes)
+
+
+def user_places(spark: SparkSession, root: str, link_m: float = 200.0) -> DataFrame:
+    return stays.user_places(stay_points(spark, root), link_m)
+
+
+def simplify_tracks(spark: SparkSession, root: str, tolerance_m: float = 10.0) -> DataFrame:
+    return stays.simplify_tracks(_store(spark, root).track_point, tolerance_m)
+
+
+def infer_transport_modes(spark: SparkSession, root: str) -> DataFrame:
+    s = _store(spark, root)
+    return modes.infer_transport_modes(s.activity, s.track_point)

@@ -6,11 +6,11 @@ The store folder defaults to a fresh folder under the cluster's shared folder
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailscope.sources import loader, raw
-from trailscope.sources.store import RawTree, read_raw_tree, read_store
+from trailscope.sources import cleaning, loader, raw
+from trailscope.sources.store import RawTree, Store, read_raw_tree, read_store, read_table
 from trailscope.sources.tree import read_tree
 
 
@@ -72,3 +72,48 @@ def load_dataset_folder(
 ) -> DataFrame:
     """Load a dataset folder on disk (``labeled_ids.txt`` and ``Data/``) into a store."""
     return loader.load_dataset(spark, read_tree(spark, dataset_dir), store_dir, max_points, run_id)
+
+
+def load_tree_in_batches(
+    spark: SparkSession, root: str, batches: int = 3, store_dir: str | None = None, max_points: int = raw.MAX_POINTS
+) -> DataFrame:
+    """Append the raw tree to the store in ``batches`` loads, a share of the users each.
+
+    Returns every user of the final store with the number of activities and points.
+    """
+    target = store_dir or loader.new_store_dir(spark)
+    tree = read_raw_tree(spark, root)
+
+    def share(table: DataFrame, user: Column, batch: int) -> DataFrame:
+        return table.where(F.pmod(F.xxhash64(user), F.lit(batches)) == batch)
+
+    for batch in range(batches):
+        part = RawTree(
+            share(tree.user_dir, F.col("name"), batch),
+            tree.labeled_id_line,
+            share(tree.label_file, F.regexp_extract("path", raw.LABEL_PATH, 1), batch),
+            share(tree.trajectory_file, F.regexp_extract("path", raw.TRAJECTORY_PATH, 1), batch),
+        )
+        loader.load_into_store(spark, read_store(spark, root), loader.store_paths(root), part, target, max_points)
+    return user_sizes(loader.read_published(spark, target))
+
+
+def user_sizes(store: Store) -> DataFrame:
+    """Every user with flag, number of activities and number of points."""
+    points = store.track_point.groupBy("activity_id").agg(F.count(F.lit(1)).alias("n")).withColumnRenamed("activity_id", "id")
+    per_user = store.activity.join(points, "id", "left").groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_activities"), F.sum("n").alias("n_points")
+    )
+    users = store.gps_user.withColumnRenamed("id", "user_id").join(per_user, "user_id", "left")
+    return users.select("user_id", "has_labels", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_activities", "n_points")))
+
+
+def build_clean_store(spark: SparkSession, root: str, store_dir: str | None = None, gap_seconds: int = 360) -> DataFrame:
+    """Publish a cleaned copy of the store under ``root``; return its activities with their origin."""
+    return cleaning.build_clean_store(spark, read_store(spark, root), store_dir or loader.new_store_dir(spark), gap_seconds)
+
+
+def load_with_quarantine(spark: SparkSession, root: str, store_dir: str | None = None, max_points: int = raw.MAX_POINTS) -> DataFrame:
+    """Load the later files under ``root``, malformed ones set aside; return one row per file."""
+    files, labels = (read_table(spark, root, name) for name in ("incoming_file", "label_file"))
+    return cleaning.load_with_quarantine(spark, files, labels, store_dir or loader.new_store_dir(spark), max_points)

@@ -46,6 +46,10 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "user_daily_activity_calendar": an.user_daily_activity_calendar,
     "trip_speed_outliers": an.trip_speed_outliers,
     "origin_destination_flows": an.origin_destination_flows,
+    "stay_points": an.stay_points,
+    "user_places": an.user_places,
+    "simplify_tracks": an.simplify_tracks,
+    "infer_transport_modes": an.infer_transport_modes,
     "adjacent_proximity_user_count": an.adjacent_proximity_user_count,
     "adjacent_proximity_points": an.adjacent_proximity_points,
     "proximity_users": an.proximity_users,

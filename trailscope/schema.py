@@ -57,4 +57,5 @@ RAW_TABLES = {
     "label_file": RAW_FILE,
     "trajectory_file": RAW_FILE,
 }
-ALL_TABLES = {**STORE_TABLES, **RAW_TABLES}
+# incoming_file holds trajectory files delivered after the tree was collected.
+ALL_TABLES = {**STORE_TABLES, **RAW_TABLES, "incoming_file": RAW_FILE}

@@ -66,19 +66,16 @@ def start_trajectory_load(
 ) -> StreamingQuery:
     """Append each micro-batch of (path, text) trajectory files to a streamed store.
 
-    The users are written once. Each batch writes its points, then the
+    Each batch writes the users not stored yet, its points, and the
     activities derived from them (the text is parsed once), into folders of
-    its own, checks them against the users, and becomes
+    its own, checks them against the stored users, and becomes
     visible through one row of the store's batch log, which also records the
     batch's largest ids so the next batch places its ids above them. A
     replayed batch finds its log row and is skipped.
     """
     spark = files.sparkSession
     users_dir = f"{store_dir}/gps_user"
-    if not batches.is_logged(spark, users_dir, 0):
-        attempt = batches.new_attempt()
-        loader.write_table(raw.load_users(user_dir, labeled_id_line), batches.batch_path(users_dir, 0, attempt))
-        batches.log_batch(spark, users_dir, 0, attempt)
+    all_users = raw.load_users(user_dir, labeled_id_line)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         if batches.is_logged(spark, store_dir, batch_id):
@@ -88,6 +85,9 @@ def start_trajectory_load(
         p_base = (largest["track_point"] or 0) + 1
         pts = raw.load_track_points(user_dir, batch, max_points, a_base, p_base)
         attempt = batches.new_attempt()
+        user_path = batches.batch_path(users_dir, batch_id, attempt)
+        stored = batches.read_batches(spark, users_dir, STORE_TABLES["gps_user"], log_dir=store_dir)
+        loader.write_table(all_users.join(stored, "id", "left_anti"), user_path)
         act_path = batches.batch_path(f"{store_dir}/activity", batch_id, attempt)
         pt_path = batches.batch_path(f"{store_dir}/track_point", batch_id, attempt)
         loader.write_table(pts.select(*[f.name for f in TRACK_POINT.fields]), pt_path)
@@ -96,7 +96,7 @@ def start_trajectory_load(
         loader.write_table(acts.select(*LOAD_ACTIVITY_COLUMNS), act_path)
         _, top = loader.check_tables(
             {
-                "gps_user": batches.read_batches(spark, users_dir, STORE_TABLES["gps_user"]),
+                "gps_user": stored.unionByName(spark.read.schema(STORE_TABLES["gps_user"]).parquet(user_path)),
                 "activity": spark.read.schema(STORE_TABLES["activity"]).parquet(act_path),
                 "track_point": spark.read.schema(STORE_TABLES["track_point"]).parquet(pt_path),
             }
@@ -110,7 +110,7 @@ def start_trajectory_load(
 def read_stream_store(spark: SparkSession, store_dir: str) -> Store:
     """The store a streamed load has committed so far."""
     return Store(
-        batches.read_batches(spark, f"{store_dir}/gps_user", STORE_TABLES["gps_user"]),
+        batches.read_batches(spark, f"{store_dir}/gps_user", STORE_TABLES["gps_user"], log_dir=store_dir),
         batches.read_batches(spark, f"{store_dir}/activity", STORE_TABLES["activity"], log_dir=store_dir),
         batches.read_batches(spark, f"{store_dir}/track_point", STORE_TABLES["track_point"], log_dir=store_dir),
     )
