@@ -35,6 +35,13 @@ def test_search_finds_most_true_neighbours(spark):
     assert len(hits) == 75 and np.mean(hits) >= 0.9
 
 
+def test_small_chunks_find_the_same(spark):
+    vectors = np.random.default_rng(4).normal(size=(400, 8))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    whole, split = (vector_search.nearest_neighbours(rows, "vec_id % 5 = 0", 5, vector_search.Curves(windows=4, chunk=c)) for c in (8192, 10))
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in whole.collect()) == sorted((r.query_id, r["rank"], r.vec_id) for r in split.collect())
+
+
 def test_unusable_vectors_take_no_part(spark):
     values = [[1.0, 0.0], [1.0, 0.0], [0.0, 1.0], None, [], [0.0, 0.0], [float("nan"), 1.0], [None, 1.0], [2.0, 2.0], [1.0, 2.0, 3.0]]
     rows = spark.createDataFrame([*enumerate(values), (20, [1.0, 0.0]), (None, [1.0, 1.0])], "vec_id long, embedding array<float>")

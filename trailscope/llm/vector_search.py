@@ -28,7 +28,7 @@ class Curves:
     merged: int = 3
     directions: int = 4
     bits: int = 12
-    chunk: int = 8192  # vectors of a window that one group holds
+    chunk: int = 8192  # vectors of a window, and queries, that one group holds
     seed: int = 5
 
 
@@ -111,7 +111,7 @@ def nearest_neighbours(vectors: DataFrame, queries: str, k: int = 20, how: Curve
     distinct = saved(distinct.select(F.col("ids")[0].alias("code"), "ids", "is_query", F.size("vector").alias("dim"), "vector"), "vectors")
 
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, v: s + v.cast("double") * v))
-    n, longest = distinct.agg(F.count("*"), F.max(length)).first()
+    n, n_queries, longest = distinct.agg(F.count("*"), F.count_if("is_query"), F.max(length)).first()
     rows = distinct.select("code", F.lit(False).alias("is_query"), "dim", "vector")
     rows = saved(_along_curves(rows.union(distinct.where("is_query").select(rows.columns)), how, longest or 1.0), "curves")
 
@@ -119,10 +119,18 @@ def nearest_neighbours(vectors: DataFrame, queries: str, k: int = 20, how: Curve
     bounds = rows.where("NOT is_query").groupBy("dim", "curve").agg(F.percentile_approx("position", cuts, 10_000).alias("bounds"))
     placed = rows.join(F.broadcast(bounds), ["dim", "curve"])  # one short row per curve and vector length
     placed = placed.withColumn("window", F.size(F.filter("bounds", lambda b: b < F.col("position")))).drop("bounds", "position")
+    # Every chunk of a window's vectors meets every chunk of the queries that look there.
     chunks = max(1, -(-n // (how.windows * how.chunk)))
+    query_chunks = max(1, -(-n_queries * how.merged // (how.windows * how.chunk)))
     first = F.greatest(F.lit(0), F.least(F.col("window") - how.merged // 2, F.lit(how.windows - how.merged)))
-    candidates = placed.where("NOT is_query").withColumn("chunk", F.pmod(F.xxhash64("code"), F.lit(chunks)))
-    searching = placed.where("is_query").withColumn("window", F.explode(F.sequence(first, first + how.merged - 1))).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)).cast("array<long>")))
+
+    def dealt(rows: DataFrame, own: str, own_chunks: int, other: str, other_chunks: int) -> DataFrame:
+        rows = rows.withColumn(own, F.pmod(F.xxhash64("code"), F.lit(own_chunks)))
+        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_chunks - 1)).cast("array<long>")))
+
+    candidates = dealt(placed.where("NOT is_query"), "chunk", chunks, "query_chunk", query_chunks)
+    looking = placed.where("is_query").withColumn("window", F.explode(F.sequence(first, first + how.merged - 1)))
+    searching = dealt(looking, "query_chunk", query_chunks, "chunk", chunks).select(candidates.columns)
     searching = searching.toDF(*searching.columns)  # columns of its own, apart from those of the candidates
 
     def compare(candidates: pa.Table, queries: pa.Table) -> pa.Table:
@@ -141,7 +149,7 @@ def nearest_neighbours(vectors: DataFrame, queries: str, k: int = 20, how: Curve
             out.append((np.repeat(part.column("code").to_numpy(), best.shape[1]), codes[best].ravel(), scores.ravel()))
         return pa.table([np.concatenate(c) for c in zip(*out)], names)
 
-    keys = ["dim", "curve", "window", "chunk"]
+    keys = ["dim", "curve", "window", "chunk", "query_chunk"]
     seen = candidates.groupBy(*keys).cogroup(searching.groupBy(*keys)).applyInArrow(compare, "query long, code long, score double")
     best_first = [F.desc("score"), F.asc("code")]
     seen = seen.groupBy("query", "code").agg(F.max("score").alias("score"))
