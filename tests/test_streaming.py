@@ -134,3 +134,13 @@ def test_users_who_join_later_are_loaded(spark, scratch):
     got = sj.stream_load_trajectory_files(spark, root, store_dir=store_dir)
     assert_same_rows(got.drop("id"), rj.load_activities(spark, src).drop("id").toPandas())
     assert sj.read_stream_store(spark, store_dir).gps_user.count() == users.num_rows
+
+
+def test_stream_without_labelled_points_is_empty(spark, scratch):
+    src = data_dir("sf0.001")
+    root = os.path.join(scratch, "in")
+    os.makedirs(root)
+    _link_static(src, root, ["track_point"])
+    activity = pq.read_table(os.path.join(src, "activity.parquet"))
+    pq.write_table(activity.slice(0, 0), os.path.join(root, "activity.parquet"))
+    assert sj.stream_daily_distance_by_user_mode(spark, root, out_dir=os.path.join(scratch, "out")).count() == 0

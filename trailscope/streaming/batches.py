@@ -84,13 +84,13 @@ def log_batch(spark: SparkSession, out_dir: str, batch_id: int, attempt: str, fi
     spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{out_dir}/{LOG}")
 
 
-def append_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
-    """Write one micro-batch's rows once, whatever the number of replays."""
+def append_batch(df: DataFrame, out_dir: str, batch_id: int, folder_by: str | None = None) -> None:
+    """Write one micro-batch's rows once, whatever the number of replays; ``folder_by`` names a column that makes folders."""
     spark = df.sparkSession
     if is_logged(spark, out_dir, batch_id):
         return
     attempt = new_attempt()
-    df.write.mode("errorifexists").parquet(batch_path(out_dir, batch_id, attempt))
+    df.write.mode("errorifexists").parquet(batch_path(out_dir, batch_id, attempt), partitionBy=folder_by)
     log_batch(spark, out_dir, batch_id, attempt)
 
 

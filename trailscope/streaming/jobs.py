@@ -14,19 +14,23 @@ The ``(spark, root)`` functions read the tables under ``root`` as streams
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trailscope.functions.geo import haversine_km
 from trailscope.functions.time import seconds_between
 from trailscope.operators.movement import long_gap_seconds
+from trailscope.operators.segments import BLOCK_SIZE, successor_pairs, track_segments
 from trailscope.schema import RAW_FILE, STORE_TABLES, TRACK_POINT
 from trailscope.sources import loader, raw
 from trailscope.sources.store import Store, read_raw_tree, read_table, table_path
-from trailscope.streaming import batches, state
+from trailscope.streaming import batches
 
-EPOCH = "1970-01-01 00:00:00"
+# Folders into which the streamed points are dealt by activity.
+BUCKETS = 64
+STORED_POINT = "id long, activity_id long, lat double, lon double, date_time timestamp_ntz, bucket int"
 LOAD_ACTIVITY_COLUMNS = [
     "id", "user_id", "file_name", "transportation_mode", "start_date_time", "end_date_time", "n_points",
 ]
@@ -37,10 +41,6 @@ def stream_source(root: str, name: str) -> str:
     return table_path(root, name) + "*"
 
 
-def _wall_seconds(col: str) -> F.Column:
-    return seconds_between(F.lit(EPOCH).cast("timestamp_ntz"), F.col(col))
-
-
 def _run(query_builder, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -141,134 +141,79 @@ def stream_load_trajectory_files(
     return loaded_activities(spark, target)
 
 
-# ---------------------------------------------------------------- gap counts
-
+# ---------------------------------------------------------------- figures of activities
 
-def _block(block_size: int) -> F.Column:
-    return F.floor(F.col("id") / F.lit(int(block_size))).alias("block")
 
+def start_activity_figures(
+    points: DataFrame, activity: DataFrame, measure: Callable[[DataFrame], DataFrame], out_dir: str, available_now: bool = True
+) -> StreamingQuery:
+    """Keep ``measure`` of each activity current while its points stream in, in any order.
 
-def start_gap_counts(points: DataFrame, activity: DataFrame, out_dir: str, minutes: int = 5,
-                     available_now: bool = True, block_size: int = state.BLOCK_SIZE) -> StreamingQuery:
-    """Keep each (activity, id block)'s long-gap count and edges current while points stream in."""
-    owners = activity.select(F.col("id").alias("activity_id"), "user_id")
-    keyed = points.join(owners, "activity_id").select(
-        "activity_id", _block(block_size), "user_id", F.col("id").alias("ids"), _wall_seconds("date_time").alias("ts")
-    )
-    threshold = long_gap_seconds(minutes)
-
-    def update(key, pdfs, st):
-        return state.long_gaps(key, pdfs, st, threshold)
+    A batch first stores its points, then measures the activities it touched
+    from all their stored points. Points lie in a fixed number of buckets by
+    activity, so a batch reads only the buckets it touches. Both writes happen
+    once, whatever is replayed.
+    """
+    wanted = activity.select(F.col("id").alias("activity_id"))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        bucket = F.pmod(F.xxhash64("activity_id"), F.lit(BUCKETS)).cast("int")
+        rows = batch.join(wanted, "activity_id", "left_semi").select("id", "activity_id", "lat", "lon", "date_time", bucket.alias("bucket"))
+        touched = rows.select("activity_id", "bucket").distinct()
+        buckets = [r.bucket for r in rows.select("bucket").distinct().collect()]  # at most BUCKETS
+        if not buckets:
+            return
+        batches.append_batch(rows, f"{out_dir}/points", batch_id, "bucket")
+        stored = batches.read_batches(spark, f"{out_dir}/points", STORED_POINT).where(F.col("bucket").isin(buckets))
+        figures = measure(stored.join(touched, ["activity_id", "bucket"], "left_semi"))
+        batches.append_batch(figures.withColumn("version", F.lit(batch_id).cast("long")), f"{out_dir}/figures", batch_id)
 
-    counted = keyed.groupBy("activity_id", "block").applyInPandasWithState(
-        update, state.GAP_OUTPUT, state.GAP_STATE, "update", "NoTimeout"
-    )
-    builder = counted.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: batches.append_batch(df, f"{out_dir}/gaps", batch_id)
-    )
-    return _run(builder, f"{out_dir}/_checkpoints/gaps", available_now)
+    return _run(points.writeStream.foreachBatch(update), f"{out_dir}/_checkpoints/figures", available_now)
 
 
-def _latest(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """The highest-version row of each key."""
-    picked = F.max_by(F.struct(*values), "version").alias("v")
-    return rows.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+def current_figures(spark: SparkSession, out_dir: str, schema: str, keys: list[str], value: str) -> DataFrame:
+    """The newest ``value`` of each key."""
+    rows = batches.read_batches(spark, f"{out_dir}/figures", f"{schema}, version long")
+    return rows.groupBy(*keys).agg(F.max_by(value, "version").alias(value))
 
 
-def current_invalid_activities_per_user(spark: SparkSession, out_dir: str, minutes: int = 5) -> DataFrame:
-    """Per user, activities whose latest state has a long gap, inside a block or across block edges."""
-    rows = batches.read_batches(spark, out_dir + "/gaps", state.GAP_OUTPUT)
-    blocks = _latest(rows, ["activity_id", "block"], ["user_id", "n_long_gaps", "head_ts", "tail_ts"])
-    following = Window.partitionBy("activity_id").orderBy("block")
-    edge_gap = F.lead("head_ts").over(following) - F.col("tail_ts")
-    per_block = blocks.select(
-        "activity_id",
-        "user_id",
-        (F.col("n_long_gaps") + F.when(edge_gap >= long_gap_seconds(minutes), 1).otherwise(0)).alias("n"),
-    )
-    return (
-        per_block.groupBy("activity_id", "user_id")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") > 0)
-        .groupBy("user_id")
-        .agg(F.count_distinct("activity_id").alias("invalid_activities"))
-    )
+def _point_stream(spark: SparkSession, root: str, max_files_per_trigger: int) -> DataFrame:
+    source = spark.readStream.schema(TRACK_POINT).option("maxFilesPerTrigger", max_files_per_trigger)
+    return source.parquet(stream_source(root, "track_point"))
 
 
 def stream_invalid_activities_per_user(
     spark: SparkSession, root: str, out_dir: str | None = None, minutes: int = 5, max_files_per_trigger: int = 1,
-    block_size: int = state.BLOCK_SIZE,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Stream the track points under ``root``; return per-user invalid-activity counts."""
     target = out_dir or loader.new_store_dir(spark, "trailscope-stream-gaps")
-    pts = (
-        spark.readStream.schema(TRACK_POINT)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(stream_source(root, "track_point"))
-    )
-    start_gap_counts(pts, read_table(spark, root, "activity"), target, minutes, block_size=block_size).awaitTermination()
-    return current_invalid_activities_per_user(spark, target, minutes)
-
-
-# ---------------------------------------------------------------- daily distance
+    activity = read_table(spark, root, "activity")
 
+    def long_gaps(points: DataFrame) -> DataFrame:
+        gap = seconds_between("date_time", "next_date_time")
+        steps = successor_pairs(points, ["date_time"], block_size)
+        return steps.groupBy("activity_id").agg(F.count_if(gap >= long_gap_seconds(minutes)).alias("n_long_gaps"))
 
-def start_daily_distance(points: DataFrame, activity: DataFrame, out_dir: str,
-                         available_now: bool = True, block_size: int = state.BLOCK_SIZE) -> StreamingQuery:
-    """Keep each labelled (activity, id block)'s kilometres per day and edges current while points stream in."""
-    labelled = activity.where(F.col("transportation_mode").isNotNull()).select(F.col("id").alias("activity_id"))
-    keyed = points.join(labelled, "activity_id").select(
-        "activity_id", _block(block_size), F.col("id").alias("ids"), _wall_seconds("date_time").alias("ts"), "lat", "lon"
-    )
-    per_day = keyed.groupBy("activity_id", "block").applyInPandasWithState(
-        state.daily_distance, state.DIST_OUTPUT, state.DIST_STATE, "update", "NoTimeout"
-    )
-    builder = per_day.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: batches.append_batch(df, f"{out_dir}/daily", batch_id)
-    )
-    return _run(builder, f"{out_dir}/_checkpoints/daily", available_now)
-
-
-def current_daily_distance(spark: SparkSession, out_dir: str, activity: DataFrame) -> DataFrame:
-    """Kilometres per (user, mode, day) from the latest state of each block, edges included."""
-    rows = batches.read_batches(spark, out_dir + "/daily", state.DIST_OUTPUT)
-    inner = _latest(
-        rows.where(F.col("kind") == "day"), ["activity_id", "block", "travel_day"], ["km", "n_segments"]
-    ).select("activity_id", "travel_day", "km", "n_segments")
-    edge_cols = ["head_ts", "head_lat", "head_lon", "tail_ts", "tail_lat", "tail_lon"]
-    edges = _latest(rows.where(F.col("kind") == "edge"), ["activity_id", "block"], edge_cols)
-    following = Window.partitionBy("activity_id").orderBy("block")
-    crossing = edges.select(
-        "activity_id",
-        F.floor(F.col("tail_ts") / F.lit(86400)).alias("travel_day"),
-        haversine_km(
-            "tail_lat", "tail_lon", F.lead("head_lat").over(following), F.lead("head_lon").over(following)
-        ).alias("km"),
-        F.lead("head_ts").over(following).isNotNull().alias("has_next"),
-    ).where("has_next").select("activity_id", "travel_day", "km", F.lit(1).cast("long").alias("n_segments"))
-    owners = activity.select(F.col("id").alias("activity_id"), "user_id", "transportation_mode")
-    day = F.date_add(F.lit("1970-01-01").cast("date"), F.col("travel_day").cast("int"))
-    return (
-        inner.unionByName(crossing)
-        .join(owners, "activity_id")
-        .groupBy("user_id", "transportation_mode", day.alias("travel_date"))
-        .agg(F.sum("km").alias("total_km"), F.sum("n_segments").alias("n"))
-        .where(F.col("n") > 0)
-        .drop("n")
-    )
+    start_activity_figures(_point_stream(spark, root, max_files_per_trigger), activity, long_gaps, target).awaitTermination()
+    invalid = current_figures(spark, target, "activity_id long, n_long_gaps long", ["activity_id"], "n_long_gaps").where("n_long_gaps > 0")
+    owners = activity.select(F.col("id").alias("activity_id"), "user_id")
+    return invalid.join(owners, "activity_id").groupBy("user_id").agg(F.count_distinct("activity_id").alias("invalid_activities"))
 
 
 def stream_daily_distance_by_user_mode(
-    spark: SparkSession, root: str, out_dir: str | None = None, max_files_per_trigger: int = 1,
-    block_size: int = state.BLOCK_SIZE,
+    spark: SparkSession, root: str, out_dir: str | None = None, max_files_per_trigger: int = 1, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Stream the track points under ``root``; return kilometres per user, mode and day."""
     target = out_dir or loader.new_store_dir(spark, "trailscope-stream-daily")
-    activity = read_table(spark, root, "activity")
-    pts = (
-        spark.readStream.schema(TRACK_POINT)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(stream_source(root, "track_point"))
-    )
-    start_daily_distance(pts, activity, target, block_size=block_size).awaitTermination()
-    return current_daily_distance(spark, target, activity)
+    labelled = read_table(spark, root, "activity").where(F.col("transportation_mode").isNotNull())
+
+    def daily_km(points: DataFrame) -> DataFrame:
+        day = F.to_date("date_time").alias("travel_date")
+        return track_segments(points, block_size=block_size).groupBy("activity_id", day).agg(F.sum("distance_km").alias("km"))
+
+    start_activity_figures(_point_stream(spark, root, max_files_per_trigger), labelled, daily_km, target).awaitTermination()
+    daily = current_figures(spark, target, "activity_id long, travel_date date, km double", ["activity_id", "travel_date"], "km")
+    owners = labelled.select(F.col("id").alias("activity_id"), "user_id", "transportation_mode")
+    return daily.join(owners, "activity_id").groupBy("user_id", "transportation_mode", "travel_date").agg(F.sum("km").alias("total_km"))
