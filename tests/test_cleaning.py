@@ -10,7 +10,7 @@ from tests.conftest import data_dir
 from trailscope.operators import movement, quality
 from trailscope.plans import loads
 from trailscope.plans import raw_jobs as rj
-from trailscope.schema import ACTIVITY, GPS_USER, RAW_FILE, TRACK_POINT
+from trailscope.schema import ACTIVITY, GPS_USER, RAW_FILE, STORE_TABLES, TRACK_POINT
 from trailscope.sources import cleaning, loader
 from trailscope.sources.store import Store, read_store
 
@@ -28,6 +28,8 @@ def test_clean_store_cuts_at_gaps(spark, scratch):
     at = [START + dt.timedelta(seconds=s) for s in (0, 359, 719)]
     assert [tuple(r) for r in found] == [(1, 1, "u", "walk", at[0], at[1], 2, 1), (1, 2, "u", "walk", at[2], at[2], 1, 1)]
     assert loader.read_published(spark, scratch).gps_user.count() == 3
+    for name, schema in STORE_TABLES.items():  # the files hold the store's columns and no others
+        assert spark.read.parquet(*loader.latest_commit(spark, scratch).paths[name]).schema == schema
 
 
 def test_clean_store_has_no_gaps_or_impossible_points(spark, scratch):

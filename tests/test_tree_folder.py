@@ -29,9 +29,10 @@ def test_folder_round_trip(spark, scratch):
     _write(f"{ds}/Data/000/labels.txt", label_text([f"{T0:{fmt}}\t{end:{fmt}}\twalk"]))
     _write(f"{ds}/Data/001/Trajectory/20081023235800.plt", plt([point_line(3)] * 2600))
     _write(f"{ds}/Data/010/labels.txt", label_text([]))
+    os.makedirs(f"{ds}/Data/020")  # a user without any file
 
     tree = read_tree(spark, ds)
-    assert sorted(r.name for r in tree.user_dir.collect()) == ["000", "001", "010"]
+    assert sorted(r.name for r in tree.user_dir.collect()) == ["000", "001", "010", "020"]
     assert sorted(r.path for r in tree.trajectory_file.collect()) == [
         "Data/000/Trajectory/20081023235800.plt",
         "Data/000/Trajectory/with space.plt",
@@ -39,10 +40,10 @@ def test_folder_round_trip(spark, scratch):
     ]
     store_dir = os.path.join(scratch, "store")
     counts = {r.table_name: r.n_rows for r in loads.load_dataset_folder(spark, ds, store_dir).collect()}
-    assert counts == {"gps_user": 3, "activity": 2, "track_point": 4}
+    assert counts == {"gps_user": 4, "activity": 2, "track_point": 4}
     store = loader.read_published(spark, store_dir)
     users = {r.id: r.has_labels for r in store.gps_user.collect()}
-    assert users == {"000": True, "001": False, "010": True}
+    assert users == {"000": True, "001": False, "010": True, "020": False}
     modes = sorted((r.transportation_mode or "") for r in store.activity.collect())
     assert modes == ["", "walk"]
     assert store.track_point.where(F.col("altitude") != 100).count() == 0

@@ -55,21 +55,23 @@ def build_clean_store(spark: SparkSession, store: Store, store_dir: str, gap_sec
     paths = {name: [f"{store_dir}/v-{version}/{name}"] for name in loader.TABLE_ORDER}
     kept = dedupe_activities(store.activity)
     points = clean_points(kept, store.track_point, gap_seconds)
-    loader.write_table(points, paths["track_point"][0])
-    written = spark.read.schema(points.schema).parquet(*paths["track_point"])
-    pieces = written.groupBy(F.col("activity_id").alias("id"), "source_activity_id", "piece").agg(
+    loader.write_table(points.select(STORE_TABLES["track_point"].names), paths["track_point"][0])
+    # Grouping reuses the shuffle by source activity, so this pass only sorts and sums.
+    pieces = points.groupBy("source_activity_id", "piece", F.col("activity_id").alias("id")).agg(
         F.min_by("date_time", "id").alias("start_date_time"),
         F.max_by("date_time", "id").alias("end_date_time"),
         F.count(F.lit(1)).alias("n_points"),
         F.count("altitude").alias("n_altitudes"),
     )
     owners = kept.select(F.col("id").alias("source_activity_id"), "user_id", "transportation_mode")
-    activities = pieces.join(owners, "source_activity_id").select("id", *PIECE_COLUMNS)
-    loader.write_table(activities, paths["activity"][0])
+    origins = pieces.join(owners, "source_activity_id").select("id", *PIECE_COLUMNS)
+    loader.write_table(origins, f"{store_dir}/v-{version}/activity_origin")
+    written = spark.read.schema(origins.schema).parquet(f"{store_dir}/v-{version}/activity_origin")
+    loader.write_table(written.select(STORE_TABLES["activity"].names), paths["activity"][0])
     loader.write_table(store.gps_user, paths["gps_user"][0])
     counts, top = loader.check_before_publish(spark, paths)
     loader.publish(spark, store_dir, loader.Commit(version, version, paths, counts, top, number))
-    return spark.read.schema(activities.schema).parquet(*paths["activity"]).select(*PIECE_COLUMNS)
+    return written.select(*PIECE_COLUMNS)
 
 
 # ---------------------------------------------------------------- deliveries with malformed files

@@ -12,10 +12,9 @@ reading are spread over the cluster like any other file scan. Paths are kept
 relative to the dataset folder (``Data/<user>/...``), as the parsing jobs
 expect.
 
-Spark's file listing sees files, not folders: a user folder with no file at
-all is not seen. Pass ``user_names`` (a DataFrame with a ``name`` column, for
-example from an inventory of the storage) to include such users; otherwise the
-users are the folders that hold at least one file.
+Every folder under ``Data`` is a user, also one without any file. Spark's file
+sources list files only, so these folders are listed through Hadoop's file
+system, which serves every storage that Spark reads.
 """
 
 from __future__ import annotations
@@ -42,7 +41,15 @@ def _whole_files(spark: SparkSession, pattern: str) -> DataFrame:
     return df.select(F.regexp_extract(path, RELATIVE_PATH, 1).alias("path"), F.col("value").alias("text"))
 
 
-def read_tree(spark: SparkSession, dataset_dir: str, user_names: DataFrame | None = None) -> RawTree:
+def user_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names of all folders in ``data_dir``, in a column ``name``; empty when it does not exist."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(data_dir)
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    found = files.listStatus(path) if files.exists(path) else []
+    return spark.createDataFrame([(f.getPath().getName(),) for f in found if f.isDirectory()], USER_DIR)
+
+
+def read_tree(spark: SparkSession, dataset_dir: str) -> RawTree:
     """The four raw-tree tables of a dataset folder."""
     root = dataset_dir.rstrip("/")
     trajectories = _whole_files(spark, f"{root}/Data/*/Trajectory/*")
@@ -56,17 +63,4 @@ def read_tree(spark: SparkSession, dataset_dir: str, user_names: DataFrame | Non
             id_lines = spark.createDataFrame([], LABELED_ID_LINE)
         else:
             raise
-    if user_names is None:
-        owner = F.regexp_extract("path", "^Data/([^/]+)/", 1)
-        user_names = (
-            trajectories.select(owner.alias("name"))
-            .unionByName(labels.select(owner.alias("name")))
-            .where(F.col("name") != "")
-            .distinct()
-        )
-    return RawTree(
-        user_names.select(F.col("name").cast(USER_DIR["name"].dataType)),
-        id_lines,
-        labels,
-        trajectories,
-    )
+    return RawTree(user_folders(spark, f"{root}/Data"), id_lines, labels, trajectories)
