@@ -72,18 +72,30 @@ def test_toxicity_votes_separate_held_out_documents(spark):
     assert ((got.predicted == 1).to_numpy() == marked)[got.held_out].mean() > 0.95
 
 
-def test_block_search_equals_comparing_with_every_text():
+def test_a_copy_of_a_toxic_text_with_rare_words_is_toxic(spark):
+    docs, labels, _ = training(spark, "toxic", " nastyword ")
+    rare = "you are nothing but a vorkle gribbit and a smeddling quabfoot of the house"  # insults made up for the test
+    both = spark.createDataFrame([(1000, rare, "en", "src0", 70), (1001, rare, "en", "src0", 70)], DOCS).withColumn("score", F.lit("own"))
+    taught = next(i for i in (1000, 1001) if zlib.crc32(str(i).encode()) % 5)
+    got = toxicity.score_toxicity(docs.union(both), labels.union(spark.createDataFrame([(taught, 1)], labels.schema)))
+    assert [r.predicted for r in got.where("doc_id >= 1000").collect()] == [1, 1]
+
+
+def test_search_equals_comparing_with_every_text():
     rng = random.Random(1)
-    idf = {t: rng.uniform(1, 5) for t in "abcdefgh"}
-    texts = [({t: rng.randint(1, 4) for t in rng.sample("abcdefgh", rng.randint(1, 4))}, rng.randint(0, 1)) for _ in range(900)]
-    index = toxicity.LabelledIndex(texts, idf)
-    every = sorted((index.vector(c), y) for c, y in texts)
-    for counts, _ in texts[:60]:
-        query = dict(index.vector(counts))
-        cosines = np.array([sum(query.get(t, 0) * w for t, w in v) for v, _ in every])
-        best = np.lexsort((np.arange(len(every)), -np.round(cosines, 9)))[: index.neighbours]
-        rows, found = index.nearest(tuple(query.items()))
-        assert np.allclose(found, cosines[best], atol=1e-8)
+    words = [*"abcdefgh", *(f"rare{i}" for i in range(300))]
+    texts = [{t: rng.randint(1, 4) for t in [*rng.sample(words[:8], rng.randint(1, 4)), *rng.sample(words[8:], rng.randint(0, 3))]} for _ in range(900)]
+    keys, counts = (np.array([x for t in texts for x in part(t)]) for part in (lambda t: map(toxicity.term_key, t), dict.values))
+    index = toxicity.LabelledIndex(keys, counts, np.array([len(t) for t in texts]), np.array([i % 2 for i in range(900)]), ["a", "rare7"])
+    assert 0 < len(index.matrix) < len(index.keys)
+    holding = Counter(w for t in texts for w in t)
+    idf = {w: np.log(901 / n) * (toxicity.TELLING_WEIGHT if w in ("a", "rare7") else 1) for w, n in holding.items()}
+    every = np.array([[(1 + np.log(t[w])) * idf[w] if w in t else 0 for w in idf] for t in texts])
+    every /= np.linalg.norm(every, axis=1, keepdims=True)
+    found = index.nearest([{index.places([w])[0]: n for w, n in t.items()} for t in texts[:60]])
+    for query, (rows, cosines) in zip(every, found):
+        best = np.lexsort((np.arange(900), -np.round(every @ query, 9)))[: index.neighbours]
+        assert np.allclose(cosines, (every @ query)[best], atol=1e-8)
 
 
 # ---------------------------------------------------------------- rules

@@ -1,23 +1,21 @@
 """Toxicity by the votes of the most similar labelled texts.
 
-Texts are compared by the cosine of TF-IDF vectors over the terms that tell
-toxic from harmless training texts apart; terms are words and beginnings of
-words, which also catch inflected and compound insults. The labelled texts form
-an inverted index cut into blocks; each term knows its largest weight in every
-block, so a search opens blocks from the most promising one and stops when no
-unopened block can hold a better neighbour. The result equals comparing with
-every labelled text.
+Texts are compared by the cosine of TF-IDF vectors over all their words. Terms
+that tell toxic from harmless training texts apart weigh more; these are words
+and beginnings of words, which also catch inflected and compound insults. An
+inverted index of the labelled texts gives the cosine with every one of them.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +24,10 @@ from trailscope.llm.common import labelled_sample, read_table, saved, train_shar
 
 WORD = re.compile(r"[^\W\d_]+")
 BEGINNINGS = range(4, 9)
-BLOCK = 128
 CACHED_WORDS = 300_000
+COMMON = 1 / 16  # words in a larger share of the labelled texts are compared as a matrix
+AT_ONCE = 64  # texts compared together
+TELLING_WEIGHT = 2.0  # a telling term counts as much as this many other terms of its rarity
 
 
 def terms_of(word: str) -> list[str]:
@@ -35,14 +35,19 @@ def terms_of(word: str) -> list[str]:
     return [word, *(word[:n] + "-" for n in BEGINNINGS if n < len(word))]
 
 
+def term_key(term: str) -> int:
+    """The number that stands for a term in the index."""
+    return xxhash.xxh3_64_intdigest(term) >> 1
+
+
 def signature(text: str | None) -> int:
     """Smallest hash of the text's three-word runs; near copies mostly share it."""
     words = (text or "").split()
     return min((xxhash.xxh3_64_intdigest(" ".join(run)) >> 1 for run in zip(words, words[1:], words[2:])), default=xxhash.xxh3_64_intdigest(" ".join(words)) >> 1)
 
 
-def telling_terms(texts: DataFrame, evidence: float = 4.0, times: float = 4.0, least: int = 8) -> dict[str, float]:
-    """Terms that occur in toxic texts more often than in others, with their IDF.
+def telling_terms(texts: DataFrame, evidence: float = 4.0, times: float = 4.0, least: int = 8) -> list[str]:
+    """Terms that occur in toxic texts more often than in others.
 
     A term must be in ``least`` texts, in a share of the toxic ones ``times``
     that of the others, and apart by ``evidence`` standard errors. Near copies
@@ -66,97 +71,124 @@ def telling_terms(texts: DataFrame, evidence: float = 4.0, times: float = 4.0, l
     n = {r["y"]: r["count"] for r in once.groupBy("y").count().collect()}
     sums = once.mapInArrow(run, "term string, other long, toxic long").groupBy("term").agg(F.sum("other").alias("b"), F.sum("toxic").alias("a"))
     toxic, other = n.get(1, 0) + 1, n.get(0, 0) + 1
-    shares = sums.where(F.col("a") + F.col("b") >= least).select("term", F.col("a") + F.col("b"), ((F.col("a") + 0.5) / toxic).alias("p"), ((F.col("b") + 0.5) / other).alias("q"))
+    shares = sums.where(F.col("a") + F.col("b") >= least).select("term", ((F.col("a") + 0.5) / toxic).alias("p"), ((F.col("b") + 0.5) / other).alias("q"))
     error = F.sqrt(F.col("p") / toxic + F.col("q") / other)
     chosen = shares.where((F.col("p") > times * F.col("q")) & (F.col("p") - F.col("q") > evidence * error)).collect()
-    return {term: float(np.log((toxic + other) / count)) for term, count, _, _ in sorted(chosen)}
-
-
-class LabelledIndex:
-    """Blocked inverted index of labelled texts, given as (vocabulary term counts, label) pairs."""
-
-    def __init__(self, texts: list[tuple[dict[str, int], int]], idf: dict[str, float], neighbours: int = 15):
-        self.neighbours = neighbours
-        self.base = (sum(y for _, y in texts) + 0.01) / (len(texts) + 1)
-        self.idf = idf
-        self.place = {t: i for i, t in enumerate(idf)}
-        all_rows = [(self.vector(counts), y) for counts, y in texts]
-        rows = sorted((v, y) for v, y in all_rows if v)  # alike texts share blocks
-        # Texts without a telling term speak for others without one.
-        silent = [y for v, y in all_rows if not v]
-        self.silent = (sum(silent) + self.base) / (len(silent) + 1)
-        self.labels = np.array([y for _, y in rows], float)
-        self.blocks = -(-len(rows) // BLOCK)
-        postings: list[list[tuple[int, float]]] = [[] for _ in self.place]
-        for i, (vector, _) in enumerate(rows):
-            for term, weight in vector:
-                postings[term].append((i, weight))
-        self.rows = [np.array([i for i, _ in p], np.int64) for p in postings]
-        self.weights = [np.array([w for _, w in p]) for p in postings]
-        self.cuts = [np.searchsorted(r, np.arange(self.blocks + 1) * BLOCK) for r in self.rows]
-        self.largest = np.zeros((len(postings), self.blocks))
-        for t, (r, w) in enumerate(zip(self.rows, self.weights)):
-            np.maximum.at(self.largest[t], r // BLOCK, w)
-
-    def vector(self, counts: dict[str, int]) -> tuple[tuple[int, float], ...]:
-        """Unit TF-IDF vector as (term, weight) pairs; empty without a known term."""
-        found = sorted((self.place[t], (1 + np.log(n)) * self.idf[t]) for t, n in counts.items())
-        norm = float(np.sqrt(sum(w * w for _, w in found)))
-        return tuple((t, round(float(w) / norm, 9)) for t, w in found)
-
-    def nearest(self, vector: tuple[tuple[int, float], ...]) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and cosines of the ``neighbours`` most similar texts, ties to the smaller row."""
-        bound = sum((w * self.largest[t] for t, w in vector), np.zeros(self.blocks))
-        rows, cosines = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or (len(rows) == self.neighbours and bound[block] < cosines[-1] - 1e-9):
-                break
-            sums = np.zeros(BLOCK)
-            for t, w in vector:
-                part = slice(self.cuts[t][block], self.cuts[t][block + 1])
-                sums[self.rows[t][part] - block * BLOCK] += w * self.weights[t][part]
-            hit = np.flatnonzero(sums > 0)
-            rows, cosines = np.concatenate([rows, hit + block * BLOCK]), np.concatenate([cosines, sums[hit]])
-            best = np.lexsort((rows, -np.round(cosines, 9)))[: self.neighbours]
-            rows, cosines = rows[best], cosines[best]
-        return rows, cosines
-
-    def score(self, vector: tuple[tuple[int, float], ...]) -> tuple[float, int]:
-        """Toxic share of the neighbours' votes, weighted by closeness, with one vote for the base rate; and the number of neighbours."""
-        if not vector:
-            return self.silent, 0
-        rows, cosines = self.nearest(vector)
-        weights = 1 / (1.05 - np.minimum(cosines, 1))
-        return float((weights @ self.labels[rows] + self.base) / (weights.sum() + 1)), len(rows)
+    return sorted(row["term"] for row in chosen)
 
 
-class KnownTerms(dict):
-    """Per word, its terms that are in the vocabulary; remembers what it has seen, up to a bound."""
+class WordTerms(dict):
+    """Per word, what ``look_up`` makes of it and its telling beginnings; remembers what it has seen, up to a bound."""
 
-    def __init__(self, vocabulary: dict[str, float]):
-        self.vocabulary = vocabulary
+    def __init__(self, telling: list[str], look_up: Callable[[list[str]], list]):
+        self.telling, self.look_up = frozenset(telling), look_up
 
-    def __missing__(self, word: str) -> list[str]:
+    def __missing__(self, word: str) -> list:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        found = self[word] = [t for t in terms_of(word) if t in self.vocabulary]
+        first, *beginnings = terms_of(word)
+        found = self[word] = self.look_up([first, *filter(self.telling.__contains__, beginnings)])
         return found
 
-    def count(self, text: str | None) -> dict[str, int]:
-        """Counts of the vocabulary's terms in a text."""
-        counts: Counter = Counter()
-        for found in filter(None, map(self.__getitem__, WORD.findall((text or "").lower()))):
-            counts.update(found)
+    def count(self, text: str | None) -> dict[int, int]:
+        """How often each term occurs in a text."""
+        counts: dict[int, int] = {}
+        for word, n in Counter(WORD.findall((text or "").lower())).items():
+            for term in self[word]:
+                counts[term] = counts.get(term, 0) + n
         return counts
 
 
+class LabelledIndex:
+    """Inverted index of labelled texts.
+
+    ``keys`` and ``counts`` hold the terms of one text after the other, each term
+    once a text; ``sizes`` says how many belong to each text.
+    """
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, sizes: np.ndarray, labels: np.ndarray, telling: list[str] = (), neighbours: int = 15):
+        self.neighbours, self.labels = neighbours, labels.astype(float)
+        self.base = (self.labels.sum() + 0.01) / (len(labels) + 1)
+        self.keys, place, texts_with = np.unique(keys, return_inverse=True, return_counts=True)
+        self.idf = np.log((len(labels) + 1) / texts_with)
+        self.idf[np.isin(self.keys, np.array([term_key(t) for t in telling], np.int64))] *= TELLING_WEIGHT
+        text = np.repeat(np.arange(len(labels)), sizes)
+        order = np.argsort(place, kind="stable")
+        self.rows = text[order].astype(np.min_scalar_type(len(labels)))
+        self.counts = counts[order].astype(np.min_scalar_type(counts.max(initial=0)))
+        self.ends = np.concatenate([[0], np.cumsum(texts_with)])
+        self._weigh()
+        # Texts without a word speak for others without one.
+        silent = self.labels[sizes == 0]
+        self.silent = (silent.sum() + self.base) / (len(silent) + 1)
+
+    def _weigh(self) -> None:
+        """Unit TF-IDF weights of all terms in all texts; those of common terms also as a matrix."""
+        texts_with = np.diff(self.ends)
+        place = np.repeat(np.arange(len(self.keys)), texts_with)
+        self.weights = (1 + np.log(self.counts, dtype=float)) * self.idf[place]
+        self.weights /= np.sqrt(np.bincount(self.rows, self.weights**2, len(self.labels)))[self.rows]
+        common = texts_with > COMMON * len(self.labels)
+        self.column = np.where(common, np.cumsum(common) - 1, -1)  # of the matrix; -1 for all other terms
+        held = common[place]
+        self.matrix = np.zeros((common.sum(), len(self.labels)))
+        self.matrix[self.column[place[held]], self.rows[held]] = self.weights[held]
+
+    def __getstate__(self) -> dict:
+        """Weights follow from the counts, which are far smaller to send to every task."""
+        return {k: v for k, v in self.__dict__.items() if k not in ("weights", "column", "matrix")}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        self._weigh()
+
+    def places(self, terms: list[str]) -> list[int]:
+        """Positions of the terms that some labelled text holds."""
+        keys, found = memoryview(self.keys), []
+        for key in map(term_key, terms):
+            i = bisect_left(keys, key)
+            if i < len(keys) and keys[i] == key:
+                found.append(i)
+        return found
+
+    def nearest(self, texts: list[dict[int, int]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text, given as counts by position: rows and cosines of the ``neighbours`` most similar ones, ties to the smaller row."""
+        common, rest = np.zeros((len(texts), len(self.matrix))), []
+        for i, counts in enumerate(texts):
+            places = np.fromiter(counts, np.int64, len(counts))
+            weights = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.idf[places]
+            weights /= np.sqrt(weights @ weights) or 1.0
+            column = self.column[places]
+            common[i, column[column >= 0]] = weights[column >= 0]
+            rest.append((places[column < 0], weights[column < 0]))
+        for cosines, (places, weights) in zip(common @ self.matrix, rest):
+            if len(places):
+                starts, ends = self.ends[places], self.ends[places + 1]
+                parts = [slice(a, b) for a, b in zip(starts.tolist(), ends.tolist())]
+                shares = np.concatenate([self.weights[p] for p in parts]) * np.repeat(weights, ends - starts)
+                cosines += np.bincount(np.concatenate([self.rows[p] for p in parts]), shares, len(cosines))
+            last = np.partition(cosines, -self.neighbours)[-self.neighbours] if len(cosines) > self.neighbours else 0.0
+            rows = np.flatnonzero((cosines > 0) & (cosines >= last - 1e-9))
+            rows = rows[np.lexsort((rows, -np.round(cosines[rows], 9)))[: self.neighbours]]
+            yield rows, cosines[rows]
+
+    def scores(self, texts: list[dict[int, int]]) -> Iterator[tuple[float, int]]:
+        """Toxic share of the neighbours' votes, weighted by closeness, with one vote for the base rate; and the number of neighbours."""
+        for start in range(0, len(texts), AT_ONCE):
+            part = texts[start : start + AT_ONCE]
+            for counts, (rows, cosines) in zip(part, self.nearest(part)):
+                weights = 1 / (1.05 - np.minimum(cosines, 1))
+                score = (weights @ self.labels[rows] + self.base) / (weights.sum() + 1) if counts else self.silent
+                yield float(score), len(rows)
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, sample: int = 20_000) -> DataFrame:
     """One row per document row: doc_id, held_out, score (0 to 1), predicted, n_neighbours, evidence (the telling terms).
 
     At most ``sample`` labelled documents form the index, which bounds its size
     in every task. A fifth of the documents, by a hash of doc_id, is held out of
-    it. Texts without a telling term, empty and null ones included, get the
-    toxic share of such labelled texts.
+    it. Texts without a word of a labelled text, empty and null ones included,
+    get the toxic share of labelled texts without words.
     """
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,26 +198,25 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, s
 
     chosen = labelled_sample(docs, labels, "toxic", sample).select("y", "text")
     taught = saved(chosen.mapInArrow(signed, "y int, signature long, text string"), "labelled")
-    idf = telling_terms(taught)
+    telling = telling_terms(taught)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = KnownTerms(idf)
+        terms = WordTerms(telling, lambda found: [term_key(t) for t in found])
         for batch in batches:
-            counts = [list(known.count(t.as_py()).items()) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("y"), pa.array(counts, pa.map_(pa.string(), pa.int32()))], ["y", "counts"])
+            counts = [terms.count(t.as_py()) for t in batch.column("text")]
+            lists = [pa.array([list(c) for c in counts], pa.list_(pa.int64())), pa.array([list(c.values()) for c in counts], pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays([batch.column("y"), *lists], ["y", "keys", "counts"])
 
-    rows = taught.mapInArrow(counted, "y int, counts map<string,int>").toArrow().to_pydict()
-    index = LabelledIndex([(dict(c), y) for c, y in zip(rows["counts"], rows["y"])], idf)
-    names = list(idf)
+    rows = taught.mapInArrow(counted, "y int, keys array<long>, counts array<int>").toArrow().combine_chunks()
+    keys, counts = (pc.list_flatten(rows[name]).to_numpy() for name in ("keys", "counts"))
+    index = LabelledIndex(keys, counts, pc.list_value_length(rows["keys"]).to_numpy(), rows["y"].to_numpy(), telling)
+    names = {place: term for term in telling for place in index.places([term])}
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, search = KnownTerms(idf), lru_cache(100_000)(index.score)
+        terms = WordTerms(telling, index.places)
         for batch in batches:
-            found = []
-            for text in batch.column("text"):
-                vector = index.vector(known.count(text.as_py()))
-                score, n = search(vector)
-                found.append((score, int(score >= threshold), n, [names[t] for t, _ in vector]))
+            texts = [terms.count(t.as_py()) for t in batch.column("text")]
+            found = [(score, int(score >= threshold), n, sorted(names[t] for t in names.keys() & counts.keys())) for counts, (score, n) in zip(texts, index.scores(texts))]
             columns = [pa.array([r[i] for r in found], t) for i, t in enumerate((pa.float64(), pa.int32(), pa.int32(), pa.list_(pa.string())))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), *columns], ["doc_id", "held_out", "score", "predicted", "n_neighbours", "evidence"])
 
