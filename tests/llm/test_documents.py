@@ -209,6 +209,17 @@ def test_token_ids_equal_the_tokenizer():
         assert ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
 
 
+def test_added_tokens_inside_texts_keep_their_ids():
+    tokenizers = pytest.importorskip("tokenizers")
+    import os
+
+    tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # Made-up texts around the mark.
+    for text in ["<|endoftext|>", "one <|endoftext|> two", "a  <|endoftext|><|endoftext|>\n b", "<|endoftext|", " <|endoftext|>  c"]:
+        ids = np.frombuffer(packing.token_bytes(text, packing.vocabulary()), "<u4").tolist()
+        assert ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+
+
 def test_every_token_has_one_place(spark):
     rng = random.Random(4)
     texts = [prose(rng, "en", rng.choice([3, 50, 200, 900])) for _ in range(120)] + [None, ""]

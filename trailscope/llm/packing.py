@@ -13,12 +13,14 @@ rank among the pieces of its length.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,7 @@ from trailscope.llm.common import read_table, saved
 CAPACITY = 1024
 END_ID = 2
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"  # names the added tokens
 # How the vocabulary splits text before merging: contractions, letters, numbers, other marks, blanks.
 SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 CACHED_UNITS = 400_000
@@ -42,6 +45,11 @@ BLANK_RUN = re.compile(r"\s ")
 # ------------------------------------------------------------ tokens
 
 
+class Vocabulary(NamedTuple):
+    ranks: bytes  # the rank file
+    added: tuple[tuple[str, int], ...] = ()  # tokens that are found as a whole, before the text is split, with their ids
+
+
 class Units(dict):
     """Token bytes of text units; remembers what it has encoded, up to a bound.
 
@@ -61,26 +69,31 @@ class Units(dict):
 
 
 @lru_cache(1)
-def _units(ranks: bytes) -> tuple[Units, Units]:
-    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+def _units(vocabulary: Vocabulary) -> tuple[Units, Units, re.Pattern | None, dict[str, bytes]]:
+    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.ranks.splitlines())}
     encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
-    return Units(encoding, ""), Units(encoding, " ")
+    added = {token: i.to_bytes(4, "little") for token, i in vocabulary.added}
+    longest_first = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
+    return Units(encoding, ""), Units(encoding, " "), re.compile(f"({longest_first})") if added else None, added
 
 
-def token_bytes(text: str, ranks: bytes) -> bytes:
+def token_bytes(text: str, vocabulary: Vocabulary) -> bytes:
     """Token ids of a text as little-endian 32-bit integers, with the end id last."""
-    whole, after_blank = _units(ranks)
-    if not text:
-        ids = b""
-    elif BLANK_RUN.search(text):
-        ids = b"".join(map(whole.__getitem__, BEFORE_BLANK.split(text)))
-    else:
-        first, *rest = text.split(" ")
-        ids = (whole[first] if first else b"") + b"".join(map(after_blank.__getitem__, rest))
-    return ids + END_ID.to_bytes(4, "little")
-
-
-def token_pieces(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY) -> DataFrame:
+    whole, after_blank, split, added = _units(vocabulary)
+    ids = []
+    for i, part in enumerate(split.split(text) if split else [text]):
+        if i % 2:
+            ids.append(added[part])
+        elif BLANK_RUN.search(part):
+            ids += map(whole.__getitem__, BEFORE_BLANK.split(part))
+        elif part:
+            first, *rest = part.split(" ")
+            ids += [whole[first]] if first else []
+            ids += map(after_blank.__getitem__, rest)
+    return b"".join(ids) + END_ID.to_bytes(4, "little")
+
+
+def token_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY) -> DataFrame:
     """Pieces of at most ``capacity`` tokens: doc_id, piece, start, length, ids_crc32, task, task_rank.
 
     Only longer documents are cut; their first piece takes the remainder.
@@ -92,7 +105,7 @@ def token_pieces(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY) -> Dat
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = token_bytes(text.as_py() or "", ranks)
+                ids = token_bytes(text.as_py() or "", vocabulary)
                 total = len(ids) // 4
                 starts = [0, *range(total % capacity or capacity, total, capacity)]
                 for piece, (start, end) in enumerate(zip(starts, [*starts[1:], total])):
@@ -206,14 +219,14 @@ def placements(plan: list[tuple[Configuration, int]]) -> np.ndarray:
 # ------------------------------------------------------------ the job
 
 
-def pack(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY) -> DataFrame:
+def pack(docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY) -> DataFrame:
     """One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
 
     Null and empty texts consist of the end id alone. Rows that repeat a doc_id
     are packed each. Only the length histogram (at most ``capacity`` counts)
     reaches the driver; the plan's size depends on ``capacity``, not on the input.
     """
-    pieces = saved(token_pieces(docs, ranks, capacity), "pieces")
+    pieces = saved(token_pieces(docs, vocabulary, capacity), "pieces")
     by_task = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
     counts = np.zeros(capacity + 1, np.int64)
     for length, n in by_task.groupBy("length").agg(F.sum("n")).collect():
@@ -238,10 +251,11 @@ def pack(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY) -> DataFrame:
     return ranked.select(*names, "rank").mapInArrow(run, schema)
 
 
-def vocabulary(folder: str | None = None) -> bytes:
-    """The tokenizer's rank file, from ``folder`` or else the folder that TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE), "rb") as file:
-        return file.read()
+def vocabulary(folder: str | None = None) -> Vocabulary:
+    """The tokenizer's ranks and added tokens, from ``folder`` or else the folder that TOKENIZER_DIR names."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, VOCABULARY_FILE), "rb") as ranks, open(os.path.join(folder, TOKENIZER_FILE), encoding="utf-8") as tokenizer:
+        return Vocabulary(ranks.read(), tuple((t["content"], t["id"]) for t in json.load(tokenizer)["added_tokens"]))
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
