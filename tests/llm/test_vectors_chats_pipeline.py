@@ -35,6 +35,15 @@ def test_search_finds_most_true_neighbours(spark):
     assert len(hits) == 75 and np.mean(hits) >= 0.9
 
 
+def test_small_tables_and_rare_sizes_give_whole_lists(spark):
+    rng = np.random.default_rng(3)
+    sizes = [3] * 5 + [6] * 60 + [8] * 500
+    vectors = [rng.normal(size=n).astype(np.float32).tolist() for n in sizes]
+    rows = spark.createDataFrame([*enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = {r.query_id: r.n for r in vector_search.nearest_neighbours(rows, "true").groupBy("query_id").agg(F.count("*").alias("n")).collect()}
+    assert found == {i: min(20, sizes.count(n) - 1) for i, n in enumerate(sizes)}
+
+
 def test_small_chunks_find_the_same(spark):
     vectors = np.random.default_rng(4).normal(size=(400, 8))
     rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")

@@ -5,6 +5,9 @@ orders the vectors by their position on a Hilbert curve through it. The order is
 cut into windows of equal size. A query looks at the windows around its own
 position on every curve, and the best of all it saw are ranked by their exact
 inner products. Equal vectors are searched once.
+
+Bands
+with few vectors have fewer windows, down to one that holds them all.
 """
 
 from __future__ import annotations
@@ -21,10 +24,10 @@ from trailscope.llm.common import read_table, saved
 
 @dataclass(frozen=True)
 class Curves:
-    """How the search looks. A query compares with ``curves * merged / windows`` of the vectors, repeats included."""
+    """How the search looks. A query compares with ``curves * merged / windows`` of a large band's vectors, repeats included."""
 
     curves: int = 8
-    windows: int = 16
+    windows: int = 16  # at most
     merged: int = 3
     directions: int = 4
     bits: int = 12
@@ -61,10 +64,10 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(float)
 
 
-def _along_curves(vectors: DataFrame, how: Curves, longest: float) -> DataFrame:
-    """Each vector once per curve: code, is_query, dim, vector, curve, position.
+def _along_curves(vectors: DataFrame, how: Curves) -> DataFrame:
+    """Each vector once per curve: its columns, curve, position.
 
-    A vector shorter than the longest gets the missing length as one more
+    A vector shorter than the longest of its band gets the missing length as one more
     coordinate, which turns the largest inner product into the nearest point.
     A query points in its own direction without that coordinate.
     """
@@ -76,6 +79,7 @@ def _along_curves(vectors: DataFrame, how: Curves, longest: float) -> DataFrame:
                 part = batch.filter(pa.array(dims == dim))
                 x = _matrix(part.column("vector"))
                 size = np.linalg.norm(x, axis=1, keepdims=True)
+                longest = part.column("longest").to_numpy(zero_copy_only=False)[:, None]
                 query = part.column("is_query").to_numpy(zero_copy_only=False)[:, None]
                 x = np.where(query, np.hstack([x / size, 0 * size]), np.hstack([x / longest, np.sqrt(np.maximum(0, 1 - (size / longest) ** 2))]))
                 rng = np.random.default_rng([how.seed, int(dim)])
@@ -87,7 +91,7 @@ def _along_curves(vectors: DataFrame, how: Curves, longest: float) -> DataFrame:
                     columns = [pa.array(np.full(len(x), curve, np.int32)), pa.array(hilbert_positions(grid, how.bits))]
                     yield pa.RecordBatch.from_arrays([*part.columns, *columns], [*part.schema.names, "curve", "position"])
 
-    return vectors.mapInArrow(run, "code long, is_query boolean, dim int, vector array<float>, curve int, position long")
+    return vectors.mapInArrow(run, "code long, is_query boolean, dim int, band int, longest double, vector array<float>, curve int, position long")
 
 
 def nearest_neighbours(vectors: DataFrame, queries: str, k: int = 20, how: Curves = Curves()) -> DataFrame:
@@ -108,29 +112,42 @@ def nearest_neighbours(vectors: DataFrame, queries: str, k: int = 20, how: Curve
     copies = usable.select("vec_id", "vector", nth.alias("nth")).where(F.col("nth") <= k + 1)
     asked = usable.groupBy("vector").agg(F.max("is_query").alias("is_query"))
     distinct = copies.groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")).join(asked, "vector")
-    distinct = saved(distinct.select(F.col("ids")[0].alias("code"), "ids", "is_query", F.size("vector").alias("dim"), "vector"), "vectors")
-
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, v: s + v.cast("double") * v))
-    n, n_queries, longest = distinct.agg(F.count("*"), F.count_if("is_query"), F.max(length)).first()
-    rows = distinct.select("code", F.lit(False).alias("is_query"), "dim", "vector")
-    rows = saved(_along_curves(rows.union(distinct.where("is_query").select(rows.columns)), how, longest or 1.0), "curves")
+    band = F.lit(0)  # all vectors of a size share their curves
+    distinct = saved(distinct.select(F.col("ids")[0].alias("code"), "ids", "is_query", F.size("vector").alias("dim"), band.alias("band"), "vector"), "vectors")
+
+    # One short row per band: how many windows it has, and in how many chunks their vectors and queries come.
+    bands = distinct.groupBy("dim", "band").agg(F.count("*").alias("n"), F.max(length).alias("longest"))
+    bands = bands.join(distinct.groupBy("dim").agg(F.count_if("is_query").alias("n_queries")), "dim")
+    enough = 4 * (k + 1)  # vectors a window holds at least, if there are so many
+    bands = bands.withColumn("windows", F.greatest(F.lit(1), F.least(F.lit(how.windows), F.floor(F.col("n") / enough))))
+    looks = F.col("n_queries") * F.least(F.lit(how.merged), "windows")
+    chunks, query_chunks = (F.greatest(F.lit(1), F.ceil(n / (F.col("windows") * how.chunk))) for n in (F.col("n"), looks))
+    bands = saved(bands.select("dim", "band", "longest", "windows", chunks.alias("chunks"), query_chunks.alias("query_chunks")), "bands")
+
+    names = ["code", "is_query", "dim", "band", "longest", "vector"]
+    rows = distinct.withColumn("is_query", F.lit(False)).join(F.broadcast(bands), ["dim", "band"]).select(names)
+    asking = distinct.where("is_query").drop("band").join(F.broadcast(bands), "dim").select(names)  # every query looks in every band
+    rows = saved(_along_curves(rows.union(asking), how), "curves").drop("longest")
 
     cuts = [i / how.windows for i in range(1, how.windows)]
-    bounds = rows.where("NOT is_query").groupBy("dim", "curve").agg(F.percentile_approx("position", cuts, 10_000).alias("bounds"))
-    placed = rows.join(F.broadcast(bounds), ["dim", "curve"])  # one short row per curve and vector length
-    placed = placed.withColumn("window", F.size(F.filter("bounds", lambda b: b < F.col("position")))).drop("bounds", "position")
+    bounds = rows.where("NOT is_query").groupBy("dim", "band", "curve").agg(F.array_distinct(F.percentile_approx("position", cuts, 10_000)).alias("bounds"))
+    placed = rows.join(F.broadcast(bounds), ["dim", "band", "curve"]).join(F.broadcast(bands.drop("longest")), ["dim", "band"])
+    # A band whose windows are all looked at needs one curve only.
+    placed = placed.where((F.col("curve") == 0) | (F.col("windows") > how.merged))
+    window, last = (F.floor(n * F.col("windows") / how.windows).cast("int") for n in (F.size(F.filter("bounds", lambda b: b < F.col("position"))), F.size("bounds")))
+    placed = placed.withColumn("window", window).withColumn("last", last).drop("bounds", "position", "windows")
     # Every chunk of a window's vectors meets every chunk of the queries that look there.
-    chunks = max(1, -(-n // (how.windows * how.chunk)))
-    query_chunks = max(1, -(-n_queries * how.merged // (how.windows * how.chunk)))
-    first = F.greatest(F.lit(0), F.least(F.col("window") - how.merged // 2, F.lit(how.windows - how.merged)))
+    first = F.greatest(F.lit(0), F.least(F.col("window") - how.merged // 2, F.col("last") - how.merged + 1))
 
-    def dealt(rows: DataFrame, own: str, own_chunks: int, other: str, other_chunks: int) -> DataFrame:
-        rows = rows.withColumn(own, F.pmod(F.xxhash64("code"), F.lit(own_chunks)))
-        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_chunks - 1)).cast("array<long>")))
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        rows = rows.withColumn(own, F.pmod(F.xxhash64("code"), F.col(f"{own}s")))
+        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s") - 1)))
+        return rows.select("code", "dim", "band", "curve", "window", "chunk", "query_chunk", "vector")
 
-    candidates = dealt(placed.where("NOT is_query"), "chunk", chunks, "query_chunk", query_chunks)
-    looking = placed.where("is_query").withColumn("window", F.explode(F.sequence(first, first + how.merged - 1)))
-    searching = dealt(looking, "query_chunk", query_chunks, "chunk", chunks).select(candidates.columns)
+    candidates = dealt(placed.where("NOT is_query"), "chunk", "query_chunk")
+    looking = placed.where("is_query").withColumn("window", F.explode(F.sequence(first, F.least(F.col("last"), first + how.merged - 1))))
+    searching = dealt(looking, "query_chunk", "chunk")
     searching = searching.toDF(*searching.columns)  # columns of its own, apart from those of the candidates
 
     def compare(candidates: pa.Table, queries: pa.Table) -> pa.Table:
@@ -149,7 +166,7 @@ def nearest_neighbours(vectors: DataFrame, queries: str, k: int = 20, how: Curve
             out.append((np.repeat(part.column("code").to_numpy(), best.shape[1]), codes[best].ravel(), scores.ravel()))
         return pa.table([np.concatenate(c) for c in zip(*out)], names)
 
-    keys = ["dim", "curve", "window", "chunk", "query_chunk"]
+    keys = ["dim", "band", "curve", "window", "chunk", "query_chunk"]
     seen = candidates.groupBy(*keys).cogroup(searching.groupBy(*keys)).applyInArrow(compare, "query long, code long, score double")
     best_first = [F.desc("score"), F.asc("code")]
     seen = seen.groupBy("query", "code").agg(F.max("score").alias("score"))
