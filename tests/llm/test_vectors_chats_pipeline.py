@@ -35,6 +35,21 @@ def test_search_finds_most_true_neighbours(spark):
     assert len(hits) == 75 and np.mean(hits) >= 0.9
 
 
+def test_a_few_very_long_vectors_do_not_hide_the_others(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(3000, 16)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[[7, 8, 9]] *= 1000
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    got = vector_search.nearest_neighbours(rows, "vec_id % 20 = 0").toPandas()
+    hits = []
+    for query, found in got.groupby("query_id"):
+        scores = vectors.astype(float) @ vectors[query].astype(float)
+        scores[query] = -np.inf
+        hits.append(len(set(np.argsort(-scores)[:20]) & set(found.vec_id)) / 20)
+    assert len(hits) == 150 and np.mean(hits) >= 0.9
+
+
 def test_small_tables_and_rare_sizes_give_whole_lists(spark):
     rng = np.random.default_rng(3)
     sizes = [3] * 5 + [6] * 60 + [8] * 500

@@ -6,7 +6,8 @@ cut into windows of equal size. A query looks at the windows around its own
 position on every curve, and the best of all it saw are ranked by their exact
 inner products. Equal vectors are searched once.
 
-Bands
+Vectors are searched in bands of similar length, each on curves of its own: next
+to a far longer vector all others would fall into a few cells of the grid. Bands
 with few vectors have fewer windows, down to one that holds them all.
 """
 
@@ -113,7 +114,7 @@ def nearest_neighbours(vectors: DataFrame, queries: str, k: int = 20, how: Curve
     asked = usable.groupBy("vector").agg(F.max("is_query").alias("is_query"))
     distinct = copies.groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")).join(asked, "vector")
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, v: s + v.cast("double") * v))
-    band = F.lit(0)  # all vectors of a size share their curves
+    band = F.round(F.log2(length)).cast("int")  # lengths around a power of two, so that unit vectors share a band
     distinct = saved(distinct.select(F.col("ids")[0].alias("code"), "ids", "is_query", F.size("vector").alias("dim"), band.alias("band"), "vector"), "vectors")
 
     # One short row per band: how many windows it has, and in how many chunks their vectors and queries come.
