@@ -126,6 +126,15 @@ def test_unusual_texts_go_and_usual_ones_stay(spark):
     assert text_rules.keep_good_texts(docs).columns == docs.columns
 
 
+def test_junk_is_no_reference_for_itself(spark):
+    rng = random.Random(9)
+    usual = [prose(rng, "en" if i % 2 else "de", 40 + 3 * i) for i in range(150)]
+    junk = [prose(rng, "en", 150).upper().replace(" ", "!! ") for _ in range(30)]
+    lang = F.when(F.col("doc_id") == 150, "xx").when(F.col("doc_id") < 150, F.col("lang"))  # one of a language of its own, the others without one
+    kept = {r.doc_id for r in text_rules.keep_good_texts(documents(spark, usual + junk).withColumn("lang", lang)).collect()}
+    assert len(kept & set(range(150))) >= 147 and not kept & set(range(150, 180))
+
+
 # ---------------------------------------------------------------- near duplicates
 
 

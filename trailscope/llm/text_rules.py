@@ -1,6 +1,7 @@
 """Quality rules: counts of repeats and symbols, and distance from how each language is usually written.
 
-A text is compared with references built from all documents of each language:
+A text is compared with references built from all documents of each language
+that has enough of them:
 the shares of character classes, and the shares of the language's common words.
 The Jensen-Shannon distance to the closest reference tells how unusual a text
 is. Short texts vary by chance, so each comparison has a minimum length.
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailscope.llm.common import read_table
+from trailscope.llm.common import read_table, saved
 
 SYMBOLS = b"#*$%&|<>"
 BLANKS = b" \t\n\v\f\r"
@@ -46,6 +47,9 @@ class Limits:
     word_floor: float = 0.09
     word_chance: float = 2.0
     min_words: int = 50
+    # A language with fewer texts or words is no reference: its texts would be compared with themselves.
+    reference_texts: int = 15
+    reference_words: int = 2000
 
 
 def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
@@ -102,8 +106,11 @@ def _by_language(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"), F.col("text").cast("string")).where("text IS NOT NULL")
 
 
-def common_words(docs: DataFrame, share: float) -> dict[str, list[bytes]]:
-    """Every word that makes up at least ``share`` of its language's words over all documents.
+def common_words(docs: DataFrame, limits: Limits) -> dict[str, list[bytes]]:
+    """Every word that makes up at least ``common_share`` of its language's words over all documents.
+
+    Languages too small for a reference are left out, and so are texts without a
+    language, unless no text has one: then all count as one language.
 
     A task reports the words that reach a quarter of that share among its own
     words. A word left out everywhere cannot reach the share overall; what the
@@ -111,29 +118,37 @@ def common_words(docs: DataFrame, share: float) -> dict[str, list[bytes]]:
     4 / (3 x share) words of a language come back, whatever the input size.
     """
 
+    share = limits.common_share
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, Counter] = defaultdict(Counter)
+        texts: Counter = Counter()
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
+                texts[lang] += 1
                 seen[lang].update(text.as_py().encode("utf-8", "replace").lower().split())
         rows = []
         for lang, words in seen.items():
             total = words.total()
-            rows += [(lang, w, n, total) for w, n in words.items() if n >= share * total / 4] + [(lang, None, total, total)]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.binary(), pa.int64(), pa.int64()))] if rows else [pa.array([], t) for t in (pa.string(), pa.binary(), pa.int64(), pa.int64())], ["lang", "word", "n", "reported"])
-
-    parts = _by_language(docs).mapInArrow(run, "lang string, word binary, n long, reported long")
-    sums = parts.groupBy("lang", "word").agg(F.sum("n").alias("n"), F.sum("reported").alias("reported"))
-    totals = sums.where("word IS NULL").select("lang", F.col("n").alias("total"))
+            rows += [(lang, w, n, total, 0) for w, n in words.items() if n >= share * total / 4] + [(lang, None, total, total, texts[lang])]
+        types = (pa.string(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, types)], ["lang", "word", "n", "reported", "texts"])
+
+    parts = saved(_by_language(docs).mapInArrow(run, "lang string, word binary, n long, reported long, texts long"), "words")
+    sums = parts.where("word IS NOT NULL").groupBy("lang", "word").agg(F.sum("n").alias("n"), F.sum("reported").alias("reported"))
+    totals = parts.where("word IS NULL").groupBy("lang").agg(F.sum("n").alias("total"), F.sum("texts").alias("texts"))
+    totals = totals.where((F.col("total") >= limits.reference_words) & (F.col("texts") >= limits.reference_texts))
+    if not parts.where("lang <> ''").isEmpty():
+        totals = totals.where("lang <> ''")
     most = F.col("n") + share / 4 * (F.col("total") - F.col("reported"))
     found: dict[str, list[bytes]] = {}
-    for row in sums.where("word IS NOT NULL").join(totals, "lang").where(most >= share * F.col("total")).select("lang", "word").collect():
+    for row in sums.join(totals, "lang").where(most >= share * F.col("total")).select("lang", "word").collect():
         found.setdefault(row["lang"], []).append(bytes(row["word"]))
     return {lang: sorted(words) for lang, words in found.items()}
 
 
 def language_references(docs: DataFrame, words: dict[str, list[bytes]]) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Per language, over all its documents: character-class counts, and counts of its common words with all other words last."""
+    """Per language in ``words``, over all its documents: character-class counts, and counts of its common words with all other words last."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -176,7 +191,7 @@ def text_judge(docs: DataFrame, limits: Limits = Limits()) -> Callable[[pa.Array
     failed, and near enough to a language in character classes and in common
     words, where the text is long enough to tell.
     """
-    words = common_words(docs, limits.common_share)
+    words = common_words(docs, limits)
     references = language_references(docs, words)
     every = sorted({w for own in words.values() for w in own})
     place = {w: i for i, w in enumerate(every)}
@@ -217,8 +232,9 @@ def text_judge(docs: DataFrame, limits: Limits = Limits()) -> Callable[[pa.Array
 def judge_texts(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """One row per document row: doc_id, the counts, both distances, base_failed and kept.
 
-    Null and empty texts have no words and fail. Documents without a language
-    are compared like all others, with the closest reference.
+    Null and empty texts have no words and fail. Documents without a language, or
+    of one too small for a reference, are compared like all others, with the
+    closest reference. If no language is large enough, the counts alone decide.
     """
     judge = text_judge(docs, limits)
 
