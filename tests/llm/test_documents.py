@@ -262,3 +262,11 @@ def test_licences_are_named_and_ordinary_text_is_not(spark):
     found = licenses.find_licences(documents(spark, texts + [f"{texts[0]}\n{n}" for n in notices.values()])).collect()
     assert [(r.doc_id, r.paragraph, r.family) for r in sorted(found)] == [(len(texts) + i, 1, f) for i, f in enumerate(notices)]
     assert all(r.confirmed for r in found)
+
+
+def test_reserved_rights_and_rarer_licences_are_found(spark):
+    rng = random.Random(6)
+    texts = [prose(rng, "en", 50) for _ in range(40)] + ["All seats were reserved for the guests of the hotel."]
+    notices = {"All rights reserved.": "reserved", "Licensed under the Eclipse Public License": "epl", "Licensed under the Quabfoot License.": "other"}  # the last one is made up
+    found = licenses.find_licences(documents(spark, texts + [f"{texts[0]}\n{n}" for n in notices])).collect()
+    assert [(r.doc_id, r.paragraph, r.family) for r in sorted(found)] == [(len(texts) + i, 1, f) for i, f in enumerate(notices.values())]

@@ -3,7 +3,8 @@
 A logistic regression over one- and two-word terms tells licence families from
 each other and from other text. It learns from pieces of the known notices and
 from ordinary paragraphs, and its scale is set on pieces it has not seen, so
-that weak evidence stays with "unknown". A comparison with the family's own
+that weak evidence stays with "none". Notices of licences without a family of
+their own are "other". A comparison with the family's own
 notices then confirms each prediction.
 """
 
@@ -57,6 +58,45 @@ NOTICES = {
         "Licensed under CC BY-NC-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ),
+    "lgpl": (
+        "This library is licensed under the GNU Lesser General Public License, version 2.1.",
+        "Released under the LGPL, version 3 or later.",
+    ),
+    "agpl": (
+        "This program is licensed under the GNU Affero General Public License, version 3.",
+        "Released under the AGPL, version 3 or later.",
+    ),
+    "epl": (
+        "Licensed under the Eclipse Public License 2.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License",
+    ),
+    "isc": (
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    ),
+    "boost": (
+        "Distributed under the Boost Software License, Version 1.0.",
+        "Licensed under the Boost Software License.",
+    ),
+    "unlicense": (
+        "This is free and unencumbered software released into the public domain.",
+        "Released under the Unlicense.",
+    ),
+    "reserved": (
+        "All rights reserved.",
+        "Copyright (c) 2020 by the authors. All rights reserved.",
+        "No part of this publication may be reproduced without prior written permission of the publisher.",
+    ),
+    # A licence, but none of the above.
+    "other": (
+        "Licensed under the Artistic License 2.0.",
+        "Licensed under the European Union Public Licence.",
+        "Released under the zlib License.",
+        "This software is licensed under the terms of the license in the LICENSE file.",
+        "This work is licensed under a custom license.",
+        "Distributed under the Community License.",
+        "Use of this software is subject to the license agreement.",
+    ),
 }
 # Ordinary sentences that share words with notices.
 OTHER_TEXT = (
@@ -68,8 +108,12 @@ OTHER_TEXT = (
     "You may obtain a copy of the report at the front desk.",
     "All rights reserved by the hotel for changes of the program.",
     "The software was sold with documentation and source files.",
+    "The rights of all members were reserved for the next meeting.",
+    "He lost his driving license after the accident.",
+    "A license costs ten dollars a year.",
 )
-UNKNOWN = "unknown"
+NONE = "none"  # ordinary text
+NOTICE_LIKE = re.compile("licen|rights reserved", re.IGNORECASE)  # not to be learned as ordinary text
 WORD = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
 
 
@@ -81,7 +125,7 @@ def grams(text: str) -> list[str]:
 
 @dataclass(frozen=True)
 class LicenceModel:
-    families: tuple[str, ...]  # unknown last
+    families: tuple[str, ...]  # none last
     place: dict[str, int]
     weights: np.ndarray  # one row per term, the bias last
     notices: dict[str, tuple[frozenset, ...]]
@@ -112,7 +156,7 @@ class LicenceModel:
 def train_licences(ordinary: list[str], seed: int = 3, steps: int = 500) -> LicenceModel:
     """Fit the classifier on pieces of the notices against ordinary paragraphs."""
     rng = np.random.default_rng(seed)
-    families = (*NOTICES, UNKNOWN)
+    families = (*NOTICES, NONE)
 
     def piece(text: str) -> str:
         words = text.split()
@@ -122,7 +166,7 @@ def train_licences(ordinary: list[str], seed: int = 3, steps: int = 500) -> Lice
 
     known = [(n, f) for f, notices in NOTICES.items() for n in notices]
     known += [(piece(n), f) for n, f in known for _ in range(12)]
-    other = [(t, UNKNOWN) for t in (*OTHER_TEXT, *ordinary)] + [(piece(t), UNKNOWN) for t in OTHER_TEXT for _ in range(12)]
+    other = [(t, NONE) for t in (*OTHER_TEXT, *ordinary)] + [(piece(t), NONE) for t in OTHER_TEXT for _ in range(12)]
     rows = known + other
     terms = sorted({g for text in (*(t for t, _ in known), *OTHER_TEXT) for g in grams(text)})
     model = LicenceModel(families, {g: i for i, g in enumerate(terms)}, np.zeros((len(terms) + 1, len(families))), {f: tuple(frozenset(grams(n)) for n in notices) for f, notices in NOTICES.items()})
@@ -141,14 +185,14 @@ def train_licences(ordinary: list[str], seed: int = 3, steps: int = 500) -> Lice
 def find_licences(docs: DataFrame, least: float = 0.5, alike: float = 0.6, sample: int = 500) -> DataFrame:
     """One row per notice found: doc_id, paragraph (line number from 0), family, probability, similarity, confirmed, notice.
 
-    A paragraph counts when a family other than unknown reaches ``least``; it is
+    A paragraph counts when a family other than none reaches ``least``; it is
     confirmed when it shares ``alike`` of its terms with a notice of the family.
     Ordinary paragraphs to learn from are the first lines of at most ``sample``
     documents, chosen by a hash of doc_id. Null and empty texts hold no notice.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("text IS NOT NULL")
     chosen = texts.select("doc_id", F.left(F.substring_index("text", "\n", 1), F.lit(400)).alias("line")).orderBy(F.xxhash64("doc_id"), "line").limit(sample)
-    ordinary = [r["line"] for r in chosen.collect() if "licen" not in r["line"].lower()]
+    ordinary = [r["line"] for r in chosen.collect() if not NOTICE_LIKE.search(r["line"])]
     model = train_licences(ordinary)
     # A paragraph without any two-word term of a notice has no evidence for a family.
     pairs = {g for notices in model.notices.values() for notice in notices for g in notice if " " in g}
@@ -163,7 +207,7 @@ def find_licences(docs: DataFrame, least: float = 0.5, alike: float = 0.6, sampl
                     if starts.isdisjoint(words) or pairs.isdisjoint(f"{a} {b}" for a, b in zip(words, words[1:]) if a in starts):
                         continue
                     family, probability, shared = model.judge(line)
-                    if family != UNKNOWN and probability >= least:
+                    if family != NONE and probability >= least:
                         rows.append((doc_id, i, family, probability, shared, shared >= alike, line))
             types = (pa.int64(), pa.int32(), pa.string(), pa.float64(), pa.float64(), pa.bool_(), pa.string())
             if rows:
