@@ -270,3 +270,11 @@ def test_reserved_rights_and_rarer_licences_are_found(spark):
     notices = {"All rights reserved.": "reserved", "Licensed under the Eclipse Public License": "epl", "Licensed under the Quabfoot License.": "other"}  # the last one is made up
     found = licenses.find_licences(documents(spark, texts + [f"{texts[0]}\n{n}" for n in notices])).collect()
     assert [(r.doc_id, r.paragraph, r.family) for r in sorted(found)] == [(len(texts) + i, 1, f) for i, f in enumerate(notices.values())]
+
+
+def test_short_licence_tags_are_found(spark):
+    rng = random.Random(6)
+    texts = [prose(rng, "en", 50) for _ in range(40)] + ["She met him at MIT in the spring.", "Wir gingen mit dem Hund."]
+    tags = {"License: MIT": "mit", "License: GPL": "gpl", "SPDX-License-Identifier: Apache-2.0": "apache", "CC-BY-4.0": "cc"}
+    found = licenses.find_licences(documents(spark, texts + [f"{texts[0]}\n{t}" for t in tags])).collect()
+    assert [(r.doc_id, r.paragraph, r.family) for r in sorted(found)] == [(len(texts) + i, 1, f) for i, f in enumerate(tags.values())]

@@ -98,6 +98,24 @@ NOTICES = {
         "Use of this software is subject to the license agreement.",
     ),
 }
+# Short names as tags give them, by family.
+TAGS = {
+    "apache": ("Apache-2.0", "Apache 2.0", "Apache"),
+    "mit": ("MIT", "MIT-0"),
+    "bsd": ("BSD-3-Clause", "BSD-2-Clause", "BSD"),
+    "gpl": ("GPL-3.0-or-later", "GPL-2.0-only", "GPLv3", "GPLv2", "GPL"),
+    "mpl": ("MPL-2.0", "MPL"),
+    "cc": ("CC-BY-4.0", "CC-BY-SA-4.0", "CC0-1.0", "CC0"),
+    "cc-nc": ("CC-BY-NC-4.0", "CC-BY-NC-SA-4.0", "CC-BY-NC-ND-4.0"),
+    "lgpl": ("LGPL-2.1-or-later", "LGPL-3.0-only", "LGPLv3", "LGPL"),
+    "agpl": ("AGPL-3.0-or-later", "AGPLv3", "AGPL"),
+    "epl": ("EPL-2.0", "EPL"),
+    "isc": ("ISC",),
+    "boost": ("BSL-1.0",),
+    "unlicense": ("Unlicense",),
+    "other": ("Zlib", "Artistic-2.0", "EUPL-1.2", "LicenseRef-Custom"),
+}
+NOTICES = {family: (*notices, *(form + tag for tag in TAGS.get(family, ()) for form in ("", "License: ", "SPDX-License-Identifier: "))) for family, notices in NOTICES.items()}
 # Ordinary sentences that share words with notices.
 OTHER_TEXT = (
     "The driver must carry a license and show it on request.",
@@ -111,10 +129,17 @@ OTHER_TEXT = (
     "The rights of all members were reserved for the next meeting.",
     "He lost his driving license after the accident.",
     "A license costs ten dollars a year.",
+    "She studied physics at MIT before the war.",
+    "Researchers at MIT and Harvard wrote the paper.",
+    "Er kam mit dem Zug und ging mit ihr nach Hause.",
+    "The Apache lived in the south and west of the country.",
+    "Please send the letter to me and CC the office.",
 )
 NONE = "none"  # ordinary text
 NOTICE_LIKE = re.compile("licen|rights reserved", re.IGNORECASE)  # not to be learned as ordinary text
-WORD = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
+WORD = re.compile(r"[a-z0-9]+(?:\.[a-z0-9]+)*")  # hyphens part words, so that CC-BY reads like CC BY
+# Lines that may be short tags: the word licence itself, or a short name as it is usually written.
+TAG_LIKE = re.compile(r"[Ll]icen|LICEN|SPDX|spdx|\b(?:" + "|".join(sorted({re.split("[- ]", tag)[0] for tags in TAGS.values() for tag in tags}, key=len, reverse=True)) + r")\b")
 
 
 def grams(text: str) -> list[str]:
@@ -160,7 +185,7 @@ def train_licences(ordinary: list[str], seed: int = 3, steps: int = 500) -> Lice
 
     def piece(text: str) -> str:
         words = text.split()
-        keep = int(rng.integers(max(3, len(words) * 2 // 3), len(words) + 1))
+        keep = int(rng.integers(min(len(words), max(3, len(words) * 2 // 3)), len(words) + 1))
         start = int(rng.integers(0, len(words) - keep + 1))
         return " ".join(words[start : start + keep])
 
@@ -194,7 +219,7 @@ def find_licences(docs: DataFrame, least: float = 0.5, alike: float = 0.6, sampl
     chosen = texts.select("doc_id", F.left(F.substring_index("text", "\n", 1), F.lit(400)).alias("line")).orderBy(F.xxhash64("doc_id"), "line").limit(sample)
     ordinary = [r["line"] for r in chosen.collect() if not NOTICE_LIKE.search(r["line"])]
     model = train_licences(ordinary)
-    # A paragraph without any two-word term of a notice has no evidence for a family.
+    # A paragraph with neither a two-word term of a notice nor a licence's name has no evidence for a family.
     pairs = {g for notices in model.notices.values() for notice in notices for g in notice if " " in g}
     starts = {g.split(" ")[0] for g in pairs}
 
@@ -204,7 +229,7 @@ def find_licences(docs: DataFrame, least: float = 0.5, alike: float = 0.6, sampl
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 for i, line in enumerate(text.as_py().split("\n")):
                     words = WORD.findall(line.lower())
-                    if starts.isdisjoint(words) or pairs.isdisjoint(f"{a} {b}" for a, b in zip(words, words[1:]) if a in starts):
+                    if (starts.isdisjoint(words) or pairs.isdisjoint(f"{a} {b}" for a, b in zip(words, words[1:]) if a in starts)) and not TAG_LIKE.search(line):
                         continue
                     family, probability, shared = model.judge(line)
                     if family != NONE and probability >= least:
