@@ -152,6 +152,14 @@ def test_groups_equal_comparing_all_fingerprints(spark):
     assert near_duplicates.keep_one_of_each_group(documents(spark, texts)).count() == len(set(want))
 
 
+def test_rows_are_told_apart_without_unique_ids(spark):
+    rng = random.Random(7)
+    a, b, c, d = (prose(rng, "en", 80) for _ in range(4))
+    rows = [(i, t, "en", "src0", len(t)) for i, t in [(1, a), (1, b), (1, b), (2, a), (None, c), (None, c), (None, d), (None, a)]]
+    kept = near_duplicates.keep_one_of_each_group(spark.createDataFrame(rows, DOCS)).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(1, a), (1, b), (None, c), (None, d)])
+
+
 @pytest.mark.parametrize("max_bits", [0, 1, 3])
 def test_trie_pairs_equal_all_pairs(max_bits):
     rng = np.random.default_rng(max_bits)

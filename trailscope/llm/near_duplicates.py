@@ -20,7 +20,7 @@ from itertools import accumulate, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailscope.llm.common import merge_links, read_table, saved, star_components
@@ -50,14 +50,15 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """One row per document row: doc_id, fp (the fingerprint's 64 bits as a long)."""
+    """One row per document row: doc_id, text_hash, fp (the fingerprint's 64 bits as a long)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fps = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column("text")], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(fps.view(np.int64))], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(fps.view(np.int64))], ["doc_id", "text_hash", "fp"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, fp long")
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string"))
+    return texts.mapInArrow(run, "doc_id long, text_hash long, fp long")
 
 
 def close_pairs(fps: np.ndarray, starts: np.ndarray, ends: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -143,6 +144,17 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     return ordered.mapInArrow(run, "a long, b long")
 
 
+def smallest_of_groups(each: DataFrame, name: Column, max_bits: int) -> DataFrame:
+    """For every fingerprint of ``each``: fp, component_id, the smallest ``name`` that links reach."""
+    first = saved(each.groupBy("fp").agg(F.min(name).alias("first_id")), "distinct")
+    groups = star_components(fingerprint_links(first.select("fp"), max_bits))
+    members = groups.select(F.col("node").alias("fp"), "root").union(groups.select("root", "root").distinct())
+    named = members.join(first, "fp")
+    lowest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    of_linked = named.join(lowest, "root").select("fp", "component_id")
+    return first.join(of_linked, "fp", "left").select("fp", F.coalesce("component_id", "first_id").alias("component_id"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
     """One row per document row: doc_id, fingerprint (16 hex digits), component_id.
 
@@ -152,26 +164,23 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     part but never name a group. Columns other than doc_id and text are ignored.
     """
     each = saved(fingerprints(docs, shingle_words), "fingerprints")
-    first = saved(each.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct")
-    groups = star_components(fingerprint_links(first.select("fp"), max_bits))
-    members = groups.select(F.col("node").alias("fp"), "root").union(groups.select("root", "root").distinct())
-    named = members.join(first, "fp")
-    lowest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    of_linked = named.join(lowest, "root").select("fp", "component_id")
-    of_all = first.join(of_linked, "fp", "left").select("fp", F.coalesce("component_id", "first_id").alias("component_id"))
+    of_all = smallest_of_groups(each, F.col("doc_id"), max_bits)
     return each.join(of_all, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents that name their group: one of each set of near copies, all columns kept.
+    """One document of each set of near copies, all columns kept: the one of smallest doc_id.
 
-    Of rows that repeat a doc_id one stays. Rows without a doc_id cannot be
-    compared by id and all stay.
+    Rows are told apart by doc_id and text, so different texts under one doc_id
+    all count, and rows without a doc_id are compared like any others; they stay
+    only where no copy has a doc_id.
     """
-    groups = near_duplicate_groups(docs.where("doc_id IS NOT NULL"), shingle_words, max_bits)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id IS NULL"))
+    each = saved(fingerprints(docs, shingle_words), "fingerprints")
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    first = smallest_of_groups(each, row, max_bits).select("component_id.*").distinct()
+    first = first.select(F.coalesce("doc_id", F.lit(0)).alias("_id"), F.col("no_id").alias("_no_id"), F.col("text_hash").alias("_text"))
+    own = {"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), "_no_id": F.col("doc_id").cast("long").isNull(), "_text": F.xxhash64("text")}
+    return docs.withColumns(own).join(first, [*own], "left_semi").dropDuplicates([*own]).select(docs.columns)
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
