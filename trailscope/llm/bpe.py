@@ -14,9 +14,9 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -97,11 +97,11 @@ class PairMerges:
         """Ids of one word."""
         symbols = word.encode("utf-8", "surrogatepass").decode("latin-1")
         symbols = symbols[:-1] + chr(ord(symbols[-1]) + 256)
-        last: list = [(-1, 0)] + [None] * len(symbols)
+        last, done, compatible = [(-1, 0)], 0, self.compatible  # of every prefix; -1 stands for nothing and goes with all
         for end, found in self.ending.iter(symbols):
-            before = end + 1 - found[1]
-            if last[end + 1] is None and (before == 0 or self.compatible(last[before][0], found[0])):
-                last[end + 1] = found
+            if end == done and compatible(last[end + 1 - found[1]][0], found[0]):
+                last.append(found)
+                done += 1
         ids, end = [], len(symbols)
         while end:
             token, size = last[end]
@@ -110,37 +110,44 @@ class PairMerges:
         return ids[::-1]
 
 
+class KnownWords(dict):
+    """Ids of words as little-endian 32-bit integers; remembers what it has encoded, up to a bound."""
+
+    def __init__(self, merges: PairMerges):
+        self.encode = merges.encode
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= CACHED:
+            self.clear()
+        found = self[word] = array("I", self.encode(word)).tobytes()
+        return found
+
+
 class TextCodec:
     """Encodes whole texts and decodes ids, for one tokenizer file's content."""
 
     def __init__(self, content: str):
         file = json.loads(content)
-        self.merges = PairMerges(file["model"]["vocab"], file["model"]["merges"])
-        self.added = {token["content"]: token["id"] for token in file["added_tokens"]}
-        self.names = {i: token for token, i in chain(file["model"]["vocab"].items(), self.added.items())}
+        self.words = KnownWords(PairMerges(file["model"]["vocab"], file["model"]["merges"]))
+        self.added = {token["content"]: token["id"].to_bytes(4, "little") for token in file["added_tokens"]}
+        self.names = {i: token for token, i in file["model"]["vocab"].items()} | {t["id"]: t["content"] for t in file["added_tokens"]}
         self.split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
-        self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian 32-bit integers. Added tokens are found first, in the text as written."""
         found = []
         for i, part in enumerate(self.split.split(text) if self.split else [text]):
             if i % 2:
-                found.append(self.added[part].to_bytes(4, "little"))
-                continue
-            # Sigma has two small forms; the vocabulary knows the one inside words.
-            for word in WORDS.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()):
-                ids = self.known.get(word)
-                if ids is None:
-                    if len(self.known) >= CACHED:
-                        self.known.clear()
-                    ids = self.known[word] = np.array(self.merges.encode(word), "<u4").tobytes()
-                found.append(ids)
+                found.append(self.added[part])
+            else:
+                # Sigma has two small forms; the vocabulary knows the one inside words.
+                part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+                found += map(self.words.__getitem__, WORDS.findall(part))
         return b"".join(found)
 
     def decode(self, ids: list[int]) -> str:
         """Tokens as the vocabulary writes them, joined by blanks; unknown ids are left out."""
-        return " ".join(self.names[i] for i in ids if i in self.names)
+        return " ".join(filter(None, map(self.names.get, ids)))
 
 
 @lru_cache(1)
@@ -177,7 +184,9 @@ def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 rows = batch.slice(start, ROWS_AT_ONCE)
-                texts = [decode(ids or []) for ids in rows.column("ids").to_pylist()]
+                lists = rows.column("ids").fill_null([])
+                ends, ids = lists.offsets.to_pylist(), lists.values.to_numpy(zero_copy_only=False)
+                texts = [decode(ids[i:j].tolist()) for i, j in zip(ends, ends[1:])]
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], [*rows.schema.names, "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded string")
