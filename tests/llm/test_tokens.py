@@ -90,7 +90,9 @@ def plain():
     return lambda text: aligned_plainly(text, a, b, a_bytes)
 
 
-def test_alignment_and_link_ratings(spark, plain):
+@pytest.mark.parametrize("broadcast_pairs", [ta.BROADCAST_PAIRS, 0])
+def test_alignment_and_link_ratings(spark, plain, monkeypatch, broadcast_pairs):
+    monkeypatch.setattr(ta, "BROADCAST_PAIRS", broadcast_pairs)
     texts = [t for t in ODD_TEXTS if len(t or "") < 1000] + TEXTS + random_texts(300)
     aligned = ta.align_texts(documents(spark, texts), *ta.tokenizer_files()).cache()
     expected = [plain(text) for text in texts]

@@ -33,6 +33,7 @@ from trailscope.llm.packing import BEFORE_BLANK, SPLIT, VOCABULARY_FILE
 PIECE_FILE = "piece_bpe_32k.model"
 UNITS_AT_ONCE = 5_000
 DOCUMENTS_AT_ONCE = 512
+BROADCAST_PAIRS = 2_000_000  # about 100 MB on an executor
 LINK = pa.struct([(name, pa.int32()) for name in ("a", "b", "times", "overlaps")])
 ALIGNED = "row long, doc_id long, n_a long, n_b long, n_groups long, groups string, links array<struct<a int, b int, times int, overlaps int>>"
 
@@ -210,6 +211,8 @@ def rate_links(aligned: DataFrame) -> DataFrame:
     """
     aligned = saved(aligned, "aligned")
     counts = saved(link_counts(aligned), "link-counts")
+    # The pairs depend on the vocabularies more than on the corpus. As long as they fit, every executor gets them all, so the links stay where they are.
+    counts = F.broadcast(counts) if counts.count() <= BROADCAST_PAIRS else counts.hint("merge")
     links = aligned.select("row", F.explode("links").alias("link")).select("row", "link.*")
     rated = links.join(counts, ["a", "b"]).groupBy("row").agg(
         F.sum("times").alias("n_links"),
