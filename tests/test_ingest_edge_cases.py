@@ -116,10 +116,13 @@ def ansi(spark, request):
     [
         "40.1,116.0,0,100,39744.99,2008-10-23",
         "40.1,abc,0,100,39744.99,2008-10-23,23:58:00",
+        "40.1,NaN,0,100,39744.99,2008-10-23,23:58:00",
+        "1d,116.0,0,100,39744.99,2008-10-23,23:58:00",
+        "40.1,116.0,0,Infinity,39744.99,2008-10-23,23:58:00",
         "40.1,116.0,0,100,,2008-10-23,23:58:00",
         "40.1,116.0,0,100,39744.99,2008-13-23,23:58:00",
     ],
-    ids=["six_fields", "non_numeric_lon", "no_date_days", "impossible_date"],
+    ids=["six_fields", "non_numeric_lon", "not_a_number", "number_with_suffix", "infinite_altitude", "no_date_days", "impossible_date"],
 )
 def test_malformed_trajectory_row_fails(spark, ansi, bad_line):
     files = [("Data/000/Trajectory/a.plt", plt([point_line(0), bad_line]))]

@@ -23,10 +23,12 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     out: dict[str, Callable[..., DataFrame]] = dict(ANALYSES)
     for name in (
         "load_users", "parse_labels", "skipped_trajectory_files", "load_activities", "load_track_points",
-        "conflicting_labels", "label_flag_mismatch", "unmatched_labels", "label_coverage_per_user",
+        "conflicting_labels", "label_flag_mismatch", "unmatched_labels", "label_coverage_per_user", "label_overlaps",
     ):
         out[name] = getattr(raw_jobs, name)
-    for name in ("load_dataset", "load_dataset_restart", "load_into_store", "dedupe_activities"):
+    for name in (
+        "load_dataset", "load_dataset_restart", "load_into_store", "load_tree_in_batches", "load_with_quarantine", "build_clean_store", "dedupe_activities",
+    ):
         out[name] = getattr(loads, name)
     for name in ("stream_load_trajectory_files", "stream_invalid_activities_per_user", "stream_daily_distance_by_user_mode"):
         out[name] = getattr(streams, name)

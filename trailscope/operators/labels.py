@@ -7,9 +7,10 @@ flags disagree. All joins are on slim per-label or per-file rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailscope.functions.time import seconds_between
 from trailscope.sources import raw
 
 SPAN = ["user_id", "start_date_time", "end_date_time"]
@@ -88,6 +89,64 @@ def label_coverage_per_user(
     )
 
 
+# Overlap search: buckets of 15 minutes, and seven sizes above, each 16 times the one before (the last holds all times).
+SMALLEST_BUCKET, GROWTH, LARGEST = 900, 16, 7
+
+
+def _bucketed(spans: DataFrame, levels: Column) -> DataFrame:
+    """Each span once per bucket it touches at the given levels. Needs columns start and end (seconds)."""
+    size = F.lit(SMALLEST_BUCKET) * F.pow(F.lit(GROWTH), F.col("level")).cast("long")
+    touched = F.sequence(F.floor(F.col("start") / size), F.floor(F.col("end") / size))
+    return spans.withColumn("level", F.explode(levels)).withColumn("bucket", F.explode(touched))
+
+
+def _leveled(spans: DataFrame) -> DataFrame:
+    """Spans that start before they end, with start, end (seconds) and own_level: the smallest buckets not shorter than they are."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    # A filter would move to where the files are read, and fail on times of files that the load leaves out.
+    forward = raw.only_when(F.col("start_date_time") < F.col("end_date_time")).alias("forward")
+    spans = spans.select("*", *(seconds_between(epoch, f"{at}_date_time").alias(at) for at in ("start", "end")), forward)
+    level = F.ceil(F.log(F.greatest(F.col("end") - F.col("start"), F.lit(1)) / SMALLEST_BUCKET) / F.log(F.lit(GROWTH)))
+    return spans.withColumn("own_level", F.greatest(F.lit(0), F.least(F.lit(LARGEST), level)).cast("int"))
+
+
+def label_overlaps(activities: DataFrame, labels: DataFrame) -> DataFrame:
+    """For activities without a mode, the label of the same user that covers most of their time.
+
+    ``activities`` and ``labels`` are the results of :func:`raw.load_activities`
+    and :func:`raw.parse_labels`. Equal overlaps go to the label that starts,
+    then ends, earlier. Spans that do not start before they end overlap nothing.
+
+    Spans meet in time buckets as long as the longer of the two, so a user with
+    very many activities and labels compares each with its neighbours only.
+    """
+    acts = _leveled(activities.where("transportation_mode is null").select("user_id", "file_name", "start_date_time", "end_date_time"))
+    named = _leveled(labels).select(
+        "user_id", "own_level", "start", "end", F.struct("start_date_time", "end_date_time", "transportation_mode").alias("label")
+    )
+    own, longer = F.array("own_level"), F.sequence(F.col("own_level") + 1, F.lit(LARGEST))
+    above = F.when(F.col("own_level") < LARGEST, longer)
+    key = ["user_id", "level", "bucket"]
+    pairs = [
+        _bucketed(acts, F.sequence("own_level", F.lit(LARGEST))).alias("a").join(_bucketed(named, own).alias("l"), key),
+        _bucketed(acts, own).alias("a").join(_bucketed(named, above).alias("l"), key),
+    ]
+    overlap = F.least("a.end", "l.end") - F.greatest("a.start", "l.start")
+    found = [p.select("user_id", "file_name", "a.start_date_time", "a.end_date_time", "label", overlap.alias("seconds")) for p in pairs]
+    best = F.min(F.struct((-F.col("seconds")).alias("less"), "label")).alias("best")
+    covered = found[0].union(found[1]).where("seconds > 0").groupBy("user_id", "file_name", "start_date_time", "end_date_time").agg(best)
+    return covered.select(
+        "user_id",
+        "file_name",
+        "start_date_time",
+        "end_date_time",
+        F.col("best.label.start_date_time").alias("label_start"),
+        F.col("best.label.end_date_time").alias("label_end"),
+        F.col("best.label.transportation_mode").alias("transportation_mode"),
+        (-F.col("best.less")).alias("overlap_seconds"),
+    )
+
+
 # Reference queries (DuckDB).
 CONFLICTING_LABELS_SQL = f"""
 WITH {raw.LABEL_LINES_CTE}
@@ -125,3 +184,14 @@ SELECT u.id AS user_id, u.has_labels,
        (SELECT count(*) FROM unmatched m WHERE m.user_id = u.id) AS n_unmatched
 FROM users u
 """
+
+LABEL_OVERLAPS_SQL = f"""
+WITH acts AS ({raw.LOAD_ACTIVITIES_WITHOUT_ID_SQL}), labels AS ({raw.PARSE_LABELS_SQL}),
+common AS (SELECT a.user_id, a.file_name, a.start_date_time, a.end_date_time, l.start_date_time AS label_start,
+                    l.end_date_time AS label_end, l.transportation_mode,
+                    CAST(epoch(least(a.end_date_time, l.end_date_time)) - epoch(greatest(a.start_date_time, l.start_date_time)) AS BIGINT) AS overlap_seconds
+             FROM acts a JOIN labels l USING (user_id)
+             WHERE a.transportation_mode IS NULL AND a.start_date_time < a.end_date_time AND l.start_date_time < l.end_date_time)
+SELECT * FROM common WHERE overlap_seconds > 0
+QUALIFY row_number() OVER (PARTITION BY user_id, file_name ORDER BY overlap_seconds DESC, label_start, label_end) = 1
+"""

@@ -7,6 +7,8 @@ show, write or count the result.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +17,12 @@ from trailscope.operators import activity_stats as acts
 from trailscope.operators import modes
 from trailscope.operators import movement as mv
 from trailscope.operators import points as pts
+from trailscope.operators import positions
 from trailscope.operators import proximity as px
 from trailscope.operators import quality as qa
 from trailscope.operators import segments as seg
-from trailscope.operators import stays, trips
+from trailscope.operators import routes, smoothing, stays, trips, zones
+from trailscope.sources import loader
 from trailscope.sources import store as st
 
 
@@ -257,3 +261,39 @@ def simplify_tracks(spark: SparkSession, root: str, tolerance_m: float = 10.0) -
 def infer_transport_modes(spark: SparkSession, root: str) -> DataFrame:
     s = _store(spark, root)
     return modes.infer_transport_modes(s.activity, s.track_point)
+
+
+def positions_at_times(spark: SparkSession, root: str, gap_seconds: int = 360) -> DataFrame:
+    s = _store(spark, root)
+    return positions.positions_at_times(s.activity, s.track_point, gap_seconds)
+
+
+def smoothed_tracks(spark: SparkSession, root: str, smoothness: float = 25.0) -> DataFrame:
+    return smoothing.smoothed_tracks(_store(spark, root).track_point, smoothness)
+
+
+# ---------------------------------------------------------------- routes and zones
+
+
+def similar_tracks(spark: SparkSession, root: str, max_m: float = 100.0) -> DataFrame:
+    return routes.similar_tracks(_store(spark, root).track_point, max_m)
+
+
+def frequent_routes(spark: SparkSession, root: str, cells_per_degree: int = 20, min_zones: int = 3, min_users: int = 2) -> DataFrame:
+    s = _store(spark, root)
+    return routes.frequent_routes(s.activity, s.track_point, cells_per_degree, min_zones, min_users)
+
+
+def zone_hotspots(spark: SparkSession, root: str, cells_per_degree: int = 20, min_z: float = 1.96) -> DataFrame:
+    return zones.zone_hotspots(_store(spark, root).track_point, cells_per_degree, min_z)
+
+
+def zone_visitors(
+    spark: SparkSession, root: str, first_day: str = "2008-01-01", last_day: str = "2010-12-31", cells_per_degree: int = 20, summaries: str | None = None
+) -> DataFrame:
+    """Users per zone in a range of days. Writes the daily summaries first, or reads those in the folder ``summaries``."""
+    if summaries is None:
+        s = _store(spark, root)
+        summaries = f"{loader.shared_folder(spark)}/zone-visitors-{uuid.uuid4().hex}"
+        zones.write_daily_visitors(zones.daily_visitors(s.activity, s.track_point, cells_per_degree), summaries)
+    return zones.zone_visitors(spark, summaries, dt.date.fromisoformat(first_day), dt.date.fromisoformat(last_day))

@@ -50,6 +50,12 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "user_places": an.user_places,
     "simplify_tracks": an.simplify_tracks,
     "infer_transport_modes": an.infer_transport_modes,
+    "positions_at_times": an.positions_at_times,
+    "smoothed_tracks": an.smoothed_tracks,
+    "similar_tracks": an.similar_tracks,
+    "frequent_routes": an.frequent_routes,
+    "zone_hotspots": an.zone_hotspots,
+    "zone_visitors": an.zone_visitors,
     "adjacent_proximity_user_count": an.adjacent_proximity_user_count,
     "adjacent_proximity_points": an.adjacent_proximity_points,
     "proximity_users": an.proximity_users,

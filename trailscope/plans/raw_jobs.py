@@ -59,3 +59,8 @@ def label_coverage_per_user(spark: SparkSession, root: str, max_points: int = ra
     return lb.label_coverage_per_user(
         t.user_dir, t.labeled_id_line, t.label_file, t.trajectory_file, max_points
     )
+
+
+def label_overlaps(spark: SparkSession, root: str, max_points: int = raw.MAX_POINTS) -> DataFrame:
+    t = read_raw_tree(spark, root)
+    return lb.label_overlaps(load_activities(spark, root, max_points), raw.parse_labels(t.label_file))

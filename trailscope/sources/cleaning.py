@@ -76,16 +76,14 @@ def build_clean_store(spark: SparkSession, store: Store, store_dir: str, gap_sec
 
 # ---------------------------------------------------------------- deliveries with malformed files
 
-NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-
 
 def _well_formed(line: Column) -> Column:
     """Whether a data row has seven fields, numbers where they belong and an existing time."""
     f = F.split(strip_ws(line), ",", -1)
-    good = (F.size(f) == 7) & F.trim(F.get(f, F.lit(4))).rlike(NUMBER)
+    good = (F.size(f) == 7) & raw.is_number(F.get(f, F.lit(4)))
     for i in (0, 1, 3):
-        field = F.trim(F.get(f, F.lit(i)))
-        good = good & ((field == "") | field.rlike(NUMBER))
+        field = F.get(f, F.lit(i))
+        good = good & ((F.trim(field) == "") | raw.is_number(field))
     time = F.try_to_timestamp(F.concat_ws(" ", F.get(f, F.lit(5)), F.get(f, F.lit(6))), F.lit(raw.TIMESTAMP_FORMAT))
     return F.coalesce(good & time.isNotNull(), F.lit(False))
 

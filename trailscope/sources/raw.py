@@ -40,6 +40,7 @@ KEY_BUCKETS = 4096
 
 LABEL_PATH = "^Data/([^/]+)/labels\\.txt$"
 TRAJECTORY_PATH = "^Data/([^/]+)/Trajectory/(.+)$"
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -172,17 +173,22 @@ def _fields(line: Column) -> Column:
     return F.split(strip_ws(line), ",", -1)
 
 
+def is_number(field: Column) -> Column:
+    """Whether a field is a decimal number. Spark's own cast would also take words such as NaN and suffixes such as 1d."""
+    return F.trim(field).rlike(NUMBER)
+
+
 def _number(field: Column) -> Column:
-    """A numeric field as double; null when it is empty or not a number (see ``_row_is_valid``)."""
+    """A field that ``_row_is_valid`` has accepted, as double; null when it is empty."""
     return F.trim(field).try_cast("double")
 
 
 def _row_is_valid(line: Column) -> Column:
     """Seven fields with numbers for lat, lon, altitude and date_days; the first three may be empty."""
     f = _fields(line)
-    valid = (F.size(f) == 7) & _number(f[4]).isNotNull()
+    valid = (F.size(f) == 7) & is_number(f[4])
     for i in (0, 1, 3):
-        valid = valid & ((F.trim(f[i]) == "") | _number(f[i]).isNotNull())
+        valid = valid & ((F.trim(f[i]) == "") | is_number(f[i]))
     return valid
 
 
@@ -210,8 +216,8 @@ def file_lines(files: DataFrame, max_points: int = MAX_POINTS) -> DataFrame:
     within_cap = F.size("data").between(1, max_points)
     return parsed.select(
         *own,
-        F.element_at("data", 1).alias("first_line"),
-        F.element_at("data", -1).alias("last_line"),
+        F.try_element_at("data", F.lit(1)).alias("first_line"),
+        F.try_element_at("data", F.lit(-1)).alias("last_line"),
         F.posexplode(F.when(within_cap, F.col("data"))).alias("pos", "line"),
     ).select(*own, "first_line", "last_line", (F.col("pos") + 1).cast("int").alias("seq"), "line")
 
