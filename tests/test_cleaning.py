@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from trailscope.operators import movement, quality
 from trailscope.plans import loads
 from trailscope.plans import raw_jobs as rj
 from trailscope.schema import ACTIVITY, GPS_USER, RAW_FILE, STORE_TABLES, TRACK_POINT
-from trailscope.sources import cleaning, loader
+from trailscope.sources import cleaning, loader, versions
 from trailscope.sources.store import Store, read_store
 
 START = dt.datetime(2010, 5, 1, 8)
@@ -41,6 +42,29 @@ def test_clean_store_has_no_gaps_or_impossible_points(spark, scratch):
     assert store.track_point.where("altitude = -777").count() == 0
 
 
+def plain_contents(store):
+    owner = {r.id: r.user_id for r in store.activity.collect()}
+    return Counter(
+        [("gps_user", r.id, r.has_labels) for r in store.gps_user.collect()]
+        + [("activity", r.user_id, r.transportation_mode, r.start_date_time, r.end_date_time) for r in store.activity.collect()]
+        + [("track_point", owner[r.activity_id], *r[2:]) for r in store.track_point.collect() if r.activity_id in owner]
+    )
+
+
+def test_changes_between_versions(spark, scratch):
+    """Cleaning drops and cuts; the counts equal a comparison of all rows, and swap with the versions."""
+    found = {tuple(r) for r in loads.store_changes(spark, data_dir("sf0.01"), scratch).collect()}
+    older, newer = (loader.read_published(spark, scratch, number) for number in (1, 2))
+    before, after = plain_contents(older), plain_contents(newer)
+    added, dropped = Counter(), Counter()
+    for change, rows in ((added, after - before), (dropped, before - after)):
+        for row, n in rows.items():
+            change[row[:2]] += n
+    assert found == {(*key, added[key], dropped[key]) for key in added | dropped}
+    assert {(t, u, b, a) for t, u, a, b in found} == {tuple(r) for r in versions.store_changes(newer, older).collect()}
+    assert versions.store_changes(newer, newer).count() == 0 < len(found)
+
+
 def test_malformed_files_are_set_aside(spark, scratch):
     good, preamble = "1.5,2,0,,40000.5,2010-05-01,08:00:00", "x\r\n" * 6
     texts = {

@@ -7,7 +7,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, duckdb_frame
 from tests.conftest import data_dir
 from trailscope.plans import analyses as an
 from trailscope.plans import raw_jobs as rj
@@ -144,3 +144,18 @@ def test_stream_without_labelled_points_is_empty(spark, scratch):
     activity = pq.read_table(os.path.join(src, "activity.parquet"))
     pq.write_table(activity.slice(0, 0), os.path.join(root, "activity.parquet"))
     assert sj.stream_daily_distance_by_user_mode(spark, root, out_dir=os.path.join(scratch, "out")).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_stream_sessions_with_late_points_and_a_restart(spark, scratch, scale):
+    """Points arrive shuffled over five files, the last two after a stop; the result equals one pass over all."""
+    src = data_dir(scale)
+    root, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    os.makedirs(root)
+    later = _split_copy(src, root, "track_point", parts=5, write=3)
+    _link_static(src, root, ["activity"])
+    sj.stream_recording_sessions(spark, root, out)
+    for add in later:
+        add()
+    got = sj.stream_recording_sessions(spark, root, out)
+    assert_same_rows(got, duckdb_frame(src, sj.RECORDING_SESSIONS_SQL))

@@ -27,10 +27,13 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     ):
         out[name] = getattr(raw_jobs, name)
     for name in (
-        "load_dataset", "load_dataset_restart", "load_into_store", "load_tree_in_batches", "load_with_quarantine", "build_clean_store", "dedupe_activities",
+        "load_dataset", "load_dataset_restart", "load_into_store", "load_tree_in_batches", "load_with_quarantine", "build_clean_store", "store_changes",
+        "dedupe_activities",
     ):
         out[name] = getattr(loads, name)
-    for name in ("stream_load_trajectory_files", "stream_invalid_activities_per_user", "stream_daily_distance_by_user_mode"):
+    for name in (
+        "stream_load_trajectory_files", "stream_invalid_activities_per_user", "stream_daily_distance_by_user_mode", "stream_recording_sessions",
+    ):
         out[name] = getattr(streams, name)
     out["load_dataset_folder"] = loads.load_dataset_folder
     return out

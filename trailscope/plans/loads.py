@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailscope.sources import cleaning, loader, raw
+from trailscope.sources import cleaning, loader, raw, versions
 from trailscope.sources.store import RawTree, Store, read_raw_tree, read_store, read_table
 from trailscope.sources.tree import read_tree
 
@@ -113,6 +113,14 @@ def build_clean_store(spark: SparkSession, root: str, store_dir: str | None = No
     return cleaning.build_clean_store(spark, read_store(spark, root), store_dir or loader.new_store_dir(spark), gap_seconds)
 
 
+def store_changes(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """What cleaning changes: publishes the store under ``root`` and its cleaned copy as two versions, and compares them."""
+    target = store_dir or loader.new_store_dir(spark)
+    older = versions.adopt_store(spark, loader.store_paths(root), target)
+    build_clean_store(spark, root, target)
+    return versions.store_changes(loader.read_published(spark, target, older), loader.read_published(spark, target, older + 1))
+
+
 def load_with_quarantine(spark: SparkSession, root: str, store_dir: str | None = None, max_points: int = raw.MAX_POINTS) -> DataFrame:
     """Load the later files under ``root``, malformed ones set aside; return one row per file."""
     files, labels = (read_table(spark, root, name) for name in ("incoming_file", "label_file"))

@@ -97,8 +97,8 @@ def _read_log(spark: SparkSession, path: str, schema: T.StructType | str) -> Dat
         raise
 
 
-def latest_commit(spark: SparkSession, store_dir: str, run_id: str | None = None) -> Commit | None:
-    """The newest commit of the store, or of one run; ``None`` when there is none.
+def latest_commit(spark: SparkSession, store_dir: str, run_id: str | None = None, number: int | None = None) -> Commit | None:
+    """The newest commit of the store, of one run, or the one with a number; ``None`` when there is none.
 
     Only the three rows of one commit reach the driver.
     """
@@ -109,6 +109,8 @@ def latest_commit(spark: SparkSession, store_dir: str, run_id: str | None = None
     commits = commits.join(valid, ["number", "version"])
     if run_id is not None:
         commits = commits.where(F.col("run_id") == run_id)
+    if number is not None:
+        commits = commits.where(F.col("number") == number)
     newest = commits.select("number").orderBy(F.desc("number")).limit(1)
     rows = commits.join(newest, "number").collect()
     if not rows:
@@ -140,11 +142,11 @@ def publish(spark: SparkSession, store_dir: str, commit: Commit) -> None:
         raise LoadError("another load was published meanwhile; run this one again")
 
 
-def read_published(spark: SparkSession, store_dir: str) -> Store:
-    """The store as of its newest commit."""
-    commit = latest_commit(spark, store_dir)
+def read_published(spark: SparkSession, store_dir: str, number: int | None = None) -> Store:
+    """The store as of its newest commit, or as of an earlier one."""
+    commit = latest_commit(spark, store_dir, number=number)
     if commit is None:
-        raise LoadError(f"nothing published in {store_dir}")
+        raise LoadError(f"nothing published in {store_dir}" + (f" as number {number}" if number is not None else ""))
     return Store(*(spark.read.schema(STORE_TABLES[n]).parquet(*commit.paths[n]) for n in TABLE_ORDER))
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -217,3 +217,67 @@ def stream_daily_distance_by_user_mode(
     daily = current_figures(spark, target, "activity_id long, travel_date date, km double", ["activity_id", "travel_date"], "km")
     owners = labelled.select(F.col("id").alias("activity_id"), "user_id", "transportation_mode")
     return daily.join(owners, "activity_id").groupBy("user_id", "transportation_mode", "travel_date").agg(F.sum("km").alias("total_km"))
+
+
+# ---------------------------------------------------------------- recording sessions
+
+SESSION = "user_id string, session_start timestamp_ntz, session_end timestamp_ntz, n_points long"
+
+
+def joined_sessions(parts: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
+    """Join the sessions of each key that are less than ``gap_seconds`` apart or overlap.
+
+    Two parts may overlap when late points fall between earlier ones. All their
+    points are then one session, so parts can be joined in any order.
+    """
+    order = Window.partitionBy(*keys).orderBy("session_start", "session_end")
+    so_far = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = so_far.isNull() | (seconds_between(so_far, "session_start") >= gap_seconds)
+    numbered = parts.withColumn("begins", begins).withColumn("nth", F.count_if("begins").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy(*keys, "nth").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("n_points").alias("n_points")
+    ).drop("nth")
+
+
+def start_recording_sessions(points: DataFrame, activity: DataFrame, out_dir: str, gap_seconds: int = 360, available_now: bool = True) -> StreamingQuery:
+    """Keep each user's recording sessions while points stream in, in any order.
+
+    A batch stores only the sessions its own points make up. Readers join them
+    with those of all other batches (:func:`recording_sessions`), so nothing waits
+    for late points and none is refused.
+    """
+    owners = activity.select(F.col("id").alias("activity_id"), "user_id")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        at = F.col("date_time")
+        rows = batch.where(at.isNotNull()).join(owners, "activity_id")
+        single = rows.select("user_id", F.to_date(at).alias("day"), at.alias("session_start"), at.alias("session_end"), F.lit(1).alias("n_points"))
+        # Days first, so that a user with very many points is not sorted in one task.
+        daily = joined_sessions(single, ["user_id", "day"], gap_seconds)
+        batches.append_batch(joined_sessions(daily, ["user_id"], gap_seconds), f"{out_dir}/sessions", batch_id)
+
+    return _run(points.writeStream.foreachBatch(update), f"{out_dir}/_checkpoints/sessions", available_now)
+
+
+def recording_sessions(spark: SparkSession, out_dir: str, gap_seconds: int = 360) -> DataFrame:
+    """The sessions of all points that have arrived: user_id, session_start, session_end, n_points."""
+    return joined_sessions(batches.read_batches(spark, f"{out_dir}/sessions", SESSION), ["user_id"], gap_seconds)
+
+
+def stream_recording_sessions(
+    spark: SparkSession, root: str, out_dir: str | None = None, gap_seconds: int = 360, max_files_per_trigger: int = 1
+) -> DataFrame:
+    """Stream the track points under ``root``; return each user's recording sessions, cut at pauses of ``gap_seconds``."""
+    target = out_dir or loader.new_store_dir(spark, "trailscope-stream-sessions")
+    activity = read_table(spark, root, "activity")
+    start_recording_sessions(_point_stream(spark, root, max_files_per_trigger), activity, target, gap_seconds).awaitTermination()
+    return recording_sessions(spark, target, gap_seconds)
+
+
+RECORDING_SESSIONS_SQL = """
+WITH points AS (SELECT a.user_id, p.date_time, lag(p.date_time) OVER (PARTITION BY a.user_id ORDER BY p.date_time) AS earlier
+                FROM track_point p JOIN activity a ON a.id = p.activity_id),
+numbered AS (SELECT *, sum(CASE WHEN earlier IS NULL OR epoch(date_time) - epoch(earlier) >= 360 THEN 1 ELSE 0 END)
+                       OVER (PARTITION BY user_id ORDER BY date_time) AS nth FROM points)
+SELECT user_id, min(date_time) AS session_start, max(date_time) AS session_end, count(*) AS n_points FROM numbered GROUP BY user_id, nth
+"""
