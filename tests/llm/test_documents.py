@@ -101,6 +101,21 @@ def test_search_equals_comparing_with_every_text():
 # ---------------------------------------------------------------- rules
 
 
+@pytest.mark.parametrize("n", [1, 14, 15])
+@pytest.mark.parametrize("letters", ["aeiostrlmn", "аеиострлмн"], ids=["latin", "cyrillic"])
+def test_good_texts_of_a_rare_language_stay(spark, n, letters):
+    """Made-up words of a third language beside many texts of two others; junk under the same tag still goes."""
+    rng = random.Random(n)
+    common = ["".join(rng.choices(letters, k=k)) for k in (1, 2, 2, 3, 3, 4)]
+    rare = [" ".join(rng.choice(common) if rng.random() < 0.4 else "".join(rng.choices(letters, k=6)) for _ in range(150)) + "." for _ in range(n)]
+    junk = " ".join("".join(rng.choices("#*$%&|<>0123456789", k=6)) for _ in range(150))
+    known = [(i, prose(rng, lang, 150), lang) for i, lang in enumerate(["en", "de"] * 75)]
+    rows = [*known, *((1000 + i, text, "xx") for i, text in enumerate(rare)), (2000, junk, "yy")]
+    found = {r.doc_id: r for r in text_rules.judge_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert all(found[1000 + i].kept for i in range(n)) and not found[2000].kept
+    assert found[1000].words_compared == (n >= 15) and found[0].words_compared
+
+
 def test_counts_equal_a_plain_reading():
     rng = random.Random(5)
     for n in (0, 1, 8, 9, 40, 300):

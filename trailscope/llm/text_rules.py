@@ -28,6 +28,7 @@ WINDOW = 8
 CLASSES = 8
 CLASS_OF = np.full(256, 6)
 CLASS_OF[128:] = 7
+LETTERS = [0, 1, 7]
 for _class, _bytes in enumerate((bytes(range(97, 123)), bytes(range(65, 91)), b"0123456789", BLANKS, b".,;:'\"()-", b"!?")):
     CLASS_OF[list(_bytes)] = _class
 
@@ -92,6 +93,12 @@ def class_counts(text: str) -> np.ndarray:
     return np.bincount(CLASS_OF, np.bincount(octets, minlength=256), CLASSES)
 
 
+def any_letters(counts: np.ndarray) -> np.ndarray:
+    """Class counts with all letters as one class, so that texts in other scripts can be compared."""
+    others = [i for i in range(CLASSES) if i not in LETTERS]
+    return np.column_stack([counts[:, LETTERS].sum(axis=1), counts[:, others]])
+
+
 def js_distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     """Jensen-Shannon distance (base 2, 0 to 1) between rows of ``p`` and each row of ``q``."""
     p = p[:, None, :] / np.maximum(p.sum(axis=1), 1e-300)[:, None, None]
@@ -180,16 +187,18 @@ def word_counts(words: list[bytes], place: dict[bytes, int]) -> np.ndarray:
 
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-Verdicts = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+Verdicts = tuple[np.ndarray, ...]
 
 
-def text_judge(docs: DataFrame, limits: Limits = Limits()) -> Callable[[pa.Array], Verdicts]:
-    """Learn the references from ``docs``; returns a function that judges a batch of texts.
+def text_judge(docs: DataFrame, limits: Limits = Limits()) -> Callable[[pa.Array, pa.Array], Verdicts]:
+    """Learn the references from ``docs``; returns a function that judges a batch of texts with their languages.
 
-    It gives the counts, both distances, base_failed and kept. base_failed:
-    fewer than 20 words, or over 30 % of the words in repeated windows. kept: not
-    failed, and near enough to a language in character classes and in common
-    words, where the text is long enough to tell.
+    It gives the counts, both distances, words_compared, base_failed and kept.
+    base_failed: fewer than 20 words, or over 30 % of the words in repeated
+    windows. kept: not failed, and near enough to a language in character classes
+    and in common words, where the text is long enough to tell. Other languages'
+    words say nothing about a text whose own language is too small for a
+    reference: words_compared is false then, and all letters count as one class.
     """
     words = common_words(docs, limits)
     references = language_references(docs, words)
@@ -198,10 +207,12 @@ def text_judge(docs: DataFrame, limits: Limits = Limits()) -> Callable[[pa.Array
     # For each language: where its words stand among all, and its reference counts.
     langs = [([place[w] for w in words[lang]], *references[lang]) for lang in sorted(words)]
 
-    def distances(by_class: np.ndarray, by_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def distances(by_class: np.ndarray, by_word: np.ndarray, rare: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not langs:
             return np.zeros(len(by_class)), np.zeros(len(by_class))
-        near = js_distance(by_class, np.stack([classes for _, classes, _ in langs])).min(axis=1)
+        classes = np.stack([classes for _, classes, _ in langs])
+        near = js_distance(by_class, classes).min(axis=1)
+        near[rare] = js_distance(any_letters(by_class[rare]), any_letters(classes)).min(axis=1)
         each = []
         for own, _, reference in langs:
             common = by_word[:, own]
@@ -209,7 +220,8 @@ def text_judge(docs: DataFrame, limits: Limits = Limits()) -> Callable[[pa.Array
             each.append(js_distance(np.hstack([common, rest]), reference[None])[:, 0])
         return near, np.min(each, axis=0)
 
-    def judge(texts: pa.Array) -> Verdicts:
+    def judge(texts: pa.Array, own_langs: pa.Array) -> Verdicts:
+        rare = np.array([bool(langs) and lang not in (None, "") and str(lang) not in words for lang in own_langs.to_pylist()], bool)
         rows, by_class, by_word = [], [], []
         for value in texts:
             text = value.as_py() or ""
@@ -220,32 +232,33 @@ def text_judge(docs: DataFrame, limits: Limits = Limits()) -> Callable[[pa.Array
         counts = np.array(rows, np.int64).reshape(-1, len(COUNTS))
         by_class = np.array(by_class, float).reshape(-1, CLASSES)
         n_words, n_bytes = counts[:, 0], by_class.sum(axis=1)
-        class_distance, word_distance = distances(by_class, np.array(by_word).reshape(-1, len(place) + 1))
+        class_distance, word_distance = distances(by_class, np.array(by_word).reshape(-1, len(place) + 1), rare)
         failed = (n_words < 20) | (100 * counts[:, 4] > 30 * n_words)
         odd = (n_bytes >= limits.min_bytes) & (class_distance > limits.class_floor + limits.class_chance / np.sqrt(np.maximum(n_bytes, 1)))
-        odd |= (n_words >= limits.min_words) & (word_distance > limits.word_floor + limits.word_chance / np.sqrt(np.maximum(n_words, 1)))
-        return counts, class_distance, word_distance, failed, ~failed & ~odd
+        odd |= ~rare & (n_words >= limits.min_words) & (word_distance > limits.word_floor + limits.word_chance / np.sqrt(np.maximum(n_words, 1)))
+        return counts, class_distance, word_distance, ~rare, failed, ~failed & ~odd
 
     return judge
 
 
 def judge_texts(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """One row per document row: doc_id, the counts, both distances, base_failed and kept.
+    """One row per document row: doc_id, the counts, both distances, words_compared, base_failed and kept.
 
-    Null and empty texts have no words and fail. Documents without a language, or
-    of one too small for a reference, are compared like all others, with the
-    closest reference. If no language is large enough, the counts alone decide.
+    Null and empty texts have no words and fail. Documents without a language
+    are compared with the closest reference. Those of a language too small for a
+    reference are judged by their counts and character classes. If no language is
+    large enough, the counts alone decide.
     """
     judge = text_judge(docs, limits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, *rest = judge(batch.column("text"))
-            names = ["doc_id", *COUNTS, "class_distance", "word_distance", "base_failed", "kept"]
+            counts, *rest = judge(batch.column("text"), batch.column("lang"))
+            names = ["doc_id", *COUNTS, "class_distance", "word_distance", "words_compared", "base_failed", "kept"]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, [*counts.T, *rest])], names)
 
-    schema = "doc_id long, " + ", ".join(f"{n} long" for n in COUNTS) + ", class_distance double, word_distance double, base_failed boolean, kept boolean"
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
+    schema = "doc_id long, " + ", ".join(f"{n} long" for n in COUNTS) + ", class_distance double, word_distance double, words_compared boolean, base_failed boolean, kept boolean"
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("lang").cast("string")).mapInArrow(run, schema)
 
 
 def keep_good_texts(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -254,7 +267,7 @@ def keep_good_texts(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(judge(batch.column("text"))[-1]))
+            yield batch.filter(pa.array(judge(batch.column("text"), batch.column("lang"))[-1]))
 
     return docs.mapInArrow(run, docs.schema)
 
