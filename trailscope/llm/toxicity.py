@@ -2,8 +2,12 @@
 
 Texts are compared by the cosine of TF-IDF vectors over all their words. Terms
 that tell toxic from harmless training texts apart weigh more; these are words
-and beginnings of words, which also catch inflected and compound insults. An
-inverted index of the labelled texts gives the cosine with every one of them.
+and beginnings of words, which also catch inflected and compound insults.
+
+An inverted index finds the nearest labelled texts exactly. Similar texts form a
+block, and the largest weight of each common term in a block bounds the cosine
+with all its texts. Blocks are visited from the most promising one on; those that
+cannot hold a neighbour are skipped.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ BEGINNINGS = range(4, 9)
 CACHED_WORDS = 300_000
 COMMON = 1 / 16  # words in a larger share of the labelled texts are compared as a matrix
 AT_ONCE = 64  # texts compared together
+BLOCK = 256  # labelled texts of a block, at most
+FIRST_BLOCKS = 3  # visited before any block is skipped
 TELLING_WEIGHT = 2.0  # a telling term counts as much as this many other terms of its rarity
 
 
@@ -99,11 +105,30 @@ class WordTerms(dict):
         return counts
 
 
+def similar_blocks(matrix: np.ndarray, least: int) -> list[np.ndarray]:
+    """Columns in blocks of similar ones: halved along their main direction until at most BLOCK are left, or half of that would be under ``least``."""
+    blocks, todo = [], [np.arange(matrix.shape[1])]
+    while todo:
+        columns = todo.pop()
+        if len(columns) <= max(BLOCK, 2 * least):
+            blocks.append(columns)
+            continue
+        apart = matrix[:, columns] - matrix[:, columns].mean(axis=1, keepdims=True)
+        along = np.cos(np.arange(len(columns)))
+        for _ in range(4):
+            along = apart.T @ (apart @ along)
+            along /= np.sqrt(along @ along) or 1.0
+        order = columns[np.argsort(along, kind="stable")]
+        todo += [order[: len(order) // 2], order[len(order) // 2 :]]
+    return blocks
+
+
 class LabelledIndex:
-    """Inverted index of labelled texts.
+    """Inverted index of labelled texts in blocks.
 
     ``keys`` and ``counts`` hold the terms of one text after the other, each term
-    once a text; ``sizes`` says how many belong to each text.
+    once a text; ``sizes`` says how many belong to each text. Inside, texts are
+    in block order; ``text_at`` gives their given rows.
     """
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, sizes: np.ndarray, labels: np.ndarray, telling: list[str] = (), neighbours: int = 15):
@@ -117,7 +142,14 @@ class LabelledIndex:
         self.rows = text[order].astype(np.min_scalar_type(len(labels)))
         self.counts = counts[order].astype(np.min_scalar_type(counts.max(initial=0)))
         self.ends = np.concatenate([[0], np.cumsum(texts_with)])
+        self.text_at, self.starts = np.arange(len(labels)), np.zeros(min(1, len(labels)), np.int64)
         self._weigh()
+        blocks = similar_blocks(self.matrix, neighbours) if len(labels) else []
+        if blocks:
+            self.text_at = np.concatenate(blocks)
+            self.starts = np.cumsum([0, *map(len, blocks[:-1])])
+            self.rows = np.argsort(self.text_at).astype(self.rows.dtype)[self.rows]
+            self._weigh()
         # Texts without a word speak for others without one.
         silent = self.labels[sizes == 0]
         self.silent = (silent.sum() + self.base) / (len(silent) + 1)
@@ -131,12 +163,13 @@ class LabelledIndex:
         common = texts_with > COMMON * len(self.labels)
         self.column = np.where(common, np.cumsum(common) - 1, -1)  # of the matrix; -1 for all other terms
         held = common[place]
-        self.matrix = np.zeros((common.sum(), len(self.labels)))
+        self.matrix = np.zeros((common.sum(), len(self.labels)), order="F")
         self.matrix[self.column[place[held]], self.rows[held]] = self.weights[held]
+        self.highest = np.maximum.reduceat(self.matrix, self.starts, axis=1) if len(self.labels) else self.matrix
 
     def __getstate__(self) -> dict:
         """Weights follow from the counts, which are far smaller to send to every task."""
-        return {k: v for k, v in self.__dict__.items() if k not in ("weights", "column", "matrix")}
+        return {k: v for k, v in self.__dict__.items() if k not in ("weights", "column", "matrix", "highest")}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
@@ -153,24 +186,45 @@ class LabelledIndex:
 
     def nearest(self, texts: list[dict[int, int]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text, given as counts by position: rows and cosines of the ``neighbours`` most similar ones, ties to the smaller row."""
-        common, rest = np.zeros((len(texts), len(self.matrix))), []
+        common, rest = np.zeros((len(texts), len(self.matrix))), np.zeros((len(texts), len(self.labels)))
         for i, counts in enumerate(texts):
             places = np.fromiter(counts, np.int64, len(counts))
             weights = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.idf[places]
             weights /= np.sqrt(weights @ weights) or 1.0
             column = self.column[places]
             common[i, column[column >= 0]] = weights[column >= 0]
-            rest.append((places[column < 0], weights[column < 0]))
-        for cosines, (places, weights) in zip(common @ self.matrix, rest):
+            places, weights = places[column < 0], weights[column < 0]
             if len(places):
-                starts, ends = self.ends[places], self.ends[places + 1]
-                parts = [slice(a, b) for a, b in zip(starts.tolist(), ends.tolist())]
-                shares = np.concatenate([self.weights[p] for p in parts]) * np.repeat(weights, ends - starts)
-                cosines += np.bincount(np.concatenate([self.rows[p] for p in parts]), shares, len(cosines))
-            last = np.partition(cosines, -self.neighbours)[-self.neighbours] if len(cosines) > self.neighbours else 0.0
-            rows = np.flatnonzero((cosines > 0) & (cosines >= last - 1e-9))
-            rows = rows[np.lexsort((rows, -np.round(cosines[rows], 9)))[: self.neighbours]]
-            yield rows, cosines[rows]
+                sizes = self.ends[places + 1] - self.ends[places]
+                held = np.repeat(self.ends[places + 1] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+                rest[i] = np.bincount(self.rows[held], self.weights[held] * np.repeat(weights, sizes), len(self.labels))
+        if not len(self.labels):
+            yield from ((np.zeros(0, np.int64), np.zeros(0)) for _ in texts)
+            return
+        bounds = common @ self.highest + np.maximum.reduceat(rest, self.starts, axis=1)
+        cosines = np.full(rest.shape, -1.0)  # of texts in visited blocks
+        edges = [*self.starts.tolist(), len(self.labels)]
+
+        def visit(wanted: np.ndarray) -> None:
+            for block in np.flatnonzero(wanted.any(axis=0)).tolist():
+                who, own = np.flatnonzero(wanted[:, block]), slice(edges[block], edges[block + 1])
+                cosines[who, own] = common[who] @ self.matrix[:, own] + rest[who, own]
+
+        promising = np.argsort(-bounds, axis=1, kind="stable")[:, :FIRST_BLOCKS]
+        first = np.zeros(bounds.shape, bool)
+        np.put_along_axis(first, promising, True, axis=1)
+        visit(first)
+        least = np.zeros(len(texts))
+        for i, blocks in enumerate(promising.tolist()):
+            seen = np.concatenate([cosines[i, edges[b] : edges[b + 1]] for b in blocks])
+            if len(seen) > self.neighbours:
+                least[i] = np.partition(seen, -self.neighbours)[-self.neighbours] - 1e-9
+        visit(~first & (bounds >= least[:, None]))
+        for found, lowest in zip(cosines, least):
+            at = np.flatnonzero((found > 0) & (found >= lowest))
+            rows = self.text_at[at]
+            best = np.lexsort((rows, -np.round(found[at], 9)))[: self.neighbours]
+            yield rows[best], found[at[best]]
 
     def scores(self, texts: list[dict[int, int]]) -> Iterator[tuple[float, int]]:
         """Toxic share of the neighbours' votes, weighted by closeness, with one vote for the base rate; and the number of neighbours."""
@@ -211,8 +265,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, s
     keys, counts = (pc.list_flatten(rows[name]).to_numpy() for name in ("keys", "counts"))
     index = LabelledIndex(keys, counts, pc.list_value_length(rows["keys"]).to_numpy(), rows["y"].to_numpy(), telling)
     names = {place: term for term in telling for place in index.places([term])}
+    shared = docs.sparkSession.sparkContext.broadcast(index)  # unpacked once per worker, not per task; its size follows from ``sample``
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = shared.value
         terms = WordTerms(telling, index.places)
         for batch in batches:
             texts = [terms.count(t.as_py()) for t in batch.column("text")]
