@@ -113,7 +113,8 @@ def similar_blocks(matrix: np.ndarray, least: int) -> list[np.ndarray]:
         if len(columns) <= max(BLOCK, 2 * least):
             blocks.append(columns)
             continue
-        apart = matrix[:, columns] - matrix[:, columns].mean(axis=1, keepdims=True)
+        apart = matrix[:, columns]
+        apart -= apart.mean(axis=1, keepdims=True)
         along = np.cos(np.arange(len(columns)))
         for _ in range(4):
             along = apart.T @ (apart @ along)
