@@ -336,8 +336,8 @@ FROM seg s JOIN activity a ON a.id = s.activity_id WHERE s.gap_seconds >= 360
 GROUP BY s.activity_id, a.user_id
 """
 
-# The plain reading of "more than 5 minutes": an id self-join on consecutive
-# ids and a truncated minute difference, as the analysis was first stated.
+# The plain reading of "more than 5 minutes": the next point by id follows six
+# minutes later or more, so the difference truncated to minutes exceeds five.
 INVALID_ACTIVITIES_PER_USER_SQL = """
 WITH pauses AS (
   SELECT activity_id,
