@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailscope.functions.geo import SPHERE_RADIUS_KM, ecef_metres
+from trailscope.operators.segments import successor_pairs
 from trailscope.operators.stays import mapped_points
 
 AXES = ("x", "y", "z")
@@ -108,10 +109,12 @@ def similar_tracks(track_point: DataFrame, max_m: float = 100.0) -> DataFrame:
 def zone_sequences(track_point: DataFrame, cells_per_degree: int = 20) -> DataFrame:
     """The map zones each activity passes, in id order, equal zones in a row once: activity_id, at (1, 2, ...), zone."""
     zone = F.concat_ws(":", *(F.floor(F.col(c) * cells_per_degree).cast("string") for c in ("lat", "lon")))
-    order = Window.partitionBy("activity_id").orderBy("point_id")
-    zoned = mapped_points(track_point).select("activity_id", "point_id", zone.alias("zone"))
-    entered = zoned.withColumn("earlier", F.lag("zone").over(order)).where(F.col("earlier").isNull() | (F.col("earlier") != F.col("zone")))
-    return entered.select("activity_id", F.row_number().over(order).alias("at"), "zone")
+    zoned = mapped_points(track_point).select("activity_id", F.col("point_id").alias("id"), zone.alias("zone"))
+    # Only the points that enter a zone are numbered, so a very long activity is not sorted in one task.
+    changes = successor_pairs(zoned, ["zone"]).where("zone <> next_zone").select("activity_id", F.col("next_id").alias("id"), F.col("next_zone").alias("zone"))
+    entered = zoned.groupBy("activity_id").agg(F.min("id").alias("id"), F.min_by("zone", "id").alias("zone")).union(changes)
+    at = F.row_number().over(Window.partitionBy("activity_id").orderBy("id"))
+    return entered.select("activity_id", at.alias("at"), "zone")
 
 
 def frequent_routes(activity: DataFrame, track_point: DataFrame, cells_per_degree: int = 20, min_zones: int = 3, min_users: int = 2) -> DataFrame:
