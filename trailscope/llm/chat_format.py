@@ -45,14 +45,17 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     sorted_turns = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
-    def add(blocks: Column, turn: Column) -> Column:
-        """Put a turn's text into the last block if that has its role, else into a new block."""
-        last = F.try_element_at(blocks, F.lit(-1))
-        merged = F.struct(last["role"].alias("role"), F.concat(last["texts"], F.array(turn["text"])).alias("texts"))
-        new = F.struct(turn["role"].alias("role"), F.array(turn["text"]).alias("texts"))
-        return F.when(last["role"] == turn["role"], F.concat(F.slice(blocks, F.lit(1), F.size(blocks) - 1), F.array(merged))).otherwise(F.concat(blocks, F.array(new)))
-
-    blocks = F.aggregate("turns", F.expr("CAST(array() AS array<struct<role:string,texts:array<string>>>)"), add)
+    def edges(other: int) -> Column:
+        """Positions of the turns whose neighbour ``other`` places on has another role or does not exist."""
+        turns = F.col("turns")
+        places = F.sequence(F.lit(0), F.size(turns) - 1)
+        return F.filter(places, lambda i: F.coalesce(turns[i]["role"] != F.get(turns, i + other)["role"], F.lit(True)))
+
+    def block(first: Column, last: Column) -> Column:
+        texts = F.slice("turns", first + 1, last - first + 1)["text"]
+        return F.struct(F.col("turns")[first]["role"].alias("role"), texts.alias("texts"))
+
+    blocks = F.zip_with(edges(-1), edges(1), block)
 
     def mark(text: Column) -> Column:
         return F.struct(text.alias("text"), F.lit(False).alias("loss"))
