@@ -180,7 +180,8 @@ def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: in
     first = smallest_of_groups(each, row, max_bits).select("component_id.*").distinct()
     first = first.select(F.coalesce("doc_id", F.lit(0)).alias("_id"), F.col("no_id").alias("_no_id"), F.col("text_hash").alias("_text"))
     own = {"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), "_no_id": F.col("doc_id").cast("long").isNull(), "_text": F.xxhash64("text")}
-    return docs.withColumns(own).join(first, [*own], "left_semi").dropDuplicates([*own]).select(docs.columns)
+    rows = docs.select(F.struct("*").alias("_row"), *(value.alias(name) for name, value in own.items()))
+    return rows.join(first, [*own], "left_semi").dropDuplicates([*own]).select("_row.*")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
