@@ -301,3 +301,44 @@ def test_short_licence_tags_are_found(spark):
     tags = {"License: MIT": "mit", "License: GPL": "gpl", "SPDX-License-Identifier: Apache-2.0": "apache", "CC-BY-4.0": "cc"}
     found = licenses.find_licences(documents(spark, texts + [f"{texts[0]}\n{t}" for t in tags])).collect()
     assert [(r.doc_id, r.paragraph, r.family) for r in sorted(found)] == [(len(texts) + i, 1, f) for i, f in enumerate(tags.values())]
+
+
+def test_unreachable_shares_are_reported(spark):
+    rows = [(i, "word " * 40, "en" if i % 10 else "de", "a", 0) for i in range(400)]
+    docs = spark.createDataFrame(rows, DOCS)
+    with pytest.raises(ValueError, match="lang de: 0.5000 wanted, 0.12"):
+        mixing.sample_mixture(docs, {"lang": {"en": 0.5, "de": 0.5}}, budget=0.8)
+    with pytest.raises(ValueError, match="lang fr"):
+        mixing.sample_mixture(docs, {"lang": {"en": 0.5, "fr": 0.5}}, budget=0.2)
+
+
+def test_fitted_cells_equal_a_plain_fit(spark):
+    tokens = np.array([[400, 100, 50], [300, 200, 80]], float)
+    cells = spark.createDataFrame([(f"s{i}", f"l{j}", int(tokens[i, j])) for i in range(2) for j in range(3)], "source string, lang string, _tokens long")
+    targets = {"source": {"s0": 0.4, "s1": 0.6}, "lang": {"l0": 0.5, "l1": 0.3, "l2": 0.2}}
+    got = {(r.source, r.lang): r._wanted for r in mixing.fit_cells(cells, targets, 0.4, 1e-6).collect()}
+    fitted, total = tokens.copy(), tokens.sum() * 0.4
+    for _ in range(100):
+        fitted *= np.array([[0.4], [0.6]]) * total / fitted.sum(axis=1, keepdims=True)
+        fitted *= np.array([0.5, 0.3, 0.2]) * total / fitted.sum(axis=0)
+    assert (fitted < tokens).all()
+    assert np.allclose([[got[f"s{i}", f"l{j}"] for j in range(3)] for i in range(2)], fitted, rtol=1e-3)
+
+
+def test_reliabilities_are_recovered_from_votes():
+    """Made-up votes of labelers that are right at known rates; the third never votes no."""
+    rng = np.random.default_rng(5)
+    real = rng.random(40_000) < 0.4
+    # Chances of voting 0, 1 and nothing, on real candidates and on others.
+    known = np.array([[[0.1, 0.9, 0], [0.2, 0.8, 0], [0, 0.7, 0.3], [0.15, 0.85, 0]], [[0.8, 0.2, 0], [0.9, 0.1, 0], [0, 0.1, 0.9], [0.7, 0.3, 0]]])
+    votes = np.stack([np.where(real, *(rng.choice([0, 1, -1], len(real), p=known[k, j]) for k in (0, 1))) for j in range(4)], axis=1)
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
+    _, chances = personal_data.estimate_reliability(patterns, counts.astype(float))
+    assert np.abs(chances - known).max() < 0.03
+
+
+def test_texts_with_thousands_of_finds(spark):
+    """Made-up addresses, more than one block of them."""
+    texts = ["".join(f"é to bob{i}@site.org now" for i in range(n)) for n in (63, 64, 65, 3000)]
+    masked = personal_data.mask_personal_data(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in masked] == ["é to [EMAIL] now" * n for n in (63, 64, 65, 3000)]

@@ -108,3 +108,14 @@ def test_pipeline_runs_on_odd_tables_and_keeps_columns(spark):
     empty = docs.where("1 = 0")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, "").count() == 0
+
+
+def test_columns_named_like_helpers_keep_their_values(spark):
+    docs = spark.read.parquet(f"{data_dir('odd')}/documents.parquet").where("doc_id IS NOT NULL")
+    names = ["_topic", "_tokens", "_by_lang", "_probability", "_id", "_text", "_spans", "_row"]
+    docs = docs.withColumns({name: F.concat(F.lit(name), F.col("doc_id")) for name in names})
+    for name, stage in corpus_pipeline.STAGES[1:-1]:
+        after = stage(spark, docs, "")
+        assert after.columns == docs.columns
+        wrong = " OR ".join(f"{c} IS DISTINCT FROM concat('{c}', doc_id)" for c in names)
+        assert after.where(wrong).count() == 0 < after.count(), name

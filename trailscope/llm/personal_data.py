@@ -49,9 +49,10 @@ KINDS = ("email", "ip", "card", "phone", "secret")
 OCTET = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 # What real values look like at their telling end, and words that announce them.
 KNOWN = {
-    "email": r"(?i)\.(com|org|net|edu|gov|io|info|de|fr|es|uk|eu)$",
+    "email": r"(?i)\.(com|org|net|edu|gov|mil|int|info|biz|name|app|dev|io|ai|eu|at|au|be|br|ca|ch|cn|cz|de|dk|es|fi|fr|gr|hu|ie|il|in|it|jp|kr|mx|nl|no|nz|pl|pt|ro|ru|se|sg|tr|tw|ua|uk|us|za)$",
     "ip": r"^(?!0|127\.|255\.)",
-    "card": r"^[3-6]",
+    # Numbers of the large card issuers.
+    "card": r"^(4|5[1-5]|2[2-7]|3[47]|3[0689]|35|6011|64[4-9]|65|62|5[06-8]|6[37])",
     "phone": r"^(\+(1|7|2[07]|3[0-469]|4[0-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])|\(?[2-9])",
     "secret": r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]",
 }
@@ -90,19 +91,47 @@ def well_formed(kind: Column, match: Column, before: Column) -> Column:
     )
 
 
+def before_each(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """For each integer of an array, what ``join`` makes of zero and all integers before it, and last of all integers.
+
+    An accumulator is copied at every step, so long arrays are joined in blocks.
+    """
+    size = 64
+
+    def run(block: Column, start: Column) -> Column:
+        return F.aggregate(block, F.array(start), lambda done, v: F.concat(done, F.array(join(F.element_at(done, -1), v))))
+
+    def of_blocks(blocks: Column) -> Column:
+        whole = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), join))
+        return let(run(whole, F.lit(0)), lambda starts: F.concat(
+            F.flatten(F.transform(blocks, lambda block, i: F.slice(run(block, starts[i]), F.lit(1), F.size(block)))), F.array(F.element_at(starts, -1))
+        ))
+
+    def in_blocks(values: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor(F.size(values) / size).cast("int"))
+        return let(F.transform(numbers, lambda b: F.slice(values, b * size + 1, F.lit(size))), of_blocks)
+
+    return let(values, in_blocks)
+
+
 def _matches(text: Column, number: int, pattern: Pattern) -> Column:
     """Candidates of one pattern as structs with code-point offsets; the match is wrapped in marks, then cut out."""
     empty = F.expr("CAST(array() AS array<struct<pattern:int,start:int,end:int,match:string,before:string,after:string>>)")
-    def add(seen: Column, part: Column) -> Column:
-        match = F.substring_index(part, END, 1)
-        rest = F.substring(part, F.length(match) + 2, F.length(part))
-        end = seen["at"] + F.length(match)
-        found = F.struct(F.lit(number).alias("pattern"), seen["at"].alias("start"), end.alias("end"), match.alias("match"), seen["before"].alias("before"), F.left(rest, F.lit(1)).alias("after"))
-        return F.struct((end + F.length(rest)).alias("at"), F.right(rest, F.lit(CONTEXT)).alias("before"), F.concat(seen["found"], F.array(found)).alias("found"))
 
     def collect(parts: Column) -> Column:
-        first = F.struct(F.length(parts[0]).alias("at"), F.right(parts[0], F.lit(CONTEXT)).alias("before"), empty.alias("found"))
-        return F.aggregate(F.slice(parts, F.lit(2), F.size(parts)), first, add, lambda seen: seen["found"])
+        """Every part but the first holds a match, its end mark and the text up to the next match."""
+        lengths = F.transform(parts, lambda part, i: F.length(part) - F.when(i > 0, 1).otherwise(0))
+
+        def found(starts: Column) -> Column:
+            def one(part: Column, i: Column) -> Column:
+                match = F.substring_index(part, END, 1)
+                before = F.right(F.substring_index(F.get(parts, i - 1), END, -1), F.lit(CONTEXT))
+                after = F.substring(part, F.length(match) + 2, F.lit(1))
+                return F.struct(F.lit(number).alias("pattern"), starts[i].alias("start"), (starts[i] + F.length(match)).alias("end"), match.alias("match"), before.alias("before"), after.alias("after"))
+
+            return F.slice(F.transform(parts, one), F.lit(2), F.size(parts))
+
+        return F.when(F.size(parts) > 1, let(before_each(lengths, lambda a, b: a + b), found)).otherwise(empty)
 
     parts = F.split(F.regexp_replace(text, pattern.regex, f"{START}$0{END}"), START, -1)
     return F.when(text.contains(pattern.sign), let(parts, collect)).otherwise(empty)
@@ -141,7 +170,29 @@ def candidates(text: Column) -> Column:
     return F.when(text.rlike(ANY_SIGN), let(plain, search)).otherwise(F.expr(f"CAST(array() AS array<{CANDIDATE}>)"))
 
 
-def learn_votes(found: DataFrame, rounds: int = 60) -> dict[str, float]:
+def estimate_reliability(votes: np.ndarray, counts: np.ndarray, rounds: int = 60) -> tuple[np.ndarray, np.ndarray]:
+    """How likely each vote pattern is real, and how labelers vote on real and other candidates.
+
+    ``votes`` has a row per pattern and a column per labeler, with 1, 0 or -1 for
+    no vote. Staying silent is an outcome like any other, so a labeler that only
+    ever agrees is judged by where it does. The second result holds, for real (0)
+    and other (1) candidates, each labeler's chance of voting 0, 1 and nothing.
+    """
+    # Imagined votes: two of three cast are right, as labelers are taken to be better than chance.
+    imagined = np.array([[1, 2, 1.5], [2, 1, 1.5]])
+    real = np.clip((votes == 1).sum(axis=1) / np.maximum((votes >= 0).sum(axis=1), 1), 0.1, 0.9)  # start from the majority
+    outcomes = np.stack([votes == 0, votes == 1, votes == -1], axis=2).astype(float)
+    for _ in range(rounds):
+        weights = np.stack([counts * real, counts * (1 - real)])
+        chances = np.einsum("kp,pjo->kjo", weights, outcomes) + imagined[:, None]
+        chances /= chances.sum(axis=2, keepdims=True)
+        share = (weights[0].sum() + 1) / (counts.sum() + 2)
+        odds = np.log(share / (1 - share)) + np.einsum("pjo,jo->p", outcomes, np.log(chances[0] / chances[1]))
+        real = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+    return real, chances
+
+
+def learn_votes(found: DataFrame) -> dict[str, float]:
     """Weights of the span classifier from all candidates in ``found.spans``.
 
     Expectation-maximisation runs over the distinct vote patterns with their
@@ -154,18 +205,7 @@ def learn_votes(found: DataFrame, rounds: int = 60) -> dict[str, float]:
         return dict.fromkeys(names, 0.0)
     n = np.array([r[-1] for r in rows], float)
     v = np.array([r[1:-1] for r in rows])
-    real = np.clip((v == 1).sum(axis=1) / np.maximum((v >= 0).sum(axis=1), 1), 0.1, 0.9)  # start from the majority
-    for _ in range(rounds):
-        share = (n @ real + 1) / (n.sum() + 2)
-        odds = np.full(len(n), np.log(share / (1 - share)))
-        for j in range(len(LABELERS)):
-            for vote in (0, 1):
-                cast = v[:, j] == vote
-                # Two imagined votes in three are right: labelers are taken to be better than chance.
-                yes = (n * real @ cast + (2 if vote else 1)) / (n * real @ (v[:, j] >= 0) + 3)
-                no = (n * (1 - real) @ cast + (1 if vote else 2)) / (n * (1 - real) @ (v[:, j] >= 0) + 3)
-                odds[cast] += np.log(yes / no)
-        real = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+    real, _ = estimate_reliability(v, n)
     x = np.hstack([np.array([[r[0] == k for k in KINDS] for r in rows], float), *(np.stack([v[:, j] == 0, v[:, j] == 1], axis=1) for j in range(len(LABELERS)))])
     weights, share = np.zeros(x.shape[1]), n / n.sum()
     for _ in range(3000):
@@ -176,9 +216,8 @@ def learn_votes(found: DataFrame, rounds: int = 60) -> dict[str, float]:
 
 def decided(spans: Column, weights: dict[str, float]) -> Column:
     """The spans that count: base finds, and others the classifier accepts that overlap no base find."""
-    base = F.filter(spans, lambda s: s["base"])
 
-    def accepted(s: Column) -> Column:
+    def accepted(s: Column, base: Column) -> Column:
         total = F.lit(0.0)
         for name, weight in weights.items():
             column, value = name.split("=")
@@ -186,7 +225,7 @@ def decided(spans: Column, weights: dict[str, float]) -> Column:
         apart = ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
         return s["base"] | ((s["form"] == 1) & (total > 0) & apart)
 
-    return F.filter(spans, accepted)
+    return let(F.filter(spans, lambda s: s["base"]), lambda base: F.filter(spans, lambda s: accepted(s, base)))
 
 
 def described(spans: Column) -> Column:
@@ -223,17 +262,20 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     text = F.col("text")
     chosen = let(candidates(text), lambda found: decided(found, weights))
     spans = F.sort_array(F.transform(chosen, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    nothing = F.struct(F.lit(0).alias("at"), F.expr("CAST(array() AS array<string>)").alias("parts"))
 
-    def replace(done: Column, s: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, s["start"] - done["at"])
-        mask = F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))
-        parts = F.when(s["start"] >= done["at"], F.concat(done["parts"], F.array(gap, mask))).otherwise(done["parts"])
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), parts.alias("parts"))
+    def masked(spans: Column) -> Column:
+        def pieces(ends: Column) -> Column:
+            """Text since the last find and the mask; nothing for finds that begin inside an earlier one."""
+            def piece(s: Column, i: Column) -> Column:
+                mask = F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))
+                return F.when(s["start"] >= ends[i], F.concat(F.substring(text, ends[i] + 1, s["start"] - ends[i]), mask)).otherwise("")
+
+            return F.concat(F.array_join(F.transform(spans, piece), ""), F.substring(text, F.element_at(ends, -1) + 1, F.length(text)))
+
+        return let(before_each(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b)), pieces)
 
-    masked = F.aggregate("_spans", nothing, replace, lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))))
-    marked = docs.withColumn("_spans", spans)
-    return marked.withColumn("text", F.when(F.size("_spans") > 0, masked).otherwise(text)).select(docs.columns)
+    marked = docs.select(F.struct("*").alias("_row"), "text", spans.alias("_spans"))
+    return marked.select(F.col("_row").withField("text", F.when(F.size("_spans") > 0, masked(F.col("_spans"))).otherwise(text)).alias("_row")).select("_row.*")
 
 
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
