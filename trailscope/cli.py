@@ -28,7 +28,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         out[name] = getattr(raw_jobs, name)
     for name in (
         "load_dataset", "load_dataset_restart", "load_into_store", "load_tree_in_batches", "load_with_quarantine", "build_clean_store", "store_changes",
-        "dedupe_activities",
+        "dedupe_activities", "tree_user_report",
     ):
         out[name] = getattr(loads, name)
     for name in (

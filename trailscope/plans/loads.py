@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailscope.operators.users import user_report
 from trailscope.sources import cleaning, loader, raw, versions
 from trailscope.sources.store import RawTree, Store, read_raw_tree, read_store, read_table
 from trailscope.sources.tree import read_tree
@@ -125,3 +126,11 @@ def load_with_quarantine(spark: SparkSession, root: str, store_dir: str | None =
     """Load the later files under ``root``, malformed ones set aside; return one row per file."""
     files, labels = (read_table(spark, root, name) for name in ("incoming_file", "label_file"))
     return cleaning.load_with_quarantine(spark, files, labels, store_dir or loader.new_store_dir(spark), max_points)
+
+
+def tree_user_report(spark: SparkSession, root: str, store_dir: str | None = None, max_points: int = raw.MAX_POINTS) -> DataFrame:
+    """Load the raw tree under ``root``, then return one row per user with the standard analyses' answers."""
+    target = store_dir or loader.new_store_dir(spark)
+    load_dataset(spark, root, target, max_points)
+    store = loader.read_published(spark, target)
+    return user_report(store.gps_user, store.activity, store.track_point)
