@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -342,3 +343,12 @@ def test_texts_with_thousands_of_finds(spark):
     texts = ["".join(f"é to bob{i}@site.org now" for i in range(n)) for n in (63, 64, 65, 3000)]
     masked = personal_data.mask_personal_data(documents(spark, texts)).orderBy("doc_id").collect()
     assert [r.text for r in masked] == ["é to [EMAIL] now" * n for n in (63, 64, 65, 3000)]
+
+
+@pytest.mark.parametrize("mark", ["", "# ", " * "])
+def test_wrapped_headers_are_one_notice_each(spark, mark):
+    rng = random.Random(6)
+    texts = [prose(rng, "en", 50) for _ in range(40)]
+    wrapped = {f: "\n".join(mark + line for line in textwrap.wrap(h, 72)) for f, (h,) in licenses.HEADERS.items()}
+    found = licenses.find_licences(documents(spark, texts + [f"{texts[0]}\n{h}\n\n{texts[1]}" for h in wrapped.values()])).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family, r.confirmed) for r in found) == [(40 + i, 1, f, True) for i, f in enumerate(wrapped)]

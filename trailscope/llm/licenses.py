@@ -98,6 +98,27 @@ NOTICES = {
         "Use of this software is subject to the license agreement.",
     ),
 }
+# Usual headers of source files. The GNU licences share one, with the kind of work and the licence's name in it.
+GNU_HEADER = (
+    "This {work} is free software; you can redistribute it and/or modify it under the terms of the {name} as published by the Free Software Foundation; "
+    "either version {version} of the License, or (at your option) any later version. This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; "
+    "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details."
+)
+HEADERS = {
+    "apache": (
+        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an AS IS BASIS, "
+        "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License.",
+    ),
+    "gpl": (GNU_HEADER.format(work="program", name="GNU General Public License", version="3"),),
+    "lgpl": (GNU_HEADER.format(work="library", name="GNU Lesser General Public License", version="2.1"),),
+    "agpl": (GNU_HEADER.format(work="program", name="GNU Affero General Public License", version="3"),),
+    "mpl": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, "
+        "You can obtain one at http://mozilla.org/MPL/2.0/.",
+    ),
+}
+NOTICES = {family: (*notices, *HEADERS.get(family, ())) for family, notices in NOTICES.items()}
 # Short names as tags give them, by family.
 TAGS = {
     "apache": ("Apache-2.0", "Apache 2.0", "Apache"),
@@ -141,6 +162,9 @@ WORD = re.compile(r"[a-z0-9]+(?:\.[a-z0-9]+)*")  # hyphens part words, so that C
 # Lines that may be short tags: the word licence itself, or a short name as it is usually written.
 TAG_LIKE = re.compile(r"[Ll]icen|LICEN|SPDX|spdx|\b(?:" + "|".join(sorted({re.split("[- ]", tag)[0] for tags in TAGS.values() for tag in tags}, key=len, reverse=True)) + r")\b")
 
+# How wrapped headers begin, beside those that name a licence in their first line.
+HEADER_START = re.compile(r"free software|Source Code Form")
+
 
 def grams(text: str) -> list[str]:
     """One- and two-word terms of a text."""
@@ -207,27 +231,60 @@ def train_licences(ordinary: list[str], seed: int = 3, steps: int = 500) -> Lice
     return LicenceModel(families, model.place, model.weights, model.notices, float(scales[int(np.argmin(losses))]))
 
 
-def find_licences(docs: DataFrame, least: float = 0.5, alike: float = 0.6, sample: int = 500) -> DataFrame:
-    """One row per notice found: doc_id, paragraph (line number from 0), family, probability, similarity, confirmed, notice.
+def paragraphs(text: str, headers: list[frozenset], alike: float = 0.8) -> Iterator[tuple[int, str]]:
+    """First line number and text of each paragraph: a line, or the lines over which one header is wrapped.
+
+    Lines belong together when the same header holds ``alike`` of the terms of
+    each; comment marks are no terms, and lines without words may stand between.
+    """
+    first, lines, shared = 0, [], set()
+    for i, line in enumerate(text.split("\n")):
+        found = set(grams(line)) if lines or TAG_LIKE.search(line) or HEADER_START.search(line) else None
+        if lines and not found:
+            lines.append(line)
+            continue
+        fitting = {j for j, header in enumerate(headers) if len(found & header) >= alike * len(found)} if found else set()
+        if lines and shared & fitting:
+            lines.append(line)
+            shared &= fitting
+            continue
+        if lines:
+            yield first, "\n".join(lines).rstrip()
+        first, lines, shared = i, [line], fitting
+        if not fitting:
+            yield i, line
+            lines = []
+    if lines:
+        yield first, "\n".join(lines).rstrip()
+
+
+def find_licences(docs: DataFrame, least: float = 0.5, alike: float = 0.6, sample: int = 500, longest: int = 400) -> DataFrame:
+    """One row per notice found: doc_id, paragraph (its first line's number from 0), family, probability, similarity, confirmed, notice.
 
     A paragraph counts when a family other than none reaches ``least``; it is
     confirmed when it shares ``alike`` of its terms with a notice of the family.
-    Ordinary paragraphs to learn from are the first lines of at most ``sample``
-    documents, chosen by a hash of doc_id. Null and empty texts hold no notice.
+    Ordinary text to learn from are the first lines of about ``sample``
+    documents, at most ``longest`` characters of each, chosen by a hash of
+    doc_id and text. Null and empty texts hold no notice; documents that are
+    repeated return their notices each.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("text IS NOT NULL")
-    chosen = texts.select("doc_id", F.left(F.substring_index("text", "\n", 1), F.lit(400)).alias("line")).orderBy(F.xxhash64("doc_id"), "line").limit(sample)
+    # About twice the sample passes the bound on the hash, so tasks send few lines whatever their number.
+    order, apart = F.xxhash64("doc_id", "text"), max(1, texts.count() // (2 * sample))
+    first_line = F.left(F.substring_index("text", "\n", 1), F.lit(longest)).alias("line")
+    chosen = texts.where(F.pmod(order, F.lit(apart)) == 0).select(order.alias("order"), first_line).orderBy("order", "line").limit(sample)
     ordinary = [r["line"] for r in chosen.collect() if not NOTICE_LIKE.search(r["line"])]
     model = train_licences(ordinary)
     # A paragraph with neither a two-word term of a notice nor a licence's name has no evidence for a family.
     pairs = {g for notices in model.notices.values() for notice in notices for g in notice if " " in g}
     starts = {g.split(" ")[0] for g in pairs}
+    headers = [frozenset(grams(h)) for known in HEADERS.values() for h in known]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                for i, line in enumerate(text.as_py().split("\n")):
+                for i, line in paragraphs(text.as_py(), headers):
                     words = WORD.findall(line.lower())
                     if (starts.isdisjoint(words) or pairs.isdisjoint(f"{a} {b}" for a, b in zip(words, words[1:]) if a in starts)) and not TAG_LIKE.search(line):
                         continue
