@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from trailscope.operators import labels as lb
 from trailscope.schema import LABELED_ID_LINE, RAW_FILE, USER_DIR
-from trailscope.sources import raw
+from trailscope.sources import loader, raw
+from trailscope.sources.store import RawTree
 
 PREAMBLE = ["Track export", "Datum WGS-84", "Altitude in feet", "Reserved", "0,2,255,Track,0,0,2,8421504", "0"]
 T0 = dt.datetime(2008, 10, 23, 23, 58, 0)
@@ -145,3 +146,24 @@ def test_user_without_trajectories_and_listed_id_without_folder(spark):
     user_dir, listed, labels, traj = tree(spark, ["000", "002"], ["002", "777"], [], [])
     assert {(r.id, r.has_labels) for r in raw.load_users(user_dir, listed).collect()} == {("000", False), ("002", True)}
     assert raw.load_activities(user_dir, traj, labels).count() == 0
+
+
+def test_files_that_share_a_path_are_loaded_one_by_one(spark, scratch):
+    lines = [point_line(i) for i in range(4)]
+    shared = "Data/000/Trajectory/a.plt"
+    texts = [plt(lines[:3]), plt(lines[:3]), plt(lines[1:3]), plt([])]
+    files = [(shared, text) for text in texts] + [("Data/000/Trajectory/b.plt", plt(lines))]
+    user_dir, listed, labels, traj = tree(spark, ["000"], [], [], files)
+    counts = loader.load_dataset(spark, RawTree(user_dir, listed, labels, traj), f"{scratch}/store").collect()
+    assert {r.table_name: r.n_rows for r in counts} == {"gps_user": 1, "activity": 4, "track_point": 12}
+    acts = {r.id: (r.file_name, r.n_points) for r in raw.load_activities(user_dir, traj, labels).collect()}
+    assert sorted(acts.values()) == [("a.plt", 2), ("a.plt", 3), ("a.plt", 3), ("b.plt", 4)]
+    points = raw.load_track_points(user_dir, traj).groupBy("activity_id", "file_name").count().collect()
+    assert {r.activity_id: (r.file_name, r["count"]) for r in points} == acts
+
+
+def test_numbers_with_an_exponent_are_read(spark):
+    files = [("Data/000/Trajectory/a.plt", plt(["4e-06,-1.5E+1,0,1e2,39744.99,2008-10-23,23:58:00"]))]
+    user_dir, _, _, traj = tree(spark, ["000"], [], [], files)
+    (point,) = raw.load_track_points(user_dir, traj).collect()
+    assert (point.lat, point.lon, point.altitude) == (0.000004, -15.0, 100)
