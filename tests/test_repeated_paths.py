@@ -54,3 +54,8 @@ def test_stopped_load_is_finished(spark, scratch, root, monkeypatch):
     monkeypatch.setattr(loader, "write_table", write)
     got = loads.load_dataset_restart(spark, root, f"{scratch}/store", run_id="r")
     assert _counts(got) == {"gps_user": 2, "activity": 3, "track_point": 8}
+
+
+def test_append_to_a_store(spark, scratch, root):
+    got = loads.load_into_store(spark, root, f"{scratch}/store")
+    assert _counts(got) == {"gps_user": 3, "activity": 4, "track_point": 9}
