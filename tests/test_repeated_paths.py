@@ -59,3 +59,8 @@ def test_stopped_load_is_finished(spark, scratch, root, monkeypatch):
 def test_append_to_a_store(spark, scratch, root):
     got = loads.load_into_store(spark, root, f"{scratch}/store")
     assert _counts(got) == {"gps_user": 3, "activity": 4, "track_point": 9}
+
+
+def test_append_in_batches(spark, scratch, root):
+    got = loads.load_tree_in_batches(spark, root, 2, f"{scratch}/store").collect()
+    assert {tuple(r) for r in got} == {("900", False, 1, 1), ("000", False, 2, 6), ("001", True, 1, 2)}
