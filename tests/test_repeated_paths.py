@@ -64,3 +64,9 @@ def test_append_to_a_store(spark, scratch, root):
 def test_append_in_batches(spark, scratch, root):
     got = loads.load_tree_in_batches(spark, root, 2, f"{scratch}/store").collect()
     assert {tuple(r) for r in got} == {("900", False, 1, 1), ("000", False, 2, 6), ("001", True, 1, 2)}
+
+
+def test_streamed_load(spark, scratch, root):
+    got = sj.stream_load_trajectory_files(spark, root, f"{scratch}/store").collect()
+    assert sorted((r.file_name, r.n_points) for r in got) == [("a.plt", 3), ("a.plt", 3), ("b.plt", 2)]
+    assert len({r.id for r in got}) == 3
