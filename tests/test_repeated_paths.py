@@ -70,3 +70,8 @@ def test_streamed_load(spark, scratch, root):
     got = sj.stream_load_trajectory_files(spark, root, f"{scratch}/store").collect()
     assert sorted((r.file_name, r.n_points) for r in got) == [("a.plt", 3), ("a.plt", 3), ("b.plt", 2)]
     assert len({r.id for r in got}) == 3
+
+
+def test_report_per_user(spark, scratch, root):
+    got = {r.user_id: (r.n_activities, r.n_points, r.n_repeated) for r in loads.tree_user_report(spark, root, f"{scratch}/store").collect()}
+    assert got == {"000": (2, 6, 1), "001": (1, 2, 0)}
