@@ -159,3 +159,26 @@ def test_stream_sessions_with_late_points_and_a_restart(spark, scratch, scale):
         add()
     got = sj.stream_recording_sessions(spark, root, out)
     assert_same_rows(got, duckdb_frame(src, sj.RECORDING_SESSIONS_SQL))
+
+
+@pytest.mark.parametrize("by_id", [True, False], ids=["in_id_order", "shuffled"])
+def test_a_batch_does_not_read_what_arrived_before(spark, scratch, monkeypatch, by_id):
+    """Each batch measures its own points; steps from one batch to the next and overlapping batches count as well."""
+    src = data_dir("sf0.001")
+    root, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    os.makedirs(os.path.join(root, "track_point.parquet"))
+    table = pq.read_table(os.path.join(src, "track_point.parquet")).sort_by("id")
+    size = -(-table.num_rows // 3)
+    for i in range(3):
+        part = table.slice(i * size, size) if by_id else table.take(list(range(i, table.num_rows, 3)))
+        pq.write_table(part, os.path.join(root, "track_point.parquet", f"part-{i}.parquet"))
+    _link_static(src, root, ["activity"])
+    measured = []
+    segments = sj.track_segments
+    monkeypatch.setattr(sj, "track_segments", lambda points, **k: measured.append(points) or segments(points, **k))
+    got = sj.stream_daily_distance_by_user_mode(spark, root, out_dir=out)
+    assert_same_rows(got, an.daily_distance_by_user_mode(spark, src).toPandas(), rel=1e-9, abs_tol=1e-9)
+    labelled = st.read_table(spark, src, "activity").where("transportation_mode IS NOT NULL").withColumnRenamed("id", "activity_id")
+    n_points = st.read_table(spark, src, "track_point").join(labelled, "activity_id", "left_semi").count()
+    assert sum(points.count() for points in measured[:3]) == n_points
+    assert measured[-1].count() == (0 if by_id else n_points)
