@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from tests.compare import assert_same_rows, duckdb_frame
 from tests.conftest import data_dir
 from trailscope.plans import analyses as an
 from trailscope.plans import raw_jobs as rj
+from trailscope.schema import ACTIVITY, TRACK_POINT
 from trailscope.sources import store as st
 from trailscope.streaming import jobs as sj
 
@@ -182,3 +184,20 @@ def test_a_batch_does_not_read_what_arrived_before(spark, scratch, monkeypatch,
     n_points = st.read_table(spark, src, "track_point").join(labelled, "activity_id", "left_semi").count()
     assert sum(points.count() for points in measured[:3]) == n_points
     assert measured[-1].count() == (0 if by_id else n_points)
+
+
+def test_gap_counts_measure_each_arriving_point_once(spark, scratch, monkeypatch):
+    """One activity (made up for the test) arrives in three files; its only long gap lies between two of them."""
+    root = os.path.join(scratch, "in")
+    start = dt.datetime(2008, 1, 1)
+    minutes = [0, 1, 2, 3, 20, 21]
+    points = [(i, 1, 1.0, 2.0, 3, 39448.0, start + dt.timedelta(minutes=m)) for i, m in enumerate(minutes)]
+    for at in (0, 2, 4):
+        spark.createDataFrame(points[at : at + 2], TRACK_POINT).coalesce(1).write.mode("append").parquet(f"{root}/track_point.parquet")
+    spark.createDataFrame([(1, "000", None, start, start)], ACTIVITY).write.parquet(f"{root}/activity.parquet")
+    measured = []
+    pairs = sj.successor_pairs
+    monkeypatch.setattr(sj, "successor_pairs", lambda points, *a, **k: measured.append(points) or pairs(points, *a, **k))
+    got = sj.stream_invalid_activities_per_user(spark, root, out_dir=os.path.join(scratch, "out"))
+    assert [tuple(r) for r in got.collect()] == [("000", 1)]
+    assert [points.count() for points in measured[:3]] == [2, 2, 2]
