@@ -56,6 +56,20 @@ def test_stopped_load_is_finished(spark, scratch, root, monkeypatch):
     assert _counts(got) == {"gps_user": 2, "activity": 3, "track_point": 8}
 
 
+@pytest.mark.parametrize("checked", [True, False], ids=["rejected", "stopped_before_the_check"])
+def test_unfit_tables_of_an_earlier_attempt_are_written_anew(spark, scratch, root, monkeypatch, checked):
+    """The first attempt writes every point twice, so its tables can never be published."""
+    with monkeypatch.context() as patch:
+        points = loader.raw.load_track_points
+        patch.setattr(loader.raw, "load_track_points", lambda *a: points(*a).union(points(*a)))
+        if not checked:
+            patch.setattr(loader, "check_before_publish", lambda *a: 1 / 0)
+        with pytest.raises(loader.LoadError if checked else ZeroDivisionError):
+            loads.load_dataset_restart(spark, root, f"{scratch}/store", run_id="r")
+    got = loads.load_dataset_restart(spark, root, f"{scratch}/store", run_id="r")
+    assert _counts(got) == {"gps_user": 2, "activity": 3, "track_point": 8}
+
+
 def test_append_to_a_store(spark, scratch, root):
     got = loads.load_into_store(spark, root, f"{scratch}/store")
     assert _counts(got) == {"gps_user": 3, "activity": 4, "track_point": 9}
