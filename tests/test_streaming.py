@@ -201,3 +201,20 @@ def test_gap_counts_measure_each_arriving_point_once(spark, scratch, monkeypatch
     got = sj.stream_invalid_activities_per_user(spark, root, out_dir=os.path.join(scratch, "out"))
     assert [tuple(r) for r in got.collect()] == [("000", 1)]
     assert [points.count() for points in measured[:3]] == [2, 2, 2]
+
+
+def test_a_batch_of_points_takes_few_spark_jobs(spark, scratch, monkeypatch):
+    """The jobs of a batch are what many small files cost: one shuffle, one write and one log row."""
+    root = os.path.join(scratch, "in")
+    start = dt.datetime(2008, 1, 1)
+    points = [(i, i % 2, 1.0, 2.0, 3, 39448.0, start + dt.timedelta(minutes=i * (1 + i % 2))) for i in range(40)]
+    for at in range(0, 40, 10):
+        spark.createDataFrame(points[at : at + 10], TRACK_POINT).coalesce(1).write.mode("append").parquet(f"{root}/track_point.parquet")
+    spark.createDataFrame([(i, f"00{i}", None, start, start) for i in (0, 1)], ACTIVITY).write.parquet(f"{root}/activity.parquet")
+    queries = []
+    run = sj._run
+    monkeypatch.setattr(sj, "_run", lambda *a: queries.append(run(*a)) or queries[-1])
+    got = sj.stream_invalid_activities_per_user(spark, root, out_dir=os.path.join(scratch, "out"), minutes=3)
+    assert [tuple(r) for r in got.collect()] == [("001", 1)]
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(str(queries[0].runId))
+    assert 4 <= len(jobs) <= 4 * 3

@@ -46,6 +46,19 @@ def test_sparse_ids_skip_empty_blocks(spark):
     assert track_segments(pts, block_size=4).count() == 6
 
 
+@pytest.mark.parametrize("block_size", [1, 3, 64])
+def test_pairs_of_a_block_are_the_pairs_that_stay_inside_it(spark, block_size):
+    rows = [(i, i // 50 % 3, float(i)) for i in range(300) if i % 7] + [(None, 1, 0.0), (301, None, 0.0)]
+    pts = spark.createDataFrame(rows, "id bigint, activity_id bigint, lat double")
+    got = successor_pairs(pts, ["lat"], block_size, by_block=True)
+    inside = F.floor(F.col("id") / block_size) == F.floor(F.col("next_id") / block_size)
+    want = _plain(pts.where("id IS NOT NULL"), ["lat"]).where(inside)
+    assert_same_rows(got.drop("block", "first"), want.select("activity_id", "id", "lat", "next_id", "next_lat").toPandas())
+    points = successor_pairs(pts, ["lat"], block_size, keep_last=True, by_block=True)
+    n_blocks = points.select("activity_id", "block").distinct().count()
+    assert points.where("first").count() == points.where("next_id IS NULL").count() == n_blocks
+
+
 @pytest.mark.parametrize("job", ONE_PASS, ids=lambda j: j.__name__)
 def test_points_are_read_once(spark, job):
     plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
