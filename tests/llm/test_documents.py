@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,6 +83,24 @@ def test_a_copy_of_a_toxic_text_with_rare_words_is_toxic(spark):
     assert [r.predicted for r in got.where("doc_id >= 1000").collect()] == [1, 1]
 
 
+def test_words_are_counted_in_whole_texts_but_each_piece_is_taken_apart_once(monkeypatch):
+    texts = [*ODD_TEXTS, "ΟΔΟΣ\x1cİstanbul, don't\u2003x²-Y_z", "same texting\u00a0texting text"]
+    expected = []
+    for text in texts:
+        words = Counter(toxicity.WORD.findall((text or "").lower()))
+        expected.append({toxicity.term_key(w): n for w, n in words.items()})
+    expected[-1][toxicity.term_key("text-")] = 2
+    taken = []
+    key = toxicity.term_key
+    monkeypatch.setattr(toxicity, "term_key", lambda term: taken.append(term) or key(term))
+    row, keys, counts = toxicity.count_terms(pa.array(texts), frozenset(["text-"]))
+    found = [{} for _ in texts]
+    for i, k, n in zip(row.tolist(), keys.tolist(), counts.tolist()):
+        found[i][k] = n
+    assert found == expected
+    assert taken.count("word") == 1 and taken.count("same") == 1
+
+
 def test_search_equals_comparing_with_every_text():
     rng = random.Random(1)
     words = [*"abcdefgh", *(f"rare{i}" for i in range(300))]

@@ -13,9 +13,8 @@ cannot hold a neighbour are skipped.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +27,11 @@ from trailscope.llm.common import labelled_sample, read_table, saved, train_shar
 
 WORD = re.compile(r"[^\W\d_]+")
 BEGINNINGS = range(4, 9)
-CACHED_WORDS = 300_000
-COMMON = 1 / 16  # words in a larger share of the labelled texts are compared as a matrix
-AT_ONCE = 64  # texts compared together
+PORTION = 4 << 20  # bytes of text whose words are counted together
+COMMON = 1 / 24  # words in a larger share of the labelled texts are compared as a matrix
+AT_ONCE = 128  # texts compared together
+FINER = 2.0**24  # scale of what single precision leaves out of a weight
+ROUNDING = 1e-5  # more than single precision can err in a cosine
 BLOCK = 256  # labelled texts of a block, at most
 FIRST_BLOCKS = 3  # visited before any block is skipped
 TELLING_WEIGHT = 2.0  # a telling term counts as much as this many other terms of its rarity
@@ -83,26 +84,44 @@ def telling_terms(texts: DataFrame, evidence: float = 4.0, times: float = 4.0, l
     return sorted(row["term"] for row in chosen)
 
 
-class WordTerms(dict):
-    """Per word, what ``look_up`` makes of it and its telling beginnings; remembers what it has seen, up to a bound."""
+def count_terms(texts: pa.Array, telling: frozenset[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How often each word and telling beginning occurs in each text: row of the text, key of the term and count, ordered by row.
 
-    def __init__(self, telling: list[str], look_up: Callable[[list[str]], list]):
-        self.telling, self.look_up = frozenset(telling), look_up
-
-    def __missing__(self, word: str) -> list:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        first, *beginnings = terms_of(word)
-        found = self[word] = self.look_up([first, *filter(self.telling.__contains__, beginnings)])
-        return found
-
-    def count(self, text: str | None) -> dict[int, int]:
-        """How often each term occurs in a text."""
-        counts: dict[int, int] = {}
-        for word, n in Counter(WORD.findall((text or "").lower())).items():
-            for term in self[word]:
-                counts[term] = counts.get(term, 0) + n
-        return counts
+    Texts are cut at blanks first, so that a piece which occurs many times is
+    taken apart once.
+    """
+    pieces = pc.utf8_split_whitespace(texts)
+    coded = pc.list_flatten(pieces).dictionary_encode()
+    stems = {t[: BEGINNINGS.start] for t in telling}
+    keys, sizes = [], []
+    for piece in coded.dictionary.to_numpy(zero_copy_only=False):
+        before = len(keys)
+        for word in WORD.findall(piece.lower()):
+            keys.append(term_key(word))
+            if word[: BEGINNINGS.start] in stems:
+                keys += [term_key(t) for t in terms_of(word)[1:] if t in telling]
+        sizes.append(len(keys) - before)
+    sizes, ends = np.array(sizes, np.int64), np.cumsum(sizes, dtype=np.int64)
+    known, place = np.unique(np.array(keys, np.int64), return_inverse=True)
+    piece = coded.indices.to_numpy()
+    held = runs(ends[piece] - sizes[piece], sizes[piece])
+    row = np.repeat(pc.list_parent_indices(pieces).to_numpy(), sizes[piece])
+    pairs, counts = np.unique(row * len(known) + place[held], return_counts=True)
+    row, place = np.divmod(pairs, max(1, len(known)))
+    return row, known[place], counts
+
+
+def runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Positions of runs in a row, each given by its start and size."""
+    return np.repeat(starts + sizes - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+
+
+def portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about PORTION bytes of text."""
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // PORTION)) + 1
+    for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(sizes)]):
+        yield batch.slice(start, end - start)
 
 
 def similar_blocks(matrix: np.ndarray, least: int) -> list[np.ndarray]:
@@ -133,7 +152,7 @@ class LabelledIndex:
     """
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, sizes: np.ndarray, labels: np.ndarray, telling: list[str] = (), neighbours: int = 15):
-        self.neighbours, self.labels = neighbours, labels.astype(float)
+        self.neighbours, self.labels, self.telling = neighbours, labels.astype(float), frozenset(telling)
         self.base = (self.labels.sum() + 0.01) / (len(labels) + 1)
         self.keys, place, texts_with = np.unique(keys, return_inverse=True, return_counts=True)
         self.idf = np.log((len(labels) + 1) / texts_with)
@@ -143,12 +162,14 @@ class LabelledIndex:
         self.rows = text[order].astype(np.min_scalar_type(len(labels)))
         self.counts = counts[order].astype(np.min_scalar_type(counts.max(initial=0)))
         self.ends = np.concatenate([[0], np.cumsum(texts_with)])
+        del text, order, place  # as long as all postings
         self.text_at, self.starts = np.arange(len(labels)), np.zeros(min(1, len(labels)), np.int64)
         self._weigh()
         blocks = similar_blocks(self.matrix, neighbours) if len(labels) else []
         if blocks:
             self.text_at = np.concatenate(blocks)
             self.starts = np.cumsum([0, *map(len, blocks[:-1])])
+            del self.matrix, self.finer, self.weights  # before they are made anew
             self.rows = np.argsort(self.text_at).astype(self.rows.dtype)[self.rows]
             self._weigh()
         # Texts without a word speak for others without one.
@@ -164,13 +185,16 @@ class LabelledIndex:
         common = texts_with > COMMON * len(self.labels)
         self.column = np.where(common, np.cumsum(common) - 1, -1)  # of the matrix; -1 for all other terms
         held = common[place]
-        self.matrix = np.zeros((common.sum(), len(self.labels)), order="F")
-        self.matrix[self.column[place[held]], self.rows[held]] = self.weights[held]
+        self.matrix = np.zeros((common.sum(), len(self.labels)), np.float32, order="F")
+        self.finer = np.zeros(self.matrix.shape, np.float16, order="F")  # what single precision leaves out, times FINER
+        at, weights = (self.column[place[held]], self.rows[held]), self.weights[held]
+        self.matrix[at] = weights
+        self.finer[at] = (weights - self.matrix[at]) * FINER
         self.highest = np.maximum.reduceat(self.matrix, self.starts, axis=1) if len(self.labels) else self.matrix
 
     def __getstate__(self) -> dict:
         """Weights follow from the counts, which are far smaller to send to every task."""
-        return {k: v for k, v in self.__dict__.items() if k not in ("weights", "column", "matrix", "highest")}
+        return {k: v for k, v in self.__dict__.items() if k not in ("weights", "column", "matrix", "finer", "highest")}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
@@ -178,15 +202,33 @@ class LabelledIndex:
 
     def places(self, terms: list[str]) -> list[int]:
         """Positions of the terms that some labelled text holds."""
-        keys, found = memoryview(self.keys), []
-        for key in map(term_key, terms):
-            i = bisect_left(keys, key)
-            if i < len(keys) and keys[i] == key:
-                found.append(i)
-        return found
+        found, known = self.find(np.array([term_key(t) for t in terms], np.int64))
+        return found[known].tolist()
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of term keys, and whether some labelled text holds them."""
+        found = np.searchsorted(self.keys, keys)
+        known = found < len(self.keys)
+        known[known] = self.keys[found[known]] == keys[known]
+        return found, known
+
+    def known_terms(self, texts: pa.Array) -> list[dict[int, int]]:
+        """For each text, how often it holds each term of the labelled texts, by position."""
+        row, keys, counts = count_terms(texts, self.telling)
+        places, known = self.find(keys)
+        ends = np.searchsorted(row[known], np.arange(len(texts) + 1)).tolist()
+        places, counts = places[known].tolist(), counts[known].tolist()
+        return [dict(zip(places[a:b], counts[a:b])) for a, b in zip(ends, ends[1:])]
 
     def nearest(self, texts: list[dict[int, int]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each text, given as counts by position: rows and cosines of the ``neighbours`` most similar ones, ties to the smaller row."""
+        """For each text, given as counts by position: rows and cosines of the ``neighbours`` most similar ones, ties to the smaller row.
+
+        Single precision finds the texts that can be among them; only their
+        cosines are summed up in double precision.
+        """
+        if not len(self.labels):
+            yield from ((np.zeros(0, np.int64), np.zeros(0)) for _ in texts)
+            return
         common, rest = np.zeros((len(texts), len(self.matrix))), np.zeros((len(texts), len(self.labels)))
         for i, counts in enumerate(texts):
             places = np.fromiter(counts, np.int64, len(counts))
@@ -197,35 +239,37 @@ class LabelledIndex:
             places, weights = places[column < 0], weights[column < 0]
             if len(places):
                 sizes = self.ends[places + 1] - self.ends[places]
-                held = np.repeat(self.ends[places + 1] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+                held = runs(self.ends[places], sizes)
                 rest[i] = np.bincount(self.rows[held], self.weights[held] * np.repeat(weights, sizes), len(self.labels))
-        if not len(self.labels):
-            yield from ((np.zeros(0, np.int64), np.zeros(0)) for _ in texts)
-            return
-        bounds = common @ self.highest + np.maximum.reduceat(rest, self.starts, axis=1)
-        cosines = np.full(rest.shape, -1.0)  # of texts in visited blocks
+        short = common.astype(np.float32)
+        bounds = short @ self.highest + np.maximum.reduceat(rest, self.starts, axis=1)
+        cosines = np.full(rest.shape, -1, np.float32)  # of texts in visited blocks
         edges = [*self.starts.tolist(), len(self.labels)]
 
         def visit(wanted: np.ndarray) -> None:
             for block in np.flatnonzero(wanted.any(axis=0)).tolist():
                 who, own = np.flatnonzero(wanted[:, block]), slice(edges[block], edges[block + 1])
-                cosines[who, own] = common[who] @ self.matrix[:, own] + rest[who, own]
+                cosines[who, own] = short[who] @ self.matrix[:, own] + rest[who, own]
 
         promising = np.argsort(-bounds, axis=1, kind="stable")[:, :FIRST_BLOCKS]
         first = np.zeros(bounds.shape, bool)
         np.put_along_axis(first, promising, True, axis=1)
         visit(first)
-        least = np.zeros(len(texts))
+        least = np.zeros(len(texts), np.float32)
         for i, blocks in enumerate(promising.tolist()):
             seen = np.concatenate([cosines[i, edges[b] : edges[b + 1]] for b in blocks])
             if len(seen) > self.neighbours:
-                least[i] = np.partition(seen, -self.neighbours)[-self.neighbours] - 1e-9
+                least[i] = np.partition(seen, -self.neighbours)[-self.neighbours] - ROUNDING
         visit(~first & (bounds >= least[:, None]))
-        for found, lowest in zip(cosines, least):
-            at = np.flatnonzero((found > 0) & (found >= lowest))
-            rows = self.text_at[at]
-            best = np.lexsort((rows, -np.round(found[at], 9)))[: self.neighbours]
-            yield rows[best], found[at[best]]
+        for i, found in enumerate(cosines):
+            at = np.flatnonzero(found >= max(least[i], np.finfo(np.float32).tiny))
+            if len(at) > self.neighbours:
+                at = at[found[at] >= np.partition(found[at], -self.neighbours)[-self.neighbours] - ROUNDING]
+            terms = np.flatnonzero(common[i])
+            weights = (m[at[:, None], terms].astype(float) for m in (self.matrix.T, self.finer.T))
+            exact, rows = (next(weights) + next(weights) / FINER) @ common[i, terms] + rest[i, at], self.text_at[at]
+            best = np.lexsort((rows, -np.round(exact, 9)))[: self.neighbours]
+            yield rows[best], exact[best]
 
     def scores(self, texts: list[dict[int, int]]) -> Iterator[tuple[float, int]]:
         """Toxic share of the neighbours' votes, weighted by closeness, with one vote for the base rate; and the number of neighbours."""
@@ -256,10 +300,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, s
     telling = telling_terms(taught)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = WordTerms(telling, lambda found: [term_key(t) for t in found])
-        for batch in batches:
-            counts = [terms.count(t.as_py()) for t in batch.column("text")]
-            lists = [pa.array([list(c) for c in counts], pa.list_(pa.int64())), pa.array([list(c.values()) for c in counts], pa.list_(pa.int32()))]
+        for batch in (part for whole in batches for part in portions(whole)):
+            row, keys, counts = count_terms(batch.column("text"), frozenset(telling))
+            ends = pa.array(np.searchsorted(row, np.arange(len(batch) + 1)), pa.int32())
+            lists = [pa.ListArray.from_arrays(ends, pa.array(values, kind)) for values, kind in ((keys, pa.int64()), (counts, pa.int32()))]
             yield pa.RecordBatch.from_arrays([batch.column("y"), *lists], ["y", "keys", "counts"])
 
     rows = taught.mapInArrow(counted, "y int, keys array<long>, counts array<int>").toArrow().combine_chunks()
@@ -270,9 +314,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, s
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
-        terms = WordTerms(telling, index.places)
-        for batch in batches:
-            texts = [terms.count(t.as_py()) for t in batch.column("text")]
+        for batch in (part for whole in batches for part in portions(whole)):
+            texts = index.known_terms(batch.column("text"))
             found = [(score, int(score >= threshold), n, sorted(names[t] for t in names.keys() & counts.keys())) for counts, (score, n) in zip(texts, index.scores(texts))]
             columns = [pa.array([r[i] for r in found], t) for i, t in enumerate((pa.float64(), pa.int32(), pa.int32(), pa.list_(pa.string())))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), *columns], ["doc_id", "held_out", "score", "predicted", "n_neighbours", "evidence"])
